@@ -3,18 +3,18 @@
 Sheet dates come as day serials (days since 1899-12-30, the fraction being the
 time of day), ISO dates with an optional time, and slash dates. The slash order
 is a dialect: most programs read day-first and fall back to month-first;
-reforestation reads month-first first. Dates are built from regex-extracted
-parts with ``try_make_timestamp_ntz`` so that impossible dates (31/02) are null
+reforestation reads month-first first. Dates are built from the cell's digit
+groups with ``try_make_timestamp_ntz`` so that impossible dates (31/02) are null
 and the session time zone never shifts a wall-clock value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions.numbers import parse_locale_number
-from tablero.functions.text import _col, trim_ws
+from tablero.functions.numbers import number_from_compact
+from tablero.functions.text import _col, drop_ws, trim_ws
 
 SERIAL_THRESHOLD = 20000
 SERIAL_EPOCH = "1899-12-30 00:00:00"
@@ -28,72 +28,72 @@ MONTH_NAMES_ES = [
 # Three-letter Spanish month abbreviations, January first.
 MONTH_ABBR_ES = ["ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "OCT", "NOV", "DIC"]
 
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_ISO = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2})?)?$"
+_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
-def _int_group(s: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(s, pattern, idx)
-    return F.when(g != "", g.cast("int"))
+def _at(nums: Column, i: int) -> Column:
+    return F.get(nums, i)
 
 
-def _serial(s: Column) -> Column:
-    n = parse_locale_number(s)
-    micros = F.round(n * F.lit(86400.0 * 1e6)).cast("bigint")
-    return F.when(
-        n > SERIAL_THRESHOLD,
-        F.timestamp_add("MICROSECOND", micros, F.expr(f"timestamp_ntz'{SERIAL_EPOCH}'")),
-    )
-
-
-def _iso(s: Column) -> Column:
-    hh = F.coalesce(_int_group(s, _ISO, 4), F.lit(0))
-    mi = F.coalesce(_int_group(s, _ISO, 5), F.lit(0))
-    ss = F.coalesce(_int_group(s, _ISO, 6), F.lit(0))
-    return F.when(
-        s.rlike(_ISO),
-        F.try_make_timestamp_ntz(_int_group(s, _ISO, 1), _int_group(s, _ISO, 2), _int_group(s, _ISO, 3), hh, mi, ss),
-    )
-
-
-def _slash(s: Column, day_first: bool) -> Column:
-    a, b, y = _int_group(s, _SLASH, 1), _int_group(s, _SLASH, 2), _int_group(s, _SLASH, 3)
-    day, month = (a, b) if day_first else (b, a)
+def _interpretations(s: Column, nums: Column, serial: Column) -> dict[str, Column]:
+    """Each reading of a trimmed date cell, given its digit groups and its
+    value as a number; null where that reading does not apply."""
     zero = F.lit(0)
-    return F.when(s.rlike(_SLASH), F.try_make_timestamp_ntz(y, month, day, zero, zero, zero))
-
-
-def parse_date_parts(c: Column | str) -> dict[str, Column]:
-    """Each interpretation of a trimmed date cell, keyed by kind."""
-    s = trim_ws(_col(c))
+    epoch = F.expr(f"timestamp_ntz'{SERIAL_EPOCH}'")
+    micros = F.round(serial * F.lit(86400.0 * 1e6)).cast("bigint")
+    iso = F.try_make_timestamp_ntz(
+        _at(nums, 0), _at(nums, 1), _at(nums, 2),
+        F.coalesce(_at(nums, 3), zero), F.coalesce(_at(nums, 4), zero), F.coalesce(_at(nums, 5), zero),
+    )
+    slash_day_first = F.try_make_timestamp_ntz(_at(nums, 2), _at(nums, 1), _at(nums, 0), zero, zero, zero)
+    slash_month_first = F.try_make_timestamp_ntz(_at(nums, 2), _at(nums, 0), _at(nums, 1), zero, zero, zero)
+    is_slash = s.rlike(_SLASH)
     return {
-        "serial": _serial(s),
-        "iso": _iso(s),
-        "day_first": _slash(s, True),
-        "month_first": _slash(s, False),
+        "serial": F.when(serial > SERIAL_THRESHOLD, F.timestamp_add("MICROSECOND", micros, epoch)),
+        "iso": F.when(s.rlike(_ISO), iso),
+        "day_first": F.when(is_slash, slash_day_first),
+        "month_first": F.when(is_slash, slash_month_first),
     }
 
 
-def parse_date(c: Column | str, month_first: bool = False) -> Column:
-    """Timestamp (NTZ) of a date cell by the chain serial, ISO, then slash dates.
+def _order(month_first: bool) -> list[str]:
+    return ["serial", "iso", "month_first", "day_first"] if month_first else ["serial", "iso", "day_first", "month_first"]
 
-    ``month_first=False`` tries d/m/yyyy before m/d/yyyy; True reverses it.
-    """
-    p = parse_date_parts(c)
-    order = ["serial", "iso", "month_first", "day_first"] if month_first else ["serial", "iso", "day_first", "month_first"]
-    return F.coalesce(*[p[k] for k in order])
 
+def with_dates(df: DataFrame, cols: dict[str, Column | str], month_first: bool = False,
+               kinds: dict[str, str] | None = None) -> DataFrame:
+    """Add parsed timestamp (NTZ) columns ``{out: source}``.
 
-def date_kind(c: Column | str, month_first: bool = False) -> Column:
-    """Which step of the chain parsed the cell: serial, iso, day_first,
-    month_first, blank or failed."""
-    s = trim_ws(_col(c))
-    p = parse_date_parts(c)
-    order = ["serial", "iso", "month_first", "day_first"] if month_first else ["serial", "iso", "day_first", "month_first"]
-    expr = F.when(s.isNull() | (s == ""), F.lit("blank"))
-    for k in order:
-        expr = expr.when(p[k].isNotNull(), F.lit(k))
-    return expr.otherwise(F.lit("failed"))
+    The chain is: a number above 20000 is days since 1899-12-30 with the
+    fraction as time of day; else ISO ``yyyy-mm-dd`` with an optional time;
+    else ``d/m/yyyy`` then ``m/d/yyyy`` (``month_first`` swaps the two).
+    Impossible dates (31/02) are null. ``kinds`` maps an output to a column
+    that receives which reading applied: serial, iso, day_first,
+    month_first, blank or failed.
+
+    Work is staged so the trimmed text, its digit groups and its number value
+    are each computed once.
+    """
+    kinds = kinds or {}
+    st = {o: (f"__ds_{o}", f"__dn_{o}", f"__dv_{o}") for o in cols}
+    df = df.withColumns({st[o][0]: trim_ws(_col(src)) for o, src in cols.items()})
+    stage2 = {}
+    for o, (s, n, v) in st.items():
+        stage2[n] = F.regexp_extract_all(F.col(s), F.lit(r"(\d+)"), 1).try_cast("array<int>")
+        stage2[v] = number_from_compact(drop_ws(F.col(s)))
+    df = df.withColumns(stage2)
+    out = {}
+    for o, (s, n, v) in st.items():
+        parts = _interpretations(F.col(s), F.col(n), F.col(v))
+        out[o] = F.coalesce(*[parts[k] for k in _order(month_first)])
+        if o in kinds:
+            sc = F.col(s)
+            k = F.when(sc.isNull() | (sc == ""), F.lit("blank"))
+            for name in _order(month_first):
+                k = k.when(parts[name].isNotNull(), F.lit(name))
+            out[kinds[o]] = k.otherwise(F.lit("failed"))
+    return df.withColumns(out).drop(*[x for t in st.values() for x in t])
 
 
 def month_start(ts: Column | str) -> Column:

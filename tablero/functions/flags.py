@@ -23,22 +23,22 @@ def parse_flag(c: Column | str, tokens: list[str] | None = None) -> Column:
 
 # Reported status phrases (trimmed, lower-cased) and their colour.
 STATUS_PHRASES = {
-    "cumplida": "verde",
-    "logrado": "verde",
-    "en ruta": "amarillo",
-    "atención": "rojo",
-    "atencion": "rojo",
-    "sin avance": "rojo",
-    "inicial": "azul",
-    "en proceso": "azul",
-    "activo": "azul",
-    "con movimiento": "azul",
-    "no inicia": "gris",
-    "sin datos": "gris",
-    "sin movimiento": "gris",
+    "cumplida": "green",
+    "logrado": "green",
+    "en ruta": "yellow",
+    "atención": "red",
+    "atencion": "red",
+    "sin avance": "red",
+    "inicial": "blue",
+    "en proceso": "blue",
+    "activo": "blue",
+    "con movimiento": "blue",
+    "no inicia": "grey",
+    "sin datos": "grey",
+    "sin movimiento": "grey",
 }
 
-GREEN, YELLOW, RED, BLUE, GREY = "verde", "amarillo", "rojo", "azul", "gris"
+BLUE, GREY = "blue", "grey"
 
 
 def harmonise_status(c: Column | str, phrases: dict[str, str] | None = None, unknown: str = BLUE, blank: str = GREY) -> Column:
@@ -51,19 +51,3 @@ def harmonise_status(c: Column | str, phrases: dict[str, str] | None = None, unk
         F.when(key.isNull() | (key == ""), F.lit(blank))
         .otherwise(F.coalesce(F.try_element_at(m, key), F.lit(unknown)))
     )
-
-
-def light(ratio: Column, green_at: float = 1.0, yellow_at: float = 0.85, below: str = RED) -> Column:
-    """Standard traffic light on a ratio: green >= 1, yellow >= 0.85, else red.
-
-    A null ratio gives the ``below`` colour; callers decide grey cases first.
-    """
-    return (
-        F.when(ratio >= green_at, F.lit(GREEN))
-        .when(ratio >= yellow_at, F.lit(YELLOW))
-        .otherwise(F.lit(below))
-    )
-
-
-# Severity used to pick the worst status: red, yellow, blue, green, grey.
-SEVERITY = [RED, YELLOW, BLUE, GREEN, GREY]

@@ -9,70 +9,83 @@ Two dialects exist in the programs' sheets:
 * grouped numbers (school closing sheet): every ',' groups thousands, so
   ``2,580`` is 2580.
 
-Anything that is not an optional sign, digits and at most one decimal point
-after normalising is null. The regex guard matters: a bare ``try_cast`` would
-accept ``NaN``, ``inf`` or ``1d``.
+White space is dropped first. What remains must be an optional sign, digits
+and at most one decimal point, else the cell is null. The guard matters: a
+bare ``try_cast`` would accept ``NaN``, ``inf`` or ``1d``.
+
+``with_numbers`` parses many columns in staged projections: the compacted
+text is computed once in its own projection and the parse reads it, which
+keeps generated code small (inlining the whole chain per reference overflows
+the JVM's 64 KB method limit on wide tables).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions.text import drop_ws
+from tablero.functions.text import _col, drop_ws
 
-PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_ONLY_NUMBER_CHARS = r"^[+-]?[0-9.,]+$"
+_ONLY_GROUPED_CHARS = r"^[+-]?[0-9.]+$"
 
 
-def normalise_locale_number(c: Column | str) -> Column:
-    """Canonical '.'-decimal text of a locale number cell (not yet validated)."""
-    s = drop_ws(c)
-    has_comma = F.instr(s, ",") > 0
-    has_dot = F.instr(s, ".") > 0
+def number_from_compact(s: Column, grouped: bool = False) -> Column:
+    """Double from white-space-free text, null when it is not a number."""
+    if grouped:
+        t = F.translate(s, ",", "")
+        return F.when(t.rlike(_ONLY_GROUPED_CHARS), t.try_cast("double"))
     last_mark = F.regexp_extract(s, r"([.,])[^.,]*$", 1)
-    return (
-        F.when(has_comma & has_dot & (last_mark == ","), F.translate(F.translate(s, ".", ""), ",", "."))
-        .when(has_comma & has_dot, F.translate(s, ",", ""))
-        .when(has_comma, F.translate(s, ",", "."))
-        .otherwise(s)
-    )
-
-
-def _checked_double(s: Column) -> Column:
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    canon = F.when(last_mark == ",", F.translate(s, ",.", ".")).otherwise(F.translate(s, ",", ""))
+    return F.when(s.rlike(_ONLY_NUMBER_CHARS), canon.try_cast("double"))
 
 
 def parse_locale_number(c: Column | str) -> Column:
-    """Locale number as double, null when blank or unreadable."""
-    return _checked_double(normalise_locale_number(c))
+    """Locale number as double, null when blank or unreadable (single column use)."""
+    return number_from_compact(drop_ws(_col(c)))
 
 
 def parse_grouped_number(c: Column | str) -> Column:
     """Number whose commas all group thousands, as double; null when unreadable."""
-    return _checked_double(F.translate(drop_ws(c), ",", ""))
-
-
-def parse_locale_int(c: Column | str) -> Column:
-    """Locale number rounded half to even, as int; null when unreadable."""
-    return F.bround(parse_locale_number(c), 0).try_cast("int")
-
-
-def number_or_zero(c: Column | str) -> Column:
-    return F.coalesce(parse_locale_number(c), F.lit(0.0))
-
-
-def is_rejected_number(c: Column | str) -> Column:
-    """True when a non-blank cell does not parse as a locale number."""
-    raw = drop_ws(c)
-    return (raw != "") & parse_locale_number(c).isNull()
-
-
-def first_parsed(candidates: list[str]) -> tuple[Column, Column]:
+    return number_from_compact(drop_ws(_col(c)), grouped=True)
+
+
+def with_numbers(df: DataFrame, cols: dict[str, Column | str], grouped: bool = False,
+                 default: float | None = None) -> DataFrame:
+    """Add parsed number columns ``{out: source}``; ``default`` fills nulls."""
+    tmp = {f"__ws_{o}": drop_ws(_col(src)) for o, src in cols.items()}
+    df = df.withColumns(tmp)
+    out = {}
+    for o in cols:
+        v = number_from_compact(F.col(f"__ws_{o}"), grouped)
+        out[o] = v if default is None else F.coalesce(v, F.lit(float(default)))
+    return df.withColumns(out).drop(*tmp.keys())
+
+
+def with_rejected(df: DataFrame, cols: list[str], out: str = "rejected") -> DataFrame:
+    """Add an array naming, in column order, the non-blank cells that do not
+    parse as locale numbers."""
+    tmp = {f"__ws_{c}": drop_ws(F.col(c)) for c in cols}
+    df = df.withColumns(tmp)
+    flags = [
+        F.when((F.col(f"__ws_{c}") != "") & number_from_compact(F.col(f"__ws_{c}")).isNull(), F.lit(c))
+        for c in cols
+    ]
+    return df.withColumn(out, F.array_compact(F.array(*flags))).drop(*tmp.keys())
+
+
+def first_parsed(df: DataFrame, candidates: list[str], value: str, source: str,
+                 default: float | None = 0.0) -> DataFrame:
     """First candidate column that parses (zero counts as an answer).
 
-    Returns (value, source) where source names the column used, or null.
+    ``value`` gets the number (``default`` when none parses) and ``source``
+    names the column used, or null.
     """
-    parsed = [(name, parse_locale_number(F.col(name))) for name in candidates]
-    value = F.coalesce(*[p for _, p in parsed])
-    source = F.coalesce(*[F.when(p.isNotNull(), F.lit(name)) for name, p in parsed])
-    return value, source
+    tmp = {f"__fp_{c}": c for c in candidates}
+    df = with_numbers(df, tmp)
+    parsed = [(c, F.col(f"__fp_{c}")) for c in candidates]
+    v = F.coalesce(*[p for _, p in parsed])
+    if default is not None:
+        v = F.coalesce(v, F.lit(float(default)))
+    src = F.coalesce(*[F.when(p.isNotNull(), F.lit(c)) for c, p in parsed])
+    return df.withColumns({value: v, source: src}).drop(*tmp.keys())
