@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions.numbers import number_from_compact
-from tablero.functions.text import _col, drop_ws, trim_ws
+from tablero.functions.numbers import sql_number
+from tablero.functions.text import _col, q, sql_drop_ws, sql_trim, trim_ws
 
 SERIAL_THRESHOLD = 20000
 SERIAL_EPOCH = "1899-12-30 00:00:00"
@@ -32,38 +32,27 @@ _ISO = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2})?)?$"
 _SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 
-def _at(nums: Column, i: int) -> Column:
-    return F.get(nums, i)
-
-
-def _interpretations(s: Column, nums: Column, serial: Column) -> dict[str, Column]:
-    """Each reading of a trimmed date cell, given its digit groups and its
-    value as a number; null where that reading does not apply."""
-    zero = F.lit(0)
-    epoch = F.expr(f"timestamp_ntz'{SERIAL_EPOCH}'")
-    micros = F.round(serial * F.lit(86400.0 * 1e6)).cast("bigint")
-    iso = F.try_make_timestamp_ntz(
-        _at(nums, 0), _at(nums, 1), _at(nums, 2),
-        F.coalesce(_at(nums, 3), zero), F.coalesce(_at(nums, 4), zero), F.coalesce(_at(nums, 5), zero),
-    )
-    slash_day_first = F.try_make_timestamp_ntz(_at(nums, 2), _at(nums, 1), _at(nums, 0), zero, zero, zero)
-    slash_month_first = F.try_make_timestamp_ntz(_at(nums, 2), _at(nums, 0), _at(nums, 1), zero, zero, zero)
-    is_slash = s.rlike(_SLASH)
-    return {
-        "serial": F.when(serial > SERIAL_THRESHOLD, F.timestamp_add("MICROSECOND", micros, epoch)),
-        "iso": F.when(s.rlike(_ISO), iso),
-        "day_first": F.when(is_slash, slash_day_first),
-        "month_first": F.when(is_slash, slash_month_first),
-    }
+def _readings(s: str, n: str, v: str) -> dict[str, str]:
+    """SQL for each reading of trimmed text ``s`` with digit groups ``n`` and
+    number value ``v``; null where the reading does not apply."""
+    def at(i: int) -> str:
+        return f"get({n}, {i})"
+    serial = (f"CASE WHEN {v} > {SERIAL_THRESHOLD} THEN timestampadd(MICROSECOND, "
+              f"CAST(round({v} * 86400000000D) AS BIGINT), TIMESTAMP_NTZ'{SERIAL_EPOCH}') END")
+    iso = (f"CASE WHEN {s} rlike r'{_ISO}' THEN try_make_timestamp_ntz({at(0)}, {at(1)}, {at(2)}, "
+           f"coalesce({at(3)}, 0), coalesce({at(4)}, 0), coalesce({at(5)}, 0)) END")
+    day_first = f"CASE WHEN {s} rlike r'{_SLASH}' THEN try_make_timestamp_ntz({at(2)}, {at(1)}, {at(0)}, 0, 0, 0) END"
+    month_first = f"CASE WHEN {s} rlike r'{_SLASH}' THEN try_make_timestamp_ntz({at(2)}, {at(0)}, {at(1)}, 0, 0, 0) END"
+    return {"serial": serial, "iso": iso, "day_first": day_first, "month_first": month_first}
 
 
 def _order(month_first: bool) -> list[str]:
     return ["serial", "iso", "month_first", "day_first"] if month_first else ["serial", "iso", "day_first", "month_first"]
 
 
-def with_dates(df: DataFrame, cols: dict[str, Column | str], month_first: bool = False,
+def with_dates(df: DataFrame, cols: dict[str, str], month_first: bool = False,
                kinds: dict[str, str] | None = None) -> DataFrame:
-    """Add parsed timestamp (NTZ) columns ``{out: source}``.
+    """Add parsed timestamp (NTZ) columns ``{out: source column}``.
 
     The chain is: a number above 20000 is days since 1899-12-30 with the
     fraction as time of day; else ISO ``yyyy-mm-dd`` with an optional time;
@@ -77,23 +66,23 @@ def with_dates(df: DataFrame, cols: dict[str, Column | str], month_first: bool =
     """
     kinds = kinds or {}
     st = {o: (f"__ds_{o}", f"__dn_{o}", f"__dv_{o}") for o in cols}
-    df = df.withColumns({st[o][0]: trim_ws(_col(src)) for o, src in cols.items()})
-    stage2 = {}
+    df = df.selectExpr("*", *[f"{sql_trim(q(src))} AS {q(st[o][0])}" for o, src in cols.items()])
+    stage2 = []
     for o, (s, n, v) in st.items():
-        stage2[n] = F.regexp_extract_all(F.col(s), F.lit(r"(\d+)"), 1).try_cast("array<int>")
-        stage2[v] = number_from_compact(drop_ws(F.col(s)))
-    df = df.withColumns(stage2)
-    out = {}
+        stage2.append(f"try_cast(regexp_extract_all({q(s)}, r'(\\d+)', 1) AS array<int>) AS {q(n)}")
+        stage2.append(f"{sql_number(sql_drop_ws(q(s)))} AS {q(v)}")
+    df = df.selectExpr("*", *stage2)
+    out = []
     for o, (s, n, v) in st.items():
-        parts = _interpretations(F.col(s), F.col(n), F.col(v))
-        out[o] = F.coalesce(*[parts[k] for k in _order(month_first)])
+        r = _readings(q(s), q(n), q(v))
+        out.append("coalesce(" + ", ".join(r[k] for k in _order(month_first)) + f") AS {q(o)}")
         if o in kinds:
-            sc = F.col(s)
-            k = F.when(sc.isNull() | (sc == ""), F.lit("blank"))
-            for name in _order(month_first):
-                k = k.when(parts[name].isNotNull(), F.lit(name))
-            out[kinds[o]] = k.otherwise(F.lit("failed"))
-    return df.withColumns(out).drop(*[x for t in st.values() for x in t])
+            k = f"CASE WHEN {q(s)} IS NULL OR {q(s)} = '' THEN 'blank' " + " ".join(
+                f"WHEN ({r[name]}) IS NOT NULL THEN '{name}'" for name in _order(month_first)) + " ELSE 'failed' END"
+            out.append(f"{k} AS {q(kinds[o])}")
+    temps = {x for t in st.values() for x in t}
+    keep = [q(c) for c in df.columns if c not in temps and c not in cols and c not in kinds.values()]
+    return df.selectExpr(*keep, *out)
 
 
 def month_start(ts: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablero.functions.text import _col, trim_ws
+from tablero.functions.text import lit, q, sql_trim, trim_ws
 
 # Tokens read as "ticked" / "yes" after trimming and lower-casing.
 TRUE_TOKENS = ["sí", "si", "true", "1", "yes", "y", "x", "verdadero"]
@@ -15,10 +15,17 @@ DATA_FLAG_TOKENS = ["true", "1", "yes", "si", "sí", "verdadero"]
 COUNTING_FLAG_TOKENS = ["sí", "si", "true", "1", "yes", "y", "x"]
 
 
+def sql_flag(x: str, tokens: list[str] | None = None) -> str:
+    toks = TRUE_TOKENS if tokens is None else tokens
+    return f"coalesce(lower({sql_trim(x)}) IN ({', '.join(lit(t) for t in toks)}), false)"
+
+
 def parse_flag(c: Column | str, tokens: list[str] | None = None) -> Column:
     """Non-null boolean: true when the trimmed, lower-cased cell is a token."""
+    if isinstance(c, str):
+        return F.expr(sql_flag(q(c), tokens))
     toks = TRUE_TOKENS if tokens is None else tokens
-    return F.coalesce(F.lower(trim_ws(_col(c))).isin(toks), F.lit(False))
+    return F.coalesce(F.lower(trim_ws(c)).isin(toks), F.lit(False))
 
 
 # Reported status phrases (trimmed, lower-cased) and their colour.
@@ -45,9 +52,7 @@ def harmonise_status(c: Column | str, phrases: dict[str, str] | None = None, unk
     """Colour of a reported status phrase: exact phrase lookup, blank is grey,
     any other text is blue."""
     table = STATUS_PHRASES if phrases is None else phrases
-    key = F.lower(trim_ws(_col(c)))
-    m = F.create_map(*[x for k, v in table.items() for x in (F.lit(k), F.lit(v))])
-    return (
-        F.when(key.isNull() | (key == ""), F.lit(blank))
-        .otherwise(F.coalesce(F.try_element_at(m, key), F.lit(unknown)))
-    )
+    key = f"lower({sql_trim(q(c) if isinstance(c, str) else c)})"
+    cases = " ".join(f"WHEN {lit(k)} THEN {lit(v)}" for k, v in table.items())
+    return F.expr(f"CASE WHEN {key} IS NULL OR {key} = '' THEN {lit(blank)} "
+                  f"ELSE CASE {key} {cases} ELSE {lit(unknown)} END END")

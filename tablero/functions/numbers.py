@@ -24,54 +24,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions.text import _col, drop_ws
+from tablero.functions.text import q, sql_drop_ws
 
-_ONLY_NUMBER_CHARS = r"^[+-]?[0-9.,]+$"
-_ONLY_GROUPED_CHARS = r"^[+-]?[0-9.]+$"
 
-
-def number_from_compact(s: Column, grouped: bool = False) -> Column:
-    """Double from white-space-free text, null when it is not a number."""
+def sql_number(s: str, grouped: bool = False) -> str:
+    """SQL for a double from white-space-free text ``s``, null when not a number."""
     if grouped:
-        t = F.translate(s, ",", "")
-        return F.when(t.rlike(_ONLY_GROUPED_CHARS), t.try_cast("double"))
-    last_mark = F.regexp_extract(s, r"([.,])[^.,]*$", 1)
-    canon = F.when(last_mark == ",", F.translate(s, ",.", ".")).otherwise(F.translate(s, ",", ""))
-    return F.when(s.rlike(_ONLY_NUMBER_CHARS), canon.try_cast("double"))
+        t = f"translate({s}, ',', '')"
+        return f"CASE WHEN {t} rlike r'^[+-]?[0-9.]+$' THEN try_cast({t} AS double) END"
+    canon = (f"CASE WHEN regexp_extract({s}, r'([.,])[^.,]*$', 1) = ',' THEN translate({s}, ',.', '.') "
+             f"ELSE translate({s}, ',', '') END")
+    return f"CASE WHEN {s} rlike r'^[+-]?[0-9.,]+$' THEN try_cast({canon} AS double) END"
+
 
+def number_from_compact(s: Column | str, grouped: bool = False) -> Column:
+    """Double from white-space-free text (a column name), null when it is not a number."""
+    return F.expr(sql_number(q(s) if isinstance(s, str) else s, grouped))
 
-def parse_locale_number(c: Column | str) -> Column:
+
+def parse_locale_number(c: str) -> Column:
     """Locale number as double, null when blank or unreadable (single column use)."""
-    return number_from_compact(drop_ws(_col(c)))
+    return F.expr(sql_number(sql_drop_ws(q(c))))
 
 
-def parse_grouped_number(c: Column | str) -> Column:
+def parse_grouped_number(c: str) -> Column:
     """Number whose commas all group thousands, as double; null when unreadable."""
-    return number_from_compact(drop_ws(_col(c)), grouped=True)
+    return F.expr(sql_number(sql_drop_ws(q(c)), grouped=True))
 
 
-def with_numbers(df: DataFrame, cols: dict[str, Column | str], grouped: bool = False,
+def with_numbers(df: DataFrame, cols: dict[str, str], grouped: bool = False,
                  default: float | None = None) -> DataFrame:
-    """Add parsed number columns ``{out: source}``; ``default`` fills nulls."""
-    tmp = {f"__ws_{o}": drop_ws(_col(src)) for o, src in cols.items()}
-    df = df.withColumns(tmp)
-    out = {}
+    """Add parsed number columns ``{out: source column}``; ``default`` fills nulls.
+
+    The compacted text is computed in its own projection so the parse reads
+    it instead of repeating the white-space removal."""
+    tmp = {o: f"__ws_{o}" for o in cols}
+    df = df.selectExpr("*", *[f"{sql_drop_ws(q(src))} AS {q(tmp[o])}" for o, src in cols.items()])
+    out = []
     for o in cols:
-        v = number_from_compact(F.col(f"__ws_{o}"), grouped)
-        out[o] = v if default is None else F.coalesce(v, F.lit(float(default)))
-    return df.withColumns(out).drop(*tmp.keys())
+        v = sql_number(q(tmp[o]), grouped)
+        if default is not None:
+            v = f"coalesce({v}, CAST({float(default)} AS double))"
+        out.append(f"{v} AS {q(o)}")
+    keep = [q(c) for c in df.columns if c not in tmp.values() and c not in cols]
+    return df.selectExpr(*keep, *out)
 
 
 def with_rejected(df: DataFrame, cols: list[str], out: str = "rejected") -> DataFrame:
     """Add an array naming, in column order, the non-blank cells that do not
     parse as locale numbers."""
-    tmp = {f"__ws_{c}": drop_ws(F.col(c)) for c in cols}
-    df = df.withColumns(tmp)
-    flags = [
-        F.when((F.col(f"__ws_{c}") != "") & number_from_compact(F.col(f"__ws_{c}")).isNull(), F.lit(c))
-        for c in cols
-    ]
-    return df.withColumn(out, F.array_compact(F.array(*flags))).drop(*tmp.keys())
+    tmp = {c: f"__ws_{c}" for c in cols}
+    df = df.selectExpr("*", *[f"{sql_drop_ws(q(c))} AS {q(t)}" for c, t in tmp.items()])
+    flags = [f"CASE WHEN {q(t)} != '' AND ({sql_number(q(t))}) IS NULL THEN '{c}' END" for c, t in tmp.items()]
+    keep = [q(c) for c in df.columns if c not in tmp.values()]
+    return df.selectExpr(*keep, f"array_compact(array({', '.join(flags)})) AS {q(out)}")
 
 
 def first_parsed(df: DataFrame, candidates: list[str], value: str, source: str,
@@ -83,9 +89,9 @@ def first_parsed(df: DataFrame, candidates: list[str], value: str, source: str,
     """
     tmp = {f"__fp_{c}": c for c in candidates}
     df = with_numbers(df, tmp)
-    parsed = [(c, F.col(f"__fp_{c}")) for c in candidates]
-    v = F.coalesce(*[p for _, p in parsed])
+    v = "coalesce(" + ", ".join(q(t) for t in tmp) + ")"
     if default is not None:
-        v = F.coalesce(v, F.lit(float(default)))
-    src = F.coalesce(*[F.when(p.isNotNull(), F.lit(c)) for c, p in parsed])
-    return df.withColumns({value: v, source: src}).drop(*tmp.keys())
+        v = f"coalesce({v}, CAST({float(default)} AS double))"
+    src = "coalesce(" + ", ".join(f"CASE WHEN {q(t)} IS NOT NULL THEN '{c}' END" for t, c in tmp.items()) + ")"
+    keep = [q(c) for c in df.columns if c not in tmp]
+    return df.selectExpr(*keep, f"{v} AS {q(value)}", f"{src} AS {q(source)}")

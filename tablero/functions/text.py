@@ -1,8 +1,10 @@
 """Text cleaning expressions.
 
 Sheets are hand-filled, so labels arrive with stray outer and inner white space
-(including tabs and no-break spaces), case variants and accents. These builders
-return native Column expressions so the work stays inside whole-stage codegen.
+(including tabs and no-break spaces), case variants and accents. The builders
+here write Spark SQL expression text (``sql_*``) and wrap it as a ``Column``;
+one SQL expression per cleaned column keeps plan construction cheap and the
+work inside whole-stage codegen on the executors.
 """
 
 from __future__ import annotations
@@ -17,22 +19,61 @@ from pyspark.sql import functions as F
 _WS = r"(?U)\s"
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def lit(s: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _expr(c: Column | str, sql_of) -> Column:
+    """Apply a SQL template to a column name, or fall back to Column code."""
+    if isinstance(c, str):
+        return F.expr(sql_of(q(c)))
+    raise TypeError("pass a column name")
+
+
+def sql_trim(x: str) -> str:
+    return rf"regexp_replace({x}, r'^{_WS}+|{_WS}+$', '')"
+
+
+def sql_drop_ws(x: str) -> str:
+    return rf"regexp_replace({x}, r'{_WS}+', '')"
+
+
+def sql_collapse(x: str) -> str:
+    return rf"regexp_replace({sql_trim(x)}, r'{_WS}+', ' ')"
+
+
+def sql_blank_null(x: str) -> str:
+    return f"nullif({x}, '')"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Remove outer white space of any Unicode kind (Spark's trim only drops ' ')."""
-    return F.regexp_replace(_col(c), rf"^{_WS}+|{_WS}+$", "")
+    if isinstance(c, str):
+        return F.expr(sql_trim(q(c)))
+    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
 
 
 def drop_ws(c: Column | str) -> Column:
     """Remove every white-space character."""
-    return F.regexp_replace(_col(c), rf"{_WS}+", "")
+    if isinstance(c, str):
+        return F.expr(sql_drop_ws(q(c)))
+    return F.regexp_replace(c, rf"{_WS}+", "")
 
 
 def collapse_ws(c: Column | str) -> Column:
     """Trim, then turn inner runs of white space into one space."""
+    if isinstance(c, str):
+        return F.expr(sql_collapse(q(c)))
     return F.regexp_replace(trim_ws(c), rf"{_WS}+", " ")
 
 
@@ -44,11 +85,15 @@ def blank_to_null(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Trimmed text; blank becomes null."""
+    if isinstance(c, str):
+        return F.expr(sql_blank_null(sql_trim(q(c))))
     return blank_to_null(trim_ws(c))
 
 
 def clean_collapsed(c: Column | str) -> Column:
     """Trimmed text with inner white space collapsed; blank becomes null."""
+    if isinstance(c, str):
+        return F.expr(sql_blank_null(sql_collapse(q(c))))
     return blank_to_null(collapse_ws(c))
 
 
@@ -73,33 +118,60 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
+def sql_strip_accents(x: str) -> str:
+    return rf"regexp_replace(translate({x}, {lit(ACCENTED)}, {lit(UNACCENTED)}), r'\p{{M}}+', '')"
+
+
+def sql_fold(x: str) -> str:
+    return sql_strip_accents(f"lower({x})")
+
+
 def strip_accents(c: Column | str) -> Column:
     """Drop accents and diacritics: precomposed letters via translate, then
     any remaining combining marks. Narrower than full NFKD folding."""
-    return F.regexp_replace(F.translate(_col(c), ACCENTED, UNACCENTED), r"\p{M}+", "")
+    if isinstance(c, str):
+        return F.expr(sql_strip_accents(q(c)))
+    return F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}+", "")
 
 
 def fold(c: Column | str) -> Column:
     """Lower-case and accent-free, for keyword and term matching."""
-    return strip_accents(F.lower(_col(c)))
+    if isinstance(c, str):
+        return F.expr(sql_fold(q(c)))
+    return strip_accents(F.lower(c))
+
+
+def sql_collapsed_form(x: str) -> str:
+    c = sql_collapse(x)
+    return f"CASE WHEN lower({c}) = 'nan' THEN '' ELSE {c} END"
+
+
+def sql_slug(x: str) -> str:
+    return sql_fold(sql_collapsed_form(x))
+
+
+def sql_search(x: str) -> str:
+    return sql_trim(rf"regexp_replace({sql_slug(x)}, r'[^a-z0-9.\-]+', ' ')")
 
 
-def collapsed_form(c: Column | str) -> Column:
+def collapsed_form(c: str) -> Column:
     """Collapsed text; a literal 'nan' in any case becomes ''."""
-    x = collapse_ws(c)
-    return F.when(F.lower(x) == "nan", F.lit("")).otherwise(x)
+    return _expr(c, sql_collapsed_form)
 
 
-def slug_form(c: Column | str) -> Column:
+def slug_form(c: str) -> Column:
     """Collapsed, lower-cased, accent-free."""
-    return strip_accents(F.lower(collapsed_form(c)))
+    return _expr(c, sql_slug)
 
 
 def search_form(c: Column | str) -> Column:
     """Slug with every run outside a-z, 0-9, '.', '-' turned into one space, trimmed."""
-    return trim_ws(F.regexp_replace(slug_form(c), r"[^a-z0-9.\-]+", " "))
+    if isinstance(c, str):
+        return F.expr(sql_search(q(c)))
+    s = strip_accents(F.lower(F.regexp_replace(trim_ws(c), rf"{_WS}+", " ")))
+    return trim_ws(F.regexp_replace(s, r"[^a-z0-9.\-]+", " "))
 
 
-def first_non_blank(*cols: Column | str) -> Column:
+def first_non_blank(*cols: str) -> Column:
     """First candidate that is non-null and non-blank after trimming."""
-    return F.coalesce(*[clean_text(c) for c in cols])
+    return F.expr("coalesce(" + ", ".join(sql_blank_null(sql_trim(q(c))) for c in cols) + ")")
