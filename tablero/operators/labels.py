@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.functions import collapse_ws, fold, parse_flag
+from tablero.functions import collapse_ws
+from tablero.functions.flags import sql_flag
+from tablero.functions.text import lit, q, sql_fold
 
 
 def option_label(column: str, prefix: str) -> str:
@@ -24,24 +26,30 @@ def collect_checked(df: DataFrame, prefix: str, tokens: list[str] | None = None)
     """Labels of the ticked checkbox columns with ``prefix``, in column order."""
     cols = [c for c in df.columns if c.startswith(prefix)]
     if not cols:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(parse_flag(c, tokens), F.lit(option_label(c, prefix))) for c in cols]))
+        return F.expr("CAST(array() AS array<string>)")
+    items = ", ".join(f"CASE WHEN {sql_flag(q(c), tokens)} THEN {lit(option_label(c, prefix))} END" for c in cols)
+    return F.expr(f"array_compact(array({items}))")
 
 
-def tag_by_keywords(text: Column, rules: list[tuple[str, list[str]]]) -> Column:
+def sql_contains_any(text: str, keywords: list[str], folded: bool = False) -> str:
+    """SQL: the lower-cased, accent-free ``text`` holds any keyword (never null).
+    With ``folded`` the text is already lower-cased and accent-free."""
+    t = text if folded else sql_fold(text)
+    return "coalesce(" + " OR ".join(f"contains({t}, {lit(k)})" for k in keywords) + ", false)"
+
+
+def tag_by_keywords(text: str, rules: list[tuple[str, list[str]]], folded: bool = False) -> Column:
     """Every label, in rule order, with a keyword that is a substring of the
-    lower-cased, accent-free text. Keywords match inside words."""
-    t = fold(text)
-    hits = [F.when(F.greatest(*[F.coalesce(t.contains(k), F.lit(False)) for k in kws]) if len(kws) > 1
-                   else F.coalesce(t.contains(kws[0]), F.lit(False)), F.lit(label)) for label, kws in rules]
-    return F.array_compact(F.array(*hits))
-
-
-def contains_any(text: Column, keywords: list[str]) -> Column:
-    """True when the lower-cased, accent-free text holds any keyword."""
-    t = fold(text)
-    return F.coalesce(F.greatest(*[t.contains(k) for k in keywords]) if len(keywords) > 1 else t.contains(keywords[0]),
-                      F.lit(False))
+    lower-cased, accent-free ``text`` (a SQL expression). Keywords match
+    inside words. Fold the text once in an earlier projection and pass
+    ``folded`` when many rules read it."""
+    items = ", ".join(f"CASE WHEN {sql_contains_any(text, kws, folded)} THEN {lit(label)} END" for label, kws in rules)
+    return F.expr(f"array_compact(array({items}))")
+
+
+def contains_any(text: str, keywords: list[str], folded: bool = False) -> Column:
+    """True when the lower-cased, accent-free text (a column name) holds any keyword."""
+    return F.expr(sql_contains_any(q(text), keywords, folded))
 
 
 def merge_labels(first: Column, second: Column, fallback: Column) -> Column:

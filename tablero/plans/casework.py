@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.functions import clean_collapsed, clean_text, month_start, parse_flag, period_key, trim_ws, with_dates, with_numbers
+from tablero.functions import clean_collapsed, clean_text, fold, month_start, parse_flag, period_key, trim_ws, with_dates, with_numbers
 from tablero.functions.numbers import first_parsed
+from tablero.functions.text import sql_fold
 from tablero.operators import scoring
 from tablero.operators.labels import collect_checked, contains_any, join_list, merge_labels, tag_by_keywords
 from tablero.operators.windows import running_total
@@ -82,11 +83,11 @@ def trainings_detail(raw: DataFrame) -> DataFrame:
         clean_text("instituciones_participantes").alias("_inst"),
         clean_text("observaciones").alias("_notes"),
     )
-    text = F.concat_ws(" ", F.col("tipo_de_actividad"), F.col("observaciones"), F.array_join("themes", " "))
+    df = df.withColumn("_text", F.expr(sql_fold("concat_ws(' ', `tipo_de_actividad`, `observaciones`, array_join(`themes`, ' '))")))
     roles = F.col("_tec") + F.col("_ope") + F.col("_otr")
     return df.select(
         "row_id", "entity", "row_idx", "period", "participants", "municipalities", "themes",
-        tag_by_keywords(text, CORE_THEME_RULES).alias("core_themes"),
+        tag_by_keywords("`_text`", CORE_THEME_RULES, folded=True).alias("core_themes"),
         (F.col("_ts").isNotNull() & ((F.col("participants") > 0) | (roles > 0))
          & _any_present(F.col("_type"), F.col("_inst"), F.col("_notes"))).alias("valid"),
         _incomplete().alias("incomplete"),
@@ -109,10 +110,11 @@ def assistance_detail(raw: DataFrame) -> DataFrame:
         clean_text("resultado_o_avance_del_mes").alias("_result"),
         sectors.alias("sectors"),
     )
+    df = df.withColumns({"_line_f": fold("_line"), "_type_f": fold("_type")})
     is_new = parse_flag("cuenta_como_nueva_asistencia") | F.coalesce(F.col("_auto") > 0, F.lit(False))
     codede_ticked = parse_flag(codede[0]) if codede else F.lit(False)
     water = F.arrays_overlap(F.col("sectors"), F.array(*[F.lit(s) for s in PRIORITY_SECTORS]))
-    topic = contains_any(F.col("_line"), PRIORITY_KEYWORDS) | contains_any(F.col("_type"), PRIORITY_KEYWORDS)
+    topic = contains_any("_line_f", PRIORITY_KEYWORDS, True) | contains_any("_type_f", PRIORITY_KEYWORDS, True)
     df = df.withColumn("is_new", is_new)
     return df.select(
         "row_id", "entity", "row_idx", "period", "municipality",
@@ -140,7 +142,7 @@ def studies_detail(casework: DataFrame) -> DataFrame:
     commerce = F.arrays_overlap(F.col("sectors"), F.array(F.lit("comercial"), F.lit("mercados")))
     return df.select(
         "row_id", "entity", "row_idx", "period", "municipality", valid.alias("valid"), finished.alias("finished"),
-        (valid & finished & contains_any(F.col("_type"), ["residuos"]) & F.coalesce(commerce, F.lit(False))).alias("counts"),
+        (valid & finished & contains_any("_type", ["residuos"]) & F.coalesce(commerce, F.lit(False))).alias("counts"),
         "sectors", _incomplete().alias("incomplete"),
     )
 

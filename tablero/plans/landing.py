@@ -19,6 +19,51 @@ from tablero.sources.tables import LANDING_COLUMNS, RAW_TABLES, read_table, shee
 
 LATE_AS_OF = "2025-01-01 00:00:00"
 
+# Reference SQL (DuckDB, raw tables as views) for the run manifest.
+LANDING_AUDIT_SQL = """
+SELECT 'territory_reports' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM territory_reports GROUP BY entity
+UNION ALL
+SELECT 'recycling_purchases' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM recycling_purchases GROUP BY entity
+UNION ALL
+SELECT 'oil_trips' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM oil_trips GROUP BY entity
+UNION ALL
+SELECT 'oil_trip_clients' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM oil_trip_clients GROUP BY entity
+UNION ALL
+SELECT 'soap_logs' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM soap_logs GROUP BY entity
+UNION ALL
+SELECT 'school_close' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM school_close GROUP BY entity
+UNION ALL
+SELECT 'muni_trainings' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM muni_trainings GROUP BY entity
+UNION ALL
+SELECT 'muni_assistance' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM muni_assistance GROUP BY entity
+UNION ALL
+SELECT 'muni_casework' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM muni_casework GROUP BY entity
+UNION ALL
+SELECT 'reforest_close' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM reforest_close GROUP BY entity
+UNION ALL
+SELECT 'reforest_kpis' AS source_table, entity, count(*) AS rows, count(DISTINCT row_id) AS distinct_ids, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded, max(row_idx) AS max_row_idx FROM reforest_kpis GROUP BY entity
+"""
+
+# Reference SQL for re-entered oil-trip rows: identical entity and sheet cells.
+REENTERED_ROW_GROUPS_SQL = """
+WITH g AS (
+  SELECT entity, fecha, codigo_jornada, municipio_visitado, inmuebles_atendidos, litros_de_aceite_recolectados,
+         litros_de_agua_protegidos, jornada_valida,
+         arg_min(row_id, (row_idx, row_id)) AS kept_row_id, count(*) AS copies
+  FROM oil_trips
+  GROUP BY ALL
+  HAVING count(*) > 1
+)
+SELECT t.row_id, t.entity, g.kept_row_id, t.row_id = g.kept_row_id AS is_kept, g.copies
+FROM oil_trips t JOIN g
+  ON t.entity IS NOT DISTINCT FROM g.entity AND t.fecha IS NOT DISTINCT FROM g.fecha
+ AND t.codigo_jornada IS NOT DISTINCT FROM g.codigo_jornada AND t.municipio_visitado IS NOT DISTINCT FROM g.municipio_visitado
+ AND t.inmuebles_atendidos IS NOT DISTINCT FROM g.inmuebles_atendidos
+ AND t.litros_de_aceite_recolectados IS NOT DISTINCT FROM g.litros_de_aceite_recolectados
+ AND t.litros_de_agua_protegidos IS NOT DISTINCT FROM g.litros_de_agua_protegidos
+ AND t.jornada_valida IS NOT DISTINCT FROM g.jornada_valida
+"""
+
 
 def audit(df: DataFrame, table: str) -> DataFrame:
     """Rows, distinct landing ids, landing window and last sheet row per entity."""

@@ -25,6 +25,30 @@ CUTOFF_TIME_ZONE = "America/Guatemala"
 # Query batches and dimension tables larger than this are not broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
+# Reference SQL (DuckDB, raw tables as views) for the last 200 rows per entity and log.
+BOUNDED_EXTRACT_SQL = """
+SELECT * FROM (
+  SELECT source_table, entity, row_id,
+         CAST(row_number() OVER (PARTITION BY source_table, entity ORDER BY row_idx DESC, row_id DESC) AS INTEGER) AS rank
+  FROM (SELECT 'oil_trips' AS source_table, entity, row_id, row_idx FROM oil_trips
+        UNION ALL SELECT 'muni_trainings', entity, row_id, row_idx FROM muni_trainings
+        UNION ALL SELECT 'muni_assistance', entity, row_id, row_idx FROM muni_assistance)
+) WHERE rank <= 200
+"""
+
+# Reference SQL for distinct indicators per entity labelled from their first row.
+DIMENSION_VALUES_SQL = """
+WITH r AS (
+  SELECT entity, row_idx, upper(regexp_replace(subindicador_id, '^\\s+|\\s+$', '', 'g')) AS indicator_id,
+         regexp_replace(subindicador, '^\\s+|\\s+$', '', 'g') AS label,
+         regexp_replace(unidad, '^\\s+|\\s+$', '', 'g') AS unit
+  FROM reforest_kpis
+)
+SELECT entity, indicator_id, arg_min(label, row_idx) AS label, arg_min(unit, row_idx) AS unit, count(*) AS rows
+FROM r WHERE indicator_id IS NOT NULL AND indicator_id <> ''
+GROUP BY entity, indicator_id
+"""
+
 CANONICAL = ["program", "entity", "indicator_id", "period", "value", "cumulative", "expected", "pct_expected",
              "pct_year", "required", "status"]
 

@@ -33,7 +33,7 @@ def test_first_seen_and_cohort_example(spark):
 
 def test_keyword_tags_match_inside_words(spark):
     df = spark.createDataFrame([("Asignación de SNIP",), ("registro catastral",), ("nada",)], "t string")
-    got = [r.tags for r in df.select(tag_by_keywords(F.col("t"), casework.CORE_THEME_RULES).alias("tags")).collect()]
+    got = [r.tags for r in df.select(tag_by_keywords("`t`", casework.CORE_THEME_RULES).alias("tags")).collect()]
     assert got[0] == [casework.CORE_THEME_RULES[0][0], casework.CORE_THEME_RULES[1][0]]  # 'sig' inside 'asignacion'
     assert got[1] == [casework.CORE_THEME_RULES[1][0]]  # 'gis' inside 'registro'
     assert got[2] == []
