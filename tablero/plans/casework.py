@@ -25,7 +25,7 @@ from tablero.operators import scoring
 from tablero.operators.labels import collect_checked, contains_any, join_list, merge_labels, tag_by_keywords
 from tablero.operators.windows import running_total
 from tablero.session import run_dir
-from tablero.sources.publish import publish, write_table
+from tablero.sources.publish import publish, write_many, write_table
 from tablero.sources.tables import read_table
 
 # Core themes of municipal training, in rule order, with the keywords that tag
@@ -439,43 +439,35 @@ def casework_report(spark: SparkSession, base: str) -> DataFrame:
     and the two cohort-scored indicators)."""
     out = run_dir(spark, "casework_report")
     d0 = details(spark, base)
-    written = {}
-    for log, df in d0.by_log().items():
-        arrays = [f.name for f in df.schema.fields if f.dataType.typeName() == "array"]
-        flat = df.select(*[join_list(F.col(c)).alias(c) if c in arrays else F.col(c) for c in df.columns])
-        write_table(flat, f"{out}/detalle_{log}")
-        written[log] = spark.read.parquet(f"{out}/detalle_{log}").select(
-            *[F.split(F.col(c), r" \| ").alias(c) if c in arrays else F.col(c) for c in df.columns])
-    d = CaseworkDetails(
-        trainings=_fix_empty(written["trainings"], ["municipalities", "themes", "core_themes"]),
-        assistance=_fix_empty(written["assistance"], ["sectors"]),
-        studies=_fix_empty(written["studies"], ["sectors"]),
-        pirdes=written["pirdes"],
-        meetings=_fix_empty(written["meetings"], ["municipalities"]),
-    )
+    # Typed details are written once (lists as Parquet arrays) and every
+    # other output reads them back, so the logs are parsed a single time.
+    write_many([(df, f"{out}/typed_{log}", None) for log, df in d0.by_log().items()])
+    d = CaseworkDetails(**{log: spark.read.parquet(f"{out}/typed_{log}") for log in LOGS})
     spine = month_spine(d)
     b = breakdown_by_label(d)
-    for dim in ["municipio", "tema", "sector"]:
-        write_table(b.filter(F.col("dimension") == dim), f"{out}/{dim}_mes")
-    write_table(meetings_by_type(d.meetings), f"{out}/reuniones_tipo_mes")
-    write_table(studies_by_sector(d.studies), f"{out}/estudios_sector_mes")
-    write_table(quality_matrix(d, spine), f"{out}/calidad_datos_mes")
-    totals = publish(spark, monthly_totals(d, spine), [f"{out}/total_mes"])
+    totals = monthly_totals(d, spine)
+    first = first_seen_counts(d, spine)
+    reached = core_training_municipalities(d, spine)
+    jobs = []
+    for log, df in d.by_log().items():
+        arrays = [f.name for f in df.schema.fields if f.dataType.typeName() == "array"]
+        flat = df.select(*[join_list(F.col(c)).alias(c) if c in arrays else F.col(c) for c in df.columns])
+        jobs.append((flat, f"{out}/detalle_{log}", None))
+    jobs += [(b.filter(F.col("dimension") == dim), f"{out}/{dim}_mes", None) for dim in ["municipio", "tema", "sector"]]
+    jobs += [(meetings_by_type(d.meetings), f"{out}/reuniones_tipo_mes", None),
+             (studies_by_sector(d.studies), f"{out}/estudios_sector_mes", None),
+             (quality_matrix(d, spine), f"{out}/calidad_datos_mes", None),
+             (totals, f"{out}/total_mes", None),
+             (publication_metadata(spine), f"{out}/metadata", None)]
     long = totals.select("entity", "period", *[F.col(c).cast("double") for c in MONTHLY_MEASURES]).unpivot(
         ["entity", "period"], MONTHLY_MEASURES, "indicator_id", "value")
     long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
-    first = first_seen_counts(d, spine)
     seen = first.select("entity", "period", F.concat(F.lit("nuevos_"), "measure").alias("indicator_id"),
                         F.col("new").cast("double").alias("value"), F.col("total").cast("double").alias("cumulative"))
     plain = long.unionByName(seen).select(
         "*", F.lit(None).cast("double").alias("expected"), F.lit(None).cast("double").alias("pct_expected"),
         F.lit(None).cast("double").alias("pct_year"), F.lit(scoring.MUTED).alias("status"))
-    cohort = cohort_scores(first, core_training_municipalities(d, spine)).withColumn("value", F.lit(None).cast("double"))
-    indicators = publish(spark, plain.unionByName(cohort), [f"{out}/indicadores"])
-    write_table(publication_metadata(spine), f"{out}/metadata")
-    return indicators
-
-
-def _fix_empty(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Lists read back from joined text: an empty cell is an empty list."""
-    return df.withColumns({c: F.filter(F.col(c), lambda x: x != "") for c in cols})
+    cohort = cohort_scores(first, reached).withColumn("value", F.lit(None).cast("double"))
+    jobs.append((plain.unionByName(cohort), f"{out}/indicadores", None))
+    write_many(jobs)
+    return spark.read.parquet(f"{out}/indicadores")

@@ -18,7 +18,7 @@ from tablero.functions import clean_text, month_start, period_key, trim_ws, with
 from tablero.operators import scoring
 from tablero.operators.windows import flag_latest, running_count, running_total
 from tablero.session import run_dir
-from tablero.sources.publish import publish, write_table
+from tablero.sources.publish import publish, write_many, write_table
 from tablero.sources.tables import read_table, sheet_columns
 
 # Annual targets of the linearly paced indicators.
@@ -319,6 +319,5 @@ def oil_soap_monthly_report(spark: SparkSession, base: str) -> DataFrame:
         F.lit(False).alias("required"),
     )
     indicators = linear.unionByName(recurrent).unionByName(info)
-    scored = publish(spark, indicators, [f"{out}/indicadores"])
-    write_table(publication_metadata(wide), f"{out}/metadata")
-    return scored
+    write_many([(indicators, f"{out}/indicadores", None), (publication_metadata(wide), f"{out}/metadata", None)])
+    return spark.read.parquet(f"{out}/indicadores")

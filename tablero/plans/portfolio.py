@@ -10,6 +10,8 @@ search and the per-program snapshot with its narratives.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -688,8 +690,8 @@ def portfolio_snapshot(spark: SparkSession, base: str) -> DataFrame:
     scored = publish(spark, portfolio(spark, base), [f"{out}/indicadores"])
     valid = valid_months(scored.select("entity", "period", F.lit(True).alias("has_data")), scored, REPORT_CUTOFF)
     snap = snapshot(scored, valid, REPORT_CUTOFF)
-    publish_json(snap, f"{out}/snapshot")
     latest = apply_cutoff(scored, REPORT_CUTOFF).join(latest_valid(valid), ["entity", "period"], "inner").withColumn(
         "bucket", bucket(F.col("status"), F.col("required")))
-    publish_json(compare(latest, valid), f"{out}/comparison")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        list(pool.map(lambda j: publish_json(*j), [(snap, f"{out}/snapshot"), (compare(latest, valid), f"{out}/comparison")]))
     return spark.read.json(f"{out}/snapshot")

@@ -28,7 +28,7 @@ from tablero.functions import (
 from tablero.functions.flags import DATA_FLAG_TOKENS
 from tablero.operators import scoring
 from tablero.session import run_dir
-from tablero.sources.publish import publish, write_table
+from tablero.sources.publish import publish, write_many, write_table
 from tablero.sources.tables import read_table
 
 # Roll-up rule per territory-report column.
@@ -335,7 +335,7 @@ def recycling_monthly_report(spark: SparkSession, base: str) -> DataFrame:
     ).filter(F.col("value").isNotNull()).select(
         "entity", "year", "month", "indicator_id", "value", F.lit(None).cast("double").alias("target"),
         F.lit(None).cast("double").alias("ratio"), F.lit(scoring.GREY).alias("status"), F.lit(False).alias("met"))
-    indicators = publish(spark, scored.unionByName(ratios), [f"{out}/indicadores"])
-    lines = publish(spark, purchases(spark, base), [f"{out}/detalle_compras"])
-    write_table(material_summary(lines), f"{out}/materiales_resumen_mes")
-    return indicators
+    lines = purchases(spark, base)
+    write_many([(scored.unionByName(ratios), f"{out}/indicadores", None), (lines, f"{out}/detalle_compras", None)])
+    write_table(material_summary(spark.read.parquet(f"{out}/detalle_compras")), f"{out}/materiales_resumen_mes")
+    return spark.read.parquet(f"{out}/indicadores")

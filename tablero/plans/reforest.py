@@ -28,7 +28,7 @@ from tablero.functions import (
 from tablero.operators import scoring
 from tablero.operators.windows import running_count
 from tablero.session import run_dir
-from tablero.sources.publish import publish, write_table
+from tablero.sources.publish import publish, write_many
 from tablero.sources.tables import read_table
 
 DEFAULT_YEAR = 2026  # year for rows that name only a month and have no dated row to borrow from
@@ -184,8 +184,10 @@ def reforest_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole job: monthly totals, the indicator table published to both
     folders, and metadata. Returns the indicator table."""
     out = run_dir(spark, "reforest_report")
-    close = publish(spark, close_rows(spark, base).select(*CLOSE_COLUMNS), [f"{out}/processed/total_mes", f"{out}/public/total_mes"])
-    kpis = publish(spark, kpi_rows(spark, base).select(*KPI_COLUMNS),
-                   [f"{out}/processed/indicadores", f"{out}/public/indicadores"])
-    write_table(publication_metadata(close, kpis), f"{out}/metadata")
+    write_many([(close_rows(spark, base).select(*CLOSE_COLUMNS), f"{out}/processed/total_mes", None),
+                (kpi_rows(spark, base).select(*KPI_COLUMNS), f"{out}/processed/indicadores", None)])
+    close = spark.read.parquet(f"{out}/processed/total_mes")
+    kpis = spark.read.parquet(f"{out}/processed/indicadores")
+    write_many([(close, f"{out}/public/total_mes", None), (kpis, f"{out}/public/indicadores", None),
+                (publication_metadata(close, kpis), f"{out}/metadata", None)])
     return kpis

@@ -24,7 +24,7 @@ from tablero.functions.flags import COUNTING_FLAG_TOKENS
 from tablero.operators import scoring
 from tablero.operators.windows import flag_latest, running_count, running_total
 from tablero.session import run_dir
-from tablero.sources.publish import publish, write_table
+from tablero.sources.publish import publish, write_many
 from tablero.sources.tables import read_table
 
 # Count columns of the closing sheet and their names in the typed table.
@@ -278,6 +278,6 @@ def school_close_report(spark: SparkSession, base: str) -> DataFrame:
     typed = typed_close(spark, base)
     monthly = flag_latest(monthly_rows(typed), ["entity"])
     monthly = publish(spark, monthly, [f"{out}/total_mes"])
-    scored = publish(spark, score_indicators(monthly), [f"{out}/indicadores"])
-    write_table(publication_metadata(typed), f"{out}/metadata")
-    return scored
+    write_many([(score_indicators(monthly), f"{out}/indicadores", None),
+                (publication_metadata(typed), f"{out}/metadata", None)])
+    return spark.read.parquet(f"{out}/indicadores")

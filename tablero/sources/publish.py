@@ -8,6 +8,8 @@ and the lineage of the job is cut at the sink.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def write_many(jobs: list[tuple[DataFrame, str, list[str] | None]], parallel: int = 4) -> list[str]:
+    """Write independent tables concurrently.
+
+    Each output of a multi-table job is its own Spark job; submitting them
+    from a few threads lets the scheduler overlap their stages instead of
+    running small jobs one after another."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(lambda j: write_table(j[0], j[1], j[2]), jobs))
+
+
 def publish(spark: SparkSession, df: DataFrame, paths: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to every path (for example a processed and a public folder)
     and read the first copy back."""
