@@ -5,7 +5,8 @@ after its trip, restating an old month. A Structured Streaming query reads
 the landing folder; each micro-batch (``foreachBatch``):
 
 1. types the batch's trips and appends the valid, dated ones to a landed
-   table, partitioned by batch id (rewriting that partition on a replay);
+   table, partitioned by month and batch id (a replay rewrites the same
+   partitions);
 2. takes the (entity, month) pairs the batch touches;
 3. recomputes those months from every landed trip so far;
 4. writes a new version of the monthly table: the previous version without
@@ -56,8 +57,10 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     spark = batch.sparkSession
     landed = f"{target}/_landed"
     trips = type_trips(batch).filter(F.col("valid") & F.col("period").isNotNull())
+    # Partitioned by month, so recomputing touched months prunes to their
+    # partitions (dynamic partition pruning on the semi-join below).
     (trips.drop("loaded_at").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(landed))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period", "batch_id").parquet(landed))
     touched = spark.read.parquet(landed).filter(F.col("batch_id") == batch_id).select("entity", "period").distinct()
     history = spark.read.parquet(landed).filter(F.col("batch_id") <= batch_id)
     recomputed = monthly_collection(history.join(touched, ["entity", "period"], "left_semi")).select(*MONTHLY_COLUMNS)
