@@ -22,6 +22,7 @@ from tablero.functions import clean_collapsed, clean_text, fold, month_start, pa
 from tablero.functions.numbers import first_parsed
 from tablero.functions.text import sql_fold
 from tablero.operators import scoring
+from tablero.operators.conform import to_monthly_wide
 from tablero.operators.labels import collect_checked, contains_any, join_list, merge_labels, tag_by_keywords
 from tablero.operators.windows import running_total
 from tablero.session import run_dir
@@ -432,6 +433,34 @@ def studies_by_sector(studies: DataFrame) -> DataFrame:
             .groupBy("entity", "period", "label").agg(F.count(F.lit(1)).alias("rows"), F.count_if("finished").alias("finished")))
 
 
+def indicator_rows(totals: DataFrame, first: DataFrame, reached: DataFrame) -> DataFrame:
+    """The published indicator table: each monthly total with its running
+    total, the first-seen counts, and the two cohort-scored indicators."""
+    long = totals.select("entity", "period", *[F.col(c).cast("double") for c in MONTHLY_MEASURES]).unpivot(
+        ["entity", "period"], MONTHLY_MEASURES, "indicator_id", "value")
+    long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
+    seen = first.select("entity", "period", F.concat(F.lit("nuevos_"), "measure").alias("indicator_id"),
+                        F.col("new").cast("double").alias("value"), F.col("total").cast("double").alias("cumulative"))
+    plain = long.unionByName(seen).select(
+        "*", F.lit(None).cast("double").alias("expected"), F.lit(None).cast("double").alias("pct_expected"),
+        F.lit(None).cast("double").alias("pct_year"), F.lit(scoring.MUTED).alias("status"))
+    cohort = cohort_scores(first, reached).withColumn("value", F.lit(None).cast("double"))
+    return plain.unionByName(cohort)
+
+
+INDICATOR_IDS = [*MONTHLY_MEASURES, "nuevos_pirdes", "nuevos_proyectos", *COHORT_TARGETS]
+
+
+def casework_indicators_wide(spark: SparkSession, base: str) -> DataFrame:
+    """The indicator table pivoted to one row per entity and month, with a
+    monthly and a cumulative column per indicator."""
+    d = details(spark, base)
+    spine = month_spine(d)
+    totals = monthly_totals(d, spine)
+    rows = indicator_rows(totals, first_seen_counts(d, spine), core_training_municipalities(d, spine))
+    return to_monthly_wide(rows, INDICATOR_IDS)
+
+
 def casework_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole job: five detail tables, five breakdowns, the quality matrix,
     monthly totals, the indicator table and metadata, all written. Returns the
@@ -459,15 +488,6 @@ def casework_report(spark: SparkSession, base: str) -> DataFrame:
              (quality_matrix(d, spine), f"{out}/calidad_datos_mes", None),
              (totals, f"{out}/total_mes", None),
              (publication_metadata(spine), f"{out}/metadata", None)]
-    long = totals.select("entity", "period", *[F.col(c).cast("double") for c in MONTHLY_MEASURES]).unpivot(
-        ["entity", "period"], MONTHLY_MEASURES, "indicator_id", "value")
-    long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
-    seen = first.select("entity", "period", F.concat(F.lit("nuevos_"), "measure").alias("indicator_id"),
-                        F.col("new").cast("double").alias("value"), F.col("total").cast("double").alias("cumulative"))
-    plain = long.unionByName(seen).select(
-        "*", F.lit(None).cast("double").alias("expected"), F.lit(None).cast("double").alias("pct_expected"),
-        F.lit(None).cast("double").alias("pct_year"), F.lit(scoring.MUTED).alias("status"))
-    cohort = cohort_scores(first, reached).withColumn("value", F.lit(None).cast("double"))
-    jobs.append((plain.unionByName(cohort), f"{out}/indicadores", None))
+    jobs.append((indicator_rows(totals, first, reached), f"{out}/indicadores", None))
     write_many(jobs)
     return spark.read.parquet(f"{out}/indicadores")

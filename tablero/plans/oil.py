@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import clean_text, month_start, period_key, trim_ws, with_dates, with_numbers
 from tablero.operators import scoring
+from tablero.operators.conform import attach_catalog, catalog_frame
 from tablero.operators.windows import flag_latest, running_count, running_total
 from tablero.session import run_dir
 from tablero.sources.publish import publish, write_many, write_table
@@ -28,6 +29,27 @@ LINEAR_TARGETS = {
     "produced": 65040.0,
     "sold": 51600.0,
 }
+# Indicator catalog of the whole job: id, label, unit, category, display order.
+INDICATOR_CATALOG = [
+    ("oil_liters", "Litros de aceite recolectados", "litros", "estrategico", 1),
+    ("water_liters", "Litros de agua protegidos", "litros", "estrategico", 2),
+    ("produced", "Jabones producidos", "jabones", "estrategico", 3),
+    ("sold", "Jabones vendidos", "jabones", "estrategico", 4),
+    ("trips", "Meses con jornada de recolección", "meses", "estrategico", 5),
+    ("municipalities", "Municipios visitados", "municipios", "informativo", 6),
+    ("clients", "Clientes recurrentes atendidos", "clientes", "informativo", 7),
+    ("properties", "Inmuebles atendidos", "inmuebles", "informativo", 8),
+    ("trip_codes", "Jornadas con código", "jornadas", "informativo", 9),
+    ("valid_rows", "Filas de recolección válidas", "filas", "informativo", 10),
+    ("client_rows", "Filas de clientes válidas", "filas", "informativo", 11),
+    ("revenue", "Ingresos por ventas", "GTQ", "informativo", 12),
+    ("posts", "Publicaciones en redes", "publicaciones", "informativo", 13),
+    ("trials", "Pruebas de jabón líquido", "pruebas", "informativo", 14),
+    ("any_trip", "Mes con jornada", "meses", "informativo", 15),
+    ("has_data", "Mes con datos", "meses", "informativo", 16),
+]
+CATALOG_COLUMNS = ["indicator_id", "name", "unit", "category", "sort_order"]
+
 # Months in the collection cycle scored by the one-trip-a-month standard.
 TRIP_CYCLE_MONTHS = 12
 
@@ -318,6 +340,7 @@ def oil_soap_monthly_report(spark: SparkSession, base: str) -> DataFrame:
         F.lit(None).cast("double").alias("pct_year"), F.lit(scoring.GREY).alias("status"),
         F.lit(False).alias("required"),
     )
-    indicators = linear.unionByName(recurrent).unionByName(info)
+    catalog = catalog_frame(spark, INDICATOR_CATALOG, CATALOG_COLUMNS)
+    indicators = attach_catalog(linear.unionByName(recurrent).unionByName(info), catalog, ["indicator_id"])
     write_many([(indicators, f"{out}/indicadores", None), (publication_metadata(wide), f"{out}/metadata", None)])
     return spark.read.parquet(f"{out}/indicadores")

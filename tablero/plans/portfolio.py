@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import clean_text, fold, period_key, search_form, trim_ws
 from tablero.operators import scoring
+from tablero.operators.conform import audit_tables
 from tablero.plans import casework, oil, recycling, reforest, school
 from tablero.session import run_dir
 from tablero.sources.publish import publish, publish_json
@@ -695,3 +696,10 @@ def portfolio_snapshot(spark: SparkSession, base: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=2) as pool:
         list(pool.map(lambda j: publish_json(*j), [(snap, f"{out}/snapshot"), (compare(latest, valid), f"{out}/comparison")]))
     return spark.read.json(f"{out}/snapshot")
+
+
+def indicator_table_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Run manifest of the unified indicator table, one row per program:
+    rows, months, entities, latest month and program codes."""
+    u = unified(spark, base)
+    return audit_tables({p: u.filter(F.col("program") == p) for p in ["oil", "edu", "ref"]})

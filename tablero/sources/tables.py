@@ -8,6 +8,8 @@ filters on landing columns reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Landing columns every raw table carries.
 LANDING_COLUMNS = ["row_id", "entity", "row_idx", "loaded_at"]
@@ -46,3 +48,35 @@ def sheet_columns(df: DataFrame) -> list[str]:
 def prefixed(df: DataFrame, prefix: str) -> list[str]:
     """Checkbox columns found by prefix, in column order."""
     return [c for c in df.columns if c.startswith(prefix)]
+
+
+def scan_raw_csv(spark: SparkSession, path: str, required: bool = True, multiline: bool = False) -> DataFrame:
+    """A raw sheet export in CSV: every column text, header names trimmed, and
+    missing cells as ''. Quotes inside cells are doubled, as spreadsheets
+    write them. A missing file is an empty table unless ``required``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        if required:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], T.StructType([]))
+    df = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+          .option("multiLine", multiline).csv(path))
+    df = df.toDF(*[c.strip() for c in df.columns])
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
+
+
+def read_published(spark: SparkSession, registry: dict[str, tuple[str, bool]]) -> dict[str, DataFrame]:
+    """Read each registered published table (name -> (path, required)); a
+    missing optional table is left out, and each row is tagged with its table."""
+    out = {}
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    for name, (path, required) in registry.items():
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        if not p.getFileSystem(conf).exists(p):
+            if required:
+                raise FileNotFoundError(path)
+            continue
+        out[name] = spark.read.parquet(path).withColumn("dataset", F.lit(name))
+    return out

@@ -134,3 +134,39 @@ def test_streams_resume_without_loss_or_doubles(spark, odd):
         return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
 
     assert first > 0 and rounded(monthly) == rounded(batch)
+
+
+def test_conform_operators(spark, tmp_path):
+    from tablero.operators.conform import (ColumnSpec, add_period, classify_first_match, conform_columns,
+                                           resolve_entities, to_monthly_wide)
+    from tablero.sources.tables import scan_raw_csv
+
+    # made-up sheet export with a doubled quote and a missing cell
+    csv = tmp_path / "raw.csv"
+    csv.write_text(' Fecha , Nota\n2025-01-02,"dijo ""sí"""\n2025-02-03,\n', encoding="utf-8")
+    raw = scan_raw_csv(spark, str(csv))
+    assert raw.columns == ["Fecha", "Nota"]
+    assert sorted(tuple(r) for r in raw.collect()) == [("2025-01-02", 'dijo "sí"'), ("2025-02-03", "")]
+    assert scan_raw_csv(spark, str(tmp_path / "missing.csv"), required=False).count() == 0
+
+    df = spark.createDataFrame([("a", "1")], "x string, y string")
+    spec = [ColumnSpec("n", "double", ("missing", "y")), ColumnSpec("flag", "boolean", (), False)]
+    assert conform_columns(df, spec, {"program": "p"}).collect()[0].asDict() == {"n": 1.0, "flag": False, "program": "p"}
+
+    p = add_period(spark.createDataFrame([(D(2024, 2, 10),)], "d date"), "d").collect()[0]
+    assert (p.year, p.month, p.period_key, p.month_name, p.month_end) == (2024, 2, "2024-02", "febrero", D(2024, 2, 29))
+
+    texts = spark.createDataFrame([("Reunión COMUDE",), ("mesa técnica",), ("otra",)], "t string")
+    rules = [("comude", "Consejo"), ("mesa tecnica", "Mesa técnica")]
+    got = [r.c for r in texts.select(classify_first_match("t", rules, "Otra").alias("c")).collect()]
+    assert got == ["Consejo", "Mesa técnica", "Otra"]
+
+    aliases = spark.createDataFrame([("Reforestación", "ref")], "alias string, entity_id string")
+    names = spark.createDataFrame([(" reforestacion ",), ("el programa de aceite",), ("x",)], "name string")
+    ent = {r.name: r.entity_id for r in resolve_entities(names, "name", aliases, [("aceite", "oil")]).collect()}
+    assert ent == {" reforestacion ": "ref", "el programa de aceite": "oil", "x": None}
+
+    long = spark.createDataFrame([("e", D(2025, 1, 1), "a", 1.0, 1.0), ("e", D(2025, 1, 1), "b", 2.0, 5.0)],
+                                 "entity string, period date, indicator_id string, value double, cumulative double")
+    w = to_monthly_wide(long, ["a", "b", "c"]).collect()[0].asDict()
+    assert (w["a_mes"], w["b_acum"], w["c_mes"]) == (1.0, 5.0, None)
