@@ -49,6 +49,12 @@ def season_share(month: Column, shares: list[float] | None = None) -> Column:
     return F.coalesce(F.try_element_at(prof, month.cast("int")), F.lit(0.0))
 
 
+def lookup(key: str, table: dict[str, float]) -> Column:
+    """A constant per key (targets by indicator), null for unknown keys."""
+    cases = " ".join(f"WHEN '{k}' THEN CAST({float(v)!r} AS DOUBLE)" for k, v in table.items())
+    return F.expr(f"CASE `{key}` {cases} END")
+
+
 def worst_status(statuses: Column) -> Column:
     """First colour of SEVERITY_ORDER present in an array of statuses, else grey."""
     picks = [F.when(F.array_contains(statuses, s), F.lit(s)) for s in SEVERITY_ORDER]

@@ -402,8 +402,7 @@ def cohort_scores(first_seen: DataFrame, reached: DataFrame, targets: dict[str,
         "entity", "period", F.lit("pirdes_implementados").alias("indicator_id"), F.col("total").cast("double").alias("cumulative"))
     muns = reached.select("entity", "period", F.lit("municipios_capacitacion_nucleo").alias("indicator_id"),
                           F.col("so_far").cast("double").alias("cumulative"))
-    tmap = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
-    t = tmap[F.col("indicator_id")]
+    t = scoring.lookup("indicator_id", targets)
     df = plans.unionByName(muns).withColumn("expected", scoring.linear_expected(t, F.month("period")))
     df = df.withColumn("pct_expected", scoring.ratio(F.col("cumulative"), F.col("expected")))
     df = df.withColumn("pct_year", scoring.ratio(F.col("cumulative"), t))

@@ -264,12 +264,11 @@ def oil_soap_monthly_wide(spark: SparkSession, base: str) -> DataFrame:
 def linear_pacing(wide: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """Each measure's running total (never reset) against T * m / 12."""
     targets = targets or LINEAR_TARGETS
-    target_map = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
     long = wide.select("entity", "period", *targets.keys()).unpivot(
         ["entity", "period"], list(targets.keys()), "indicator_id", "value"
     )
     long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
-    t = target_map[F.col("indicator_id")]
+    t = scoring.lookup("indicator_id", targets)
     expected = scoring.linear_expected(t, F.month("period"))
     return (
         long.withColumn("expected", expected)

@@ -141,13 +141,14 @@ def recycling_participation_ratios(spark: SparkSession, base: str) -> DataFrame:
 def monthly_target_scores(total: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """Each total measure against its monthly target with the standard light."""
     targets = targets or MONTHLY_TARGETS
-    tmap = F.create_map(*[x for k, v in targets.items() for x in (F.lit(k), F.lit(v))])
     long = total.select("entity", "year", "month", *[F.col(c).cast("double") for c in targets]).unpivot(
         ["entity", "year", "month"], list(targets), "measure", "value")
-    t = tmap[F.col("measure")]
-    v = F.coalesce(F.col("value"), F.lit(0.0))
-    return long.select(
-        "entity", "year", "month", "measure", v.alias("value"), t.alias("target"),
+    staged = long.select("entity", "year", "month", "measure",
+                         F.coalesce(F.col("value"), F.lit(0.0)).alias("value"),
+                         scoring.lookup("measure", targets).alias("target"))
+    v, t = F.col("value"), F.col("target")
+    return staged.select(
+        "entity", "year", "month", "measure", "value", "target",
         scoring.ratio(v, t).alias("ratio"),
         F.when(t.isNull() | (t <= 0), F.lit(scoring.GREY)).otherwise(scoring.light(scoring.ratio(v, t))).alias("status"),
         F.coalesce((t > 0) & (v >= t), F.lit(False)).alias("met"),
