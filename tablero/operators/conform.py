@@ -68,7 +68,9 @@ def resolve_entities(df: DataFrame, text_col: str, aliases: DataFrame, rules: li
     fallback. ``aliases`` has columns alias and entity_id."""
     key = F.expr(sql_fold(f"trim(`{text_col}`)"))
     a = aliases.select(F.expr(sql_fold("trim(alias)")).alias("_alias"), F.col("entity_id").alias("_by_alias"))
-    j = df.withColumn("_key", key).join(F.broadcast(a), F.col("_key") == F.col("_alias"), "left")
+    # The alias list has no proven size bound, so the join strategy is left to
+    # AQE, which broadcasts it at run time only when it is small.
+    j = df.withColumn("_key", key).join(a, F.col("_key") == F.col("_alias"), "left")
     rule = classify_first_match("_key", rules, None, folded=True)
     out = F.coalesce(F.col("_by_alias"), rule, fallback if fallback is not None else F.lit(None).cast("string"))
     return j.withColumn("entity_id", out).drop("_key", "_alias", "_by_alias")
