@@ -170,3 +170,23 @@ def test_light_and_ratio(spark):
     df = spark.createDataFrame([(1.0,), (0.85,), (0.5,), (None,)], "r double")
     got = [r.s for r in df.select(scoring.light(F.col("r")).alias("s")).collect()]
     assert got == ["green", "yellow", "red", "red"]
+
+
+def test_top_movers_match_brute_force(spark, odd):
+    from tablero.plans import portfolio
+
+    wide = oil.monthly_wide(spark, odd)
+    got = {(r.entity, r.period, r.measure): (r.change, r.rank) for r in portfolio.movers(wide).collect()}
+    pdf = wide.toPandas().sort_values(["entity", "period"])
+    want = {}
+    for ent, g in pdf.groupby("entity"):
+        g = g.reset_index(drop=True)
+        for i in range(1, len(g)):
+            changes = []
+            for m in portfolio.TREND_MEASURES:
+                changes.append((-abs(g.loc[i, m] - g.loc[i - 1, m]), m, g.loc[i, m] - g.loc[i - 1, m]))
+            for rank, (_, m, ch) in enumerate(sorted(changes)[:4], start=1):
+                want[(ent, g.loc[i, "period"], m)] = (ch, rank)
+    assert set(got) == set(want)
+    for k, (ch, rank) in want.items():
+        assert got[k][1] == rank and got[k][0] == pytest.approx(ch)
