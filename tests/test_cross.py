@@ -170,3 +170,17 @@ def test_conform_operators(spark, tmp_path):
                                  "entity string, period date, indicator_id string, value double, cumulative double")
     w = to_monthly_wide(long, ["a", "b", "c"]).collect()[0].asDict()
     assert (w["a_mes"], w["b_acum"], w["c_mes"]) == (1.0, 5.0, None)
+
+
+def test_first_seen_counts_match_brute_force(spark, odd):
+    d = casework.details(spark, odd)
+    spine = casework.month_spine(d)
+    got = {(r.entity, r.period, r.measure): (r.new, r.total) for r in casework.first_seen_counts(d, spine).collect()}
+    plans = d.pirdes.filter("valid and implemented").select("entity", "plan_key", "period").toPandas()
+    months = sorted({(r.entity, r.period) for r in spine.collect()})
+    first = plans.groupby(["entity", "plan_key"])["period"].min().reset_index()
+    for ent, per in months:
+        new = int(((first.entity == ent) & (first.period == per)).sum())
+        total = int(((first.entity == ent) & (first.period <= per)).sum())
+        assert got[(ent, per, "pirdes")] == (new, total)
+    assert len([k for k in got if k[2] == "pirdes"]) == len(months)
