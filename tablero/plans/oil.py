@@ -270,14 +270,11 @@ def linear_pacing(wide: DataFrame, targets: dict[str, float] | None = None) -> D
     long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
     t = scoring.lookup("indicator_id", targets)
     expected = scoring.linear_expected(t, F.month("period"))
-    return (
-        long.withColumn("expected", expected)
-        .withColumn("pct_expected", scoring.ratio(F.col("cumulative"), F.col("expected")))
-        .withColumn("pct_year", scoring.ratio(F.col("cumulative"), t))
-        .withColumn("status", scoring.light(F.col("pct_expected")))
-        .withColumn("required", F.lit(True))
-        .select("entity", "period", "indicator_id", "value", "cumulative", "expected", "pct_expected",
-                "pct_year", "status", "required")
+    pct = scoring.ratio(F.col("cumulative"), expected)
+    return long.select(
+        "entity", "period", "indicator_id", "value", "cumulative", expected.alias("expected"),
+        pct.alias("pct_expected"), scoring.ratio(F.col("cumulative"), t).alias("pct_year"),
+        scoring.light(pct).alias("status"), F.lit(True).alias("required"),
     )
 
 

@@ -127,27 +127,26 @@ def score_recurrent(monthly: DataFrame, measure: str, standard: float, cycle: in
     df = monthly.withColumn("met", F.col("counts_toward") & (F.col(measure) >= standard))
     df = running_count(df, F.col("met"), "months_met", ["entity"])
     expected = F.when(F.col("counts_toward"), F.col("cycle_month").cast("double")).otherwise(F.lit(0.0))
-    df = df.withColumn("expected", expected).withColumn("required", F.col("counts_toward"))
-    df = df.withColumn("pct_expected", scoring.ratio(F.col("months_met").cast("double"), F.col("expected")))
-    df = df.withColumn("pct_year", F.col("months_met") / F.lit(float(cycle)))
-    status = F.when(~F.col("required"), F.lit(scoring.GREY)).otherwise(scoring.light(F.col("pct_expected")))
-    return df.withColumn("status", status)
+    pct = scoring.ratio(F.col("months_met").cast("double"), expected)
+    status = F.when(~F.col("counts_toward"), F.lit(scoring.GREY)).otherwise(scoring.light(pct))
+    return df.select("*", expected.alias("expected"), F.col("counts_toward").alias("required"), pct.alias("pct_expected"),
+                     (F.col("months_met") / F.lit(float(cycle))).alias("pct_year"), status.alias("status"))
 
 
 def score_profiled(monthly: DataFrame, measure: str, target: float, shares: list[float] | None = None) -> DataFrame:
     """Running total of counting months against T x share[month]."""
-    df = monthly.withColumn("value", F.col(measure).cast("double"))
-    df = running_total(df, "value", "cumulative", ["entity"], gate=F.col("counts_toward"))
+    df = running_total(monthly.withColumn("value", F.col(measure).cast("double")), "value", "cumulative", ["entity"],
+                       gate=F.col("counts_toward"))
     share = scoring.season_share(F.month("period"), shares)
     expected = F.when(F.col("counts_toward"), F.lit(float(target)) * share).otherwise(F.lit(0.0))
-    df = df.withColumn("expected", expected).withColumn("required", F.col("counts_toward"))
-    df = df.withColumn("pct_expected", scoring.ratio(F.col("cumulative"), F.col("expected")))
+    pct = scoring.ratio(F.col("cumulative"), expected)
     status = (
-        F.when(~F.col("required"), F.lit(scoring.GREY))
-        .when(F.col("expected") == 0, F.lit(scoring.RED))
-        .otherwise(scoring.light(F.col("pct_expected")))
+        F.when(~F.col("counts_toward"), F.lit(scoring.GREY))
+        .when(expected == 0, F.lit(scoring.RED))
+        .otherwise(scoring.light(pct))
     )
-    return df.withColumn("status", status)
+    return df.select("*", expected.alias("expected"), F.col("counts_toward").alias("required"), pct.alias("pct_expected"),
+                     status.alias("status"))
 
 
 def score_milestone(monthly: DataFrame, measure: str, target: float) -> DataFrame:
@@ -157,16 +156,16 @@ def score_milestone(monthly: DataFrame, measure: str, target: float) -> DataFram
     mid = F.col("counts_toward") & m.between(6, 9)
     end = F.col("counts_toward") & (m >= 10)
     expected = F.when(mid, F.lit(target / 2.0)).when(end, F.lit(float(target))).otherwise(F.lit(0.0))
-    df = df.withColumn("expected", expected).withColumn("required", mid | end)
-    df = df.withColumn("pct_expected", scoring.ratio(F.col("cumulative"), F.col("expected")))
+    cum = F.col("cumulative")
     status = (
-        F.when(mid, F.when(F.col("cumulative") >= F.col("expected"), F.lit(scoring.GREEN))
-               .when(F.col("cumulative") >= F.col("expected") * 0.85, F.lit(scoring.YELLOW))
+        F.when(mid, F.when(cum >= expected, F.lit(scoring.GREEN))
+               .when(cum >= expected * 0.85, F.lit(scoring.YELLOW))
                .otherwise(F.lit(scoring.BLUE)))
-        .when(end, scoring.light(F.col("pct_expected")))
+        .when(end, scoring.light(scoring.ratio(cum, expected)))
         .otherwise(F.lit(scoring.GREY))
     )
-    return df.withColumn("status", status)
+    return df.select("*", expected.alias("expected"), (mid | end).alias("required"),
+                     scoring.ratio(cum, expected).alias("pct_expected"), status.alias("status"))
 
 
 def _monthly(spark: SparkSession, base: str) -> DataFrame:
