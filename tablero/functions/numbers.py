@@ -15,7 +15,7 @@ bare ``try_cast`` would accept ``NaN``, ``inf`` or ``1d``.
 
 ``with_numbers`` parses many columns in staged projections: the compacted
 text is computed once in its own projection and the parse reads it, which
-keeps generated code small (inlining the whole chain per reference overflows
+keeps generated code small (inlining the whole chain at every use overflows
 the JVM's 64 KB method limit on wide tables).
 """
 
