@@ -7,7 +7,6 @@ tables go.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     if d:
         return d.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     d = tempfile.mkdtemp(prefix="tablero-")
     spark.conf.set("spark.checkpoint.dir", d)
@@ -59,8 +58,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/tablero/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/tablero/{name}/{uuid.uuid4().hex}"
