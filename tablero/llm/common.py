@@ -103,3 +103,29 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         at = to
     return out, np.searchsorted(starts, bounds)
 
+
+
+_TURN = np.uint64(0xD6E8FEB86659FD93)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed word shingles of every text, text after text, and the n + 1 bounds between them.
+
+    A text with fewer words than a shingle, but at least one, has its whole
+    sequence as the only one; a text without words has none.
+    """
+    words, bounds = hashed_words(texts)
+    rolled = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for j in range(width):
+        rolled = rolled * _TURN + words[j : j + len(rolled)]
+    rolled = mixed(rolled)
+    sets = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        if hi - lo >= width:
+            sets.append(np.unique(rolled[lo : hi - width + 1]))
+        elif hi > lo:
+            whole = np.uint64(hi - lo) * np.bitwise_xor.reduce(_powers(width)[0][: hi - lo] * words[lo:hi])
+            sets.append(mixed(np.array([whole])))
+        else:
+            sets.append(np.empty(0, np.uint64))
+    return np.concatenate(sets or [np.empty(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
