@@ -13,8 +13,8 @@ from tablero.session import run_dir
 # rows (8 to 40 bytes each); a longer one takes part in a shuffled join.
 BROADCAST_ROWS = 2_000_000
 
-# Bytes that separate words: blank and the control characters tab to return.
-BLANKS = b"\x20\x09\x0a\x0b\x0c\x0d"
+# Marks the bytes that part words: blank and the control characters tab to return.
+BLANKS = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _BLOCK = 1 << 21  # bytes hashed at a time, which bounds the temporary arrays
 _BASE = 0x9E3779B97F4A7C15
@@ -79,18 +79,17 @@ def word_spans(raw: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> t
     return np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
 
 
-BLANK_BYTES = np.isin(np.arange(256), np.frombuffer(BLANKS, np.uint8))
+def hashed_words(texts: pa.Array, separators: np.ndarray = BLANKS, stems: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """A 64-bit hash of every word (A-Z as a-z) and the n + 1 bounds of the texts among them.
 
-
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every blank-separated word (A-Z as a-z) and the n + 1 bounds of the texts among them.
+    For each size in ``stems`` follows one more array: hashes of the words' first so many bytes, or of the whole word.
 
     The hash is a polynomial of the word's bytes, read off running sums over
     the bytes, so the cost is a few array operations however many words there are.
     """
     raw, bounds = text_bytes(texts)
-    starts, ends = word_spans(raw, bounds, BLANK_BYTES)
-    out = np.empty(len(starts), np.uint64)
+    starts, ends = word_spans(raw, bounds, separators)
+    out = np.empty((1 + len(stems), len(starts)), np.uint64)
     at = 0
     while at < len(starts):
         lo = starts[at]
@@ -99,10 +98,27 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sums = np.zeros(ends[to - 1] - lo + 1, np.uint64)
         np.cumsum(_LETTERS[raw[lo : ends[to - 1]]] * up[: len(sums) - 1], out=sums[1:])
         s = starts[at:to] - lo
-        out[at:to] = mixed((sums[ends[at:to] - lo] - sums[s]) * down[s])
+        e = ends[at:to] - lo
+        for own, last in zip(out, [e, *(np.minimum(e, s + size) for size in stems)]):
+            own[at:to] = mixed((sums[last] - sums[s]) * down[s])
         at = to
-    return out, np.searchsorted(starts, bounds)
+    return out[0], np.searchsorted(starts, bounds), *out[1:]
+
+
+
+# Marks all ASCII characters but letters and digits.
+NOT_ALPHANUMERIC = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+
+
+def held_out(part: int, parts: int):
+    """Whether a row's id falls in the part of ``parts`` that no model learns from; false without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
 
+def sampled(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of a larger table, and all of a smaller one, chosen by a hash of the id."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
 _TURN = np.uint64(0xD6E8FEB86659FD93)
@@ -124,8 +140,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         if hi - lo >= width:
             sets.append(np.unique(rolled[lo : hi - width + 1]))
         elif hi > lo:
-            whole = np.uint64(hi - lo) * np.bitwise_xor.reduce(_powers(width)[0][: hi - lo] * words[lo:hi])
-            sets.append(mixed(np.array([whole])))
+            whole = np.bitwise_xor.reduce(_powers(width)[0][: hi - lo] * words[lo:hi], keepdims=True)
+            sets.append(mixed(whole + np.uint64(hi - lo)))
         else:
             sets.append(np.empty(0, np.uint64))
     return np.concatenate(sets or [np.empty(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
