@@ -24,6 +24,8 @@ from tablero.sources.tables import read_table
 WORDS = 5
 PERCENT = 80  # of the union that the intersection must reach
 
+SKETCHES = "doc_id long, n_shingles long, set_id long, cells array<long>, bits binary"
+
 _ROWS = 1000  # documents sketched at a time
 _GROWTH = 1.6  # of sizes from one band to the next
 _SPARE = 0.5  # cells beyond the necessary ones, as a share; that many common cells need no comparison
@@ -81,18 +83,42 @@ def cell_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray, up:
     return keys[order][taken], owner[taken]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(lo, _ROWS) for batch in batches for lo in range(0, len(batch), _ROWS))
+
+
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """A bit sketch of at least two bits a shingle, each shingle flipping one."""
+    size = 1 << max(6, int(2 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (size - 1), minlength=size) & 1).tobytes()
+
+
+def _near_sketches(own: int, start: int, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which sets from ``start`` on may be similar, closest first: differing bits are at most the differing shingles."""
+    low, high = np.minimum(sizes[start:], sizes[own]), np.maximum(sizes[start:], sizes[own])
+    differing = np.bitwise_count(sketches[start:] ^ sketches[own]).sum(1, dtype=np.int64)
+    near = np.flatnonzero((100 * low >= PERCENT * high) & ((100 + PERCENT) * differing <= (100 - PERCENT) * (low + high)))
+    return start + near[np.argsort(differing[near], kind="stable")]
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches XOR-folded to the length of the shortest."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), 0) for s in sketches])
+
+
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several documents of a batch share, with their count."""
-    for batch in batches:
-        values, counts = np.unique(shingle_sets(batch.column(0), WORDS)[0], return_counts=True)
-        several = counts > 3
+    for part in _slices(batches):
+        values, counts = np.unique(shingle_sets(part.column(0), WORDS)[0], return_counts=True)
+        several = counts > 2
         yield pa.RecordBatch.from_arrays([pa.array(values[several].view(np.int64)), pa.array(counts[several])], names=["shingle", "n"])
 
 
 def _sketch(common: np.ndarray):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for part in (batch.slice(lo, _ROWS) for batch in batches for lo in range(0, len(batch), _ROWS)):
+        for part in _slices(batches):
             shingles, bounds = shingle_sets(part.column(1), WORDS)
             sizes = np.diff(bounds)
             sums = np.concatenate([[0], np.cumsum(mixed(shingles ^ np.uint64(WORDS)), dtype=np.uint64)]).astype(np.uint64)
@@ -109,27 +135,26 @@ def _sketch(common: np.ndarray):
             order = np.argsort(owner, kind="stable")
             ends = np.searchsorted(owner[order], np.arange(len(ids) + 1)).astype(np.int32)
             keys = pa.array(np.concatenate([k for k, _ in found])[order].view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), keys)],
-                                             names=["doc_id", "n_shingles", "set_id", "cells"])
+            bits = [parity_bits(shingles[lo:hi]) if is_new else None for lo, hi, is_new in zip(bounds[:-1], bounds[1:], new)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), pa.array(ids), pa.ListArray.from_arrays(pa.array(ends), keys), pa.array(bits, pa.binary())],
+                                             names=["doc_id", "n_shingles", "set_id", "cells", "bits"])
 
     return sketch
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of each run of equal first values that holds several last ones, over batches sorted by the first."""
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The columns of sorted batches, cut so that no cell is split."""
     rest = None
     for batch in batches:
         columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if rest:
             columns = [np.concatenate(c) for c in zip(rest, columns)]
-        if not len(columns[0]):
-            continue
-        starts = np.flatnonzero(np.diff(columns[0], prepend=columns[0][0] ^ 1))
-        mixed_runs = np.minimum.reduceat(columns[-1], starts) < np.maximum.reduceat(columns[-1], starts)
-        for k in np.flatnonzero(mixed_runs[:-1]):
-            yield [c[starts[k] : starts[k + 1]] for c in columns]
-        rest = [c[starts[-1] :] for c in columns]
-    if rest and rest[-1].min() < rest[-1].max():
+        if len(columns[0]):
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
+            if last:
+                yield [c[:last] for c in columns]
+            rest = [c[last:] for c in columns]
+    if rest:
         yield rest
 
 
@@ -154,33 +179,42 @@ def _pair_rows(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBat
 def _first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All pairs of small groups (cell 0); for larger ones each member with the first, marked by their cell."""
     def found():
-        for cells, sets in _runs(batches):
-            sets = np.unique(sets)
-            if len(sets) <= _SMALL_GROUP:
-                i, j = np.triu_indices(len(sets), 1)
-                yield np.zeros(len(i), np.int64), sets[i], sets[j]
-            else:
-                yield np.full(len(sets) - 1, cells[0]), np.full(len(sets) - 1, sets[0]), sets[1:]
+        for cells, sets in _whole_cells(batches):
+            other = (np.diff(cells, prepend=~cells[0]) != 0) | (np.diff(sets, prepend=~sets[0]) != 0)
+            cells, sets = cells[other], sets[other]
+            starts = np.flatnonzero(np.diff(cells, prepend=~cells[0]))
+            sizes = np.diff(starts, append=len(cells))
+            left = np.repeat(starts + sizes, sizes) - np.arange(len(cells)) - 1
+            small = np.repeat((sizes > 1) & (sizes <= _SMALL_GROUP), sizes)
+            for step in range(1, _SMALL_GROUP):
+                i = np.flatnonzero(small & (left >= step))
+                yield np.zeros(len(i), np.int64), sets[i], sets[i + step]
+            for k in np.flatnonzero(sizes > _SMALL_GROUP):
+                own = sets[starts[k] : starts[k] + sizes[k]]
+                yield np.full(len(own) - 1, cells[starts[k]]), np.full(len(own) - 1, own[0]), own[1:]
 
     return _pair_rows(found())
 
 
-def _remaining_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets under one cell that are in different groups so far."""
-    def found():
-        for _, roots, sets in _runs(batches):
-            order = np.argsort(roots, kind="stable")
-            roots, sets = roots[order], sets[order]
-            ends = np.searchsorted(roots, roots, "right")
-            for i in np.flatnonzero(ends < len(sets)):
-                rest = sets[ends[i] :]
-                yield np.zeros(len(rest), np.int64), np.full(len(rest), sets[i]), rest
+def _remaining_pairs(most: int | None):
+    """Pairs of sets under one cell that are in different groups so far and whose sketches are close.
 
-    return _pair_rows(found())
+    ``most`` keeps that many closest ones of each set; None keeps all.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for cells, roots, sets, sizes, bits in _whole_cells(batches):
+            starts = np.flatnonzero(np.diff(cells, prepend=~cells[0]))
+            for lo, hi in zip(starts, [*starts[1:], len(cells)]):
+                own, own_sizes, sketches = sets[lo:hi], sizes[lo:hi], _folded(bits[lo:hi])
+                for i, end in enumerate(np.searchsorted(roots[lo:hi], roots[lo:hi], "right")):
+                    rest = own[_near_sketches(i, end, own_sizes, sketches)[:most]]
+                    yield np.zeros(len(rest), np.int64), np.full(len(rest), own[i]), rest
+
+    return lambda batches: _pair_rows(found(batches))
 
 
 def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch.slice(lo, _ROWS) for batch in batches for lo in range(0, len(batch), _ROWS)):
+    for part in _slices(batches):
         shingles, bounds = shingle_sets(part.column(1), WORDS)
         yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))],
                                          names=["set_id", "shingles"])
@@ -213,25 +247,31 @@ def near_copies(docs: DataFrame) -> DataFrame:
               .where(F.col("n") >= _COMMON_DOCS).orderBy(F.desc("n"), "shingle").limit(_COMMON_ROWS).select("shingle").toArrow())
     common = np.sort(common["shingle"].to_numpy().view(np.uint64)) if len(common) else np.zeros(1, np.uint64)
     sets = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _sketch(common), "doc_id long, n_shingles long, set_id long, cells array<long>"), "sketches")
+        _sketch(common), SKETCHES), "sketches")
     first = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "first_of_sets")
 
-    cells = sets.select(F.explode("cells").alias("cell"), "set_id").repartition("cell").sortWithinPartitions("cell")
+    cells = sets.select(F.explode("cells").alias("cell"), "set_id").repartition("cell").sortWithinPartitions("cell", "set_id")
     pairs = stored(cells.mapInArrow(_first_pairs, "cell long, a long, b long"), "sketch_pairs")
     links = stored(_verified(pairs, first, docs), "links")
     groups = connected(links)
 
-    large = pairs.where("cell != 0").select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
-    large = stored(large.join(groups, "node", "left").select("cell", F.coalesce("root", "node").alias("root"), "node"), "large_groups")
-    split = large.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("cell")
-    rest = large.join(split, "cell").repartition("cell").sortWithinPartitions("cell").mapInArrow(_remaining_pairs, "cell long, a long, b long")
-    more = stored(_verified(rest, first, docs), "more_links")
-    groups = stored(connected(links.unionByName(more)), "set_groups")
+    # Large cells compared their sets with one of them only. Comparing each set
+    # with the closest one of another group joins most groups that belong
+    # together, which leaves few pairs for the comparison of all.
+    members = stored(pairs.where("cell != 0").select("cell", F.explode(F.array("a", "b")).alias("node")).distinct(), "large_cells")
+    sketches = sets.where("bits is not null").select(F.col("set_id").alias("node"), "n_shingles", "bits").dropDuplicates(["node"])
+    for most in (1, None):
+        large = stored(members.join(groups, "node", "left").select("cell", F.coalesce("root", "node").alias("root"), "node"), "large_groups")
+        split = large.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("cell")
+        open_cells = large.join(split, "cell").join(sketches, "node").select("cell", "root", "node", "n_shingles", "bits")
+        rest = open_cells.repartition("cell").sortWithinPartitions("cell", "root").mapInArrow(_remaining_pairs(most), "cell long, a long, b long")
+        links = stored(links.unionByName(_verified(rest, first, docs)), "links")
+        groups = stored(connected(links), "set_groups")
 
     named = first.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = stored(named.join(smallest, "root").select("set_id", "component_id"), "set_labels")
-    found = sets.drop("cells").join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = sets.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     unnamed = docs.where("doc_id is null").select("doc_id", "text").mapInArrow(_sketch(common), sets.schema)
     return found.unionByName(unnamed.select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id")))
 
