@@ -24,15 +24,15 @@ from tablero.llm.common import BLANKS, hashed_words, held_out, stored, text_byte
 from tablero.sources.tables import read_table
 
 DEPTH = 4  # bytes of context
-MOST_CONTEXTS = 1_000_000  # bytes in context to keep, the most frequent ones; about 3 choices each
+MOST_CONTEXTS = 500_000  # bytes in context to keep, the most frequent ones; about 3 choices each
 COMMON_WORDS = 20_000  # by which a text chooses its tree
-FREQUENT_WORDS = 1_000_000  # word counts sent to every executor; the others are joined
+FREQUENT_WORDS = 500_000  # word counts sent to every executor; the others are joined
 
 END = b"\n"  # the word that ends every text
 _WORDS_PER_TASK = 250_000
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 _PROBES = 16
-_ROWS = 3000
+_ROWS = 1500
 _SALTS = np.random.default_rng(9).integers(1, 2**62, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
