@@ -80,7 +80,7 @@ class PieceModel:
             words += [*_WORD.findall(part.replace(" ", SPACE)), None]
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
-        for word in set(words) - self.words.keys():
+        for word in {w for w in words if w not in self.words}:
             ids = self.best(word) if word else [self.bytes[b] for b in SPACE.encode()]
             self.words[word] = np.array(ids, np.int32).tobytes()
         return np.frombuffer(b"".join([self.words[w] for w in words[:-1]]), np.int32)
