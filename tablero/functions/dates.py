@@ -28,6 +28,9 @@ MONTH_NAMES_ES = [
 # Three-letter Spanish month abbreviations, January first.
 MONTH_ABBR_ES = ["ENE", "FEB", "MAR", "ABR", "MAY", "JUN", "JUL", "AGO", "SEP", "OCT", "NOV", "DIC"]
 
+# Serial of the day after 9999-12-31; larger numbers, such as phone numbers, are no dates.
+SERIAL_END = 2958466
+
 _ISO = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2})?)?$"
 _SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
@@ -37,7 +40,7 @@ def _readings(s: str, n: str, v: str) -> dict[str, str]:
     number value ``v``; null where the reading does not apply."""
     def at(i: int) -> str:
         return f"get({n}, {i})"
-    serial = (f"CASE WHEN {v} > {SERIAL_THRESHOLD} THEN timestampadd(MICROSECOND, "
+    serial = (f"CASE WHEN {v} > {SERIAL_THRESHOLD} AND {v} < {SERIAL_END} THEN timestampadd(MICROSECOND, "
               f"CAST(round({v} * 86400000000D) AS BIGINT), TIMESTAMP_NTZ'{SERIAL_EPOCH}') END")
     iso = (f"CASE WHEN {s} rlike r'{_ISO}' THEN try_make_timestamp_ntz({at(0)}, {at(1)}, {at(2)}, "
            f"coalesce({at(3)}, 0), coalesce({at(4)}, 0), coalesce({at(5)}, 0)) END")

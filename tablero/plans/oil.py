@@ -101,7 +101,7 @@ def oil_trips_valid(spark: SparkSession, base: str) -> DataFrame:
                   .join(typed.filter(~F.col("valid")).select("row_id"), "row_id", "left_semi"))
     write_table(quarantine, f"{out}/quarantine")
     typed.unpersist()
-    return spark.read.parquet(f"{out}/trips").select(*TRIP_COLUMNS)
+    return spark.read.schema(valid.schema).parquet(f"{out}/trips").select(*TRIP_COLUMNS)
 
 
 def monthly_collection(trips: DataFrame) -> DataFrame:

@@ -208,8 +208,9 @@ def series(kpis: DataFrame) -> DataFrame:
     periods = kpis.select("entity", "period").distinct()
     ids = kpis.select("entity", "indicator_id").distinct()
     grid = ids.join(periods, "entity")
-    rows = kpis.select("entity", "indicator_id", "period", "value", "target_year")
-    return grid.join(rows, ["entity", "indicator_id", "period"], "left").withColumn(
+    rows = kpis.select(F.col("entity").alias("_entity"), F.col("indicator_id").alias("_id"), F.col("period").alias("_period"), "value", "target_year")
+    same = (F.col("entity") == F.col("_entity")) & F.col("indicator_id").eqNullSafe(F.col("_id")) & (F.col("period") == F.col("_period"))
+    return grid.join(rows, same, "left").drop("_entity", "_id", "_period").withColumn(
         "active_12", F.coalesce(F.col("value") >= 1, F.lit(False)))
 
 
@@ -309,19 +310,20 @@ def composite_score(spark: SparkSession, base: str) -> DataFrame:
 
 def compare(latest: DataFrame, valid: DataFrame) -> DataFrame:
     """Alert and positive counts per entity in its latest valid month, with
-    attention and stability ranks across entities.
+    attention and stability ranks across entities. An entity without indicator
+    rows in that month has zero of both.
 
     The ranks order one row per entity, a table that grows with the number of
     entities, not with the facts."""
     counts = latest.groupBy("entity").agg(
-        F.max("period").alias("latest_period"),
         F.count_if(F.col("bucket") == "alert").alias("alerts"),
         F.count_if(F.col("bucket") == "positive").alias("positives"))
-    n_valid = valid.filter(F.col("entity") != "*").groupBy("entity").agg(F.count(F.lit(1)).alias("valid_periods"))
-    c = counts.join(n_valid, "entity", "left")
+    months = valid.filter(F.col("entity") != "*").groupBy("entity").agg(
+        F.max("period").alias("latest_period"), F.count(F.lit(1)).alias("valid_periods"))
+    c = months.join(counts, "entity", "left").fillna(0, ["alerts", "positives"])
     att = Window.orderBy(F.desc("alerts"), F.asc("positives"), F.asc("entity"))
     stab = Window.orderBy(F.asc("alerts"), F.desc("positives"), F.asc("entity"))
-    return c.select("entity", "latest_period", "alerts", "positives", F.coalesce("valid_periods", F.lit(0)).alias("valid_periods"),
+    return c.select("entity", "latest_period", "alerts", "positives", "valid_periods",
                     F.row_number().over(att).alias("attention_rank"), F.row_number().over(stab).alias("stability_rank"))
 
 

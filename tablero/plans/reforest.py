@@ -134,7 +134,8 @@ def conform_kpis(raw: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
     kept = last.select("entity", "indicator_id", "period", "r.*")
     first_seen = rows.groupBy("entity", "indicator_id").agg(F.min("row_idx").alias("_first"))
     nth = first_seen.withColumn("_n", F.dense_rank().over(Window.partitionBy("entity").orderBy("_first")))
-    kept = kept.join(nth.select("entity", "indicator_id", "_n"), ["entity", "indicator_id"], "left")
+    nth = nth.select(F.col("entity").alias("_entity"), F.col("indicator_id").alias("_id"), "_n")
+    kept = kept.join(nth, (F.col("entity") == F.col("_entity")) & F.col("indicator_id").eqNullSafe(F.col("_id")), "left")
     pct_year = F.coalesce(F.col("_pct_year"), scoring.ratio(F.col("cumulative"), F.col("target_year")))
     return kept.select(
         "entity", "indicator_id", "period", "name", "value", "cumulative", "target_year",
