@@ -32,13 +32,14 @@ HEAD = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("width", "u1")])
 MANIFEST = "part int, path string, n_records long, n_tokens long"
 RECORDS = "doc_id long, start long, n_tokens long, ids_crc32 long, path string, offset long"
 
-_CACHED_WORDS = 400_000  # about 100 MB
+_CACHED_WORDS = 400_000  # about 80 MB, kept twice
 _READ_BYTES = 16 << 20
 _CRC_BLOCK = 512
 # White space on which both Python and the tokenizer part words; the ASCII
 # separators 1C to 1F part them in Python only.
 _ONLY_PYTHON = re.compile("[\x1c-\x1f]")
 _WORD = re.compile("[^ \t-\r]+")
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
 @lru_cache(maxsize=1)
@@ -98,25 +99,61 @@ def framed(data: list[bytes]) -> list[bytes]:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
-    """Encodes texts with a tokenizer that never joins words over white space.
+    """Encodes texts with a lower-casing tokenizer that parts words at white space and letters from marks.
 
-    Words repeat, so each distinct one is encoded once and its ids are kept.
+    Words repeat, so each distinct one is encoded once and its ids are kept;
+    words that were not seen for long are forgotten. Letters and the marks that
+    follow them are encoded apart, so a word is known before every mark.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
+    between = tokenizer.encode("0", add_special_tokens=False).ids[0]
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
+
+    def encode_new(words: list[str]) -> None:
+        """Words of letters share one call, parted by a digit; the others are encoded one by one."""
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
+        for lo in range(0, len(letters), 200):
+            own = letters[lo : lo + 200]
+            ids = np.array(tokenizer.encode_batch_fast([" 0 ".join([*own, ""])], add_special_tokens=False)[0].ids, np.uint32)
+            raw, at = ids.tobytes(), 0
+            for w, end in zip(own, (np.flatnonzero(ids == between) * 4).tolist(), strict=True):
+                recent[w] = raw[at:end]
+                at = end + 4
+        for w, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            recent[w] = np.array(e.ids, np.uint32).tobytes()
+
+    def missing(words: set[str]) -> list[str]:
+        """Words that are not known, after older ones were made recent again."""
+        new = [w for w in words if w not in recent]
+        recent.update((w, older[w]) for w in new if w in older)
+        return [w for w in new if w not in recent]
+
+    def look_up(words: set[str]) -> None:
+        """Makes every word of ``words`` a recent one."""
+        parts, new = {}, set()
+        for w in missing(words):
+            stem = w.rstrip(_MARKS)
+            if stem and stem[-1] < "\u0250" and stem.isalpha():
+                parts[w] = (stem.lower() if stem.isascii() else stem, w[len(stem) :])
+                new.update(parts[w])
+            else:
+                new.add(w)
+        encode_new(missing(new))
+        for w, (stem, marks) in parts.items():
+            recent[w] = recent[stem] + recent[marks]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
+        nonlocal recent, older
         out = []
         for text in texts:
             words = _WORD.findall(text) if _ONLY_PYTHON.search(text) else text.split()
-            if new := [w for w in set(words) if w not in known]:
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[w] = np.array(e.ids, np.uint32).tobytes()
-            out.append(np.frombuffer(b"".join([known[w] for w in words]), np.uint32))
+            if len(recent) > _CACHED_WORDS:
+                recent, older = {}, recent
+            look_up(set(words))
+            out.append(np.frombuffer(b"".join(map(recent.__getitem__, words)), np.uint32))
         return out
 
     return encode
