@@ -22,7 +22,7 @@ from tablero.functions import clean_collapsed, clean_text, fold, month_start, pa
 from tablero.functions.numbers import first_parsed
 from tablero.functions.text import sql_fold
 from tablero.operators import scoring
-from tablero.operators.conform import to_monthly_wide
+from tablero.operators.conform import classify_first_match, to_monthly_wide
 from tablero.operators.labels import collect_checked, contains_any, join_list, merge_labels, tag_by_keywords
 from tablero.operators.windows import running_total
 from tablero.session import run_dir
@@ -93,6 +93,7 @@ def trainings_detail(raw: DataFrame) -> DataFrame:
          & _any_present(F.col("_type"), F.col("_inst"), F.col("_notes"))).alias("valid"),
         _incomplete().alias("incomplete"),
         F.col("_type").alias("activity_type"),
+        F.col("_tec").alias("technicians"), F.col("_ope").alias("operators"), F.col("_otr").alias("other_staff"),
     )
 
 
@@ -145,6 +146,7 @@ def studies_detail(casework: DataFrame) -> DataFrame:
         "row_id", "entity", "row_idx", "period", "municipality", valid.alias("valid"), finished.alias("finished"),
         (valid & finished & contains_any("_type", ["residuos"]) & F.coalesce(commerce, F.lit(False))).alias("counts"),
         "sectors", _incomplete().alias("incomplete"),
+        F.concat_ws("\x1f", "municipality", F.coalesce("_type", F.lit("")), F.array_join("sectors", ",")).alias("study_key"),
     )
 
 
@@ -374,7 +376,7 @@ def monthly_totals(d: CaseworkDetails, spine: DataFrame) -> DataFrame:
 
     tr = valid(d.trainings).groupBy("entity", "period").agg(
         F.sum(F.when(F.size("core_themes") > 0, F.col("participants"))).alias("core_participants"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("core_themes")))).cast("long").alias("core_themes"),
+        sum(F.bool_or(F.array_contains("core_themes", label)).cast("long") for label, _ in CORE_THEME_RULES).alias("core_themes"),
         F.count(F.lit(1)).alias("trainings"))
     asst = valid(d.assistance).groupBy("entity", "period").agg(
         F.count_if("is_new").alias("new_assistance"), F.count_if("prioritised").alias("prioritised"))
@@ -402,14 +404,19 @@ def cohort_scores(first_seen: DataFrame, reached: DataFrame, targets: dict[str,
         "entity", "period", F.lit("pirdes_implementados").alias("indicator_id"), F.col("total").cast("double").alias("cumulative"))
     muns = reached.select("entity", "period", F.lit("municipios_capacitacion_nucleo").alias("indicator_id"),
                           F.col("so_far").cast("double").alias("cumulative"))
-    t = scoring.lookup("indicator_id", targets)
-    df = plans.unionByName(muns).withColumn("expected", scoring.linear_expected(t, F.month("period")))
+    df = plans.unionByName(muns).withColumn("target_year", scoring.lookup("indicator_id", targets))
+    return pro_rata(df).select("entity", "period", "indicator_id", "cumulative", "expected", "pct_expected", "pct_year", "status")
+
+
+def pro_rata(df: DataFrame) -> DataFrame:
+    """Adds ``cumulative`` against T x m / 12 of ``target_year``; all is null without a target."""
+    t = F.col("target_year")
+    df = df.withColumn("expected", scoring.linear_expected(t, F.month("period")))
     df = df.withColumn("pct_expected", scoring.ratio(F.col("cumulative"), F.col("expected")))
     df = df.withColumn("pct_year", scoring.ratio(F.col("cumulative"), t))
     status = F.when(F.col("pct_expected").isNull() | (F.col("pct_expected") == 0), F.lit(scoring.MUTED)).otherwise(
         scoring.light(F.col("pct_expected")))
-    return df.withColumn("status", status).select(
-        "entity", "period", "indicator_id", "cumulative", "expected", "pct_expected", "pct_year", "status")
+    return df.withColumn("status", F.when(t.isNotNull(), status))
 
 
 def muni_cohort_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -428,54 +435,107 @@ def publication_metadata(spine: DataFrame) -> DataFrame:
 def studies_by_sector(studies: DataFrame) -> DataFrame:
     v = studies.filter(F.col("valid") & F.col("period").isNotNull())
     sectors = F.when(F.size("sectors") > 0, F.col("sectors")).otherwise(F.array(F.lit(NO_SECTOR)))
-    return (v.select("entity", "period", F.explode(sectors).alias("label"), "finished")
-            .groupBy("entity", "period", "label").agg(F.count(F.lit(1)).alias("rows"), F.count_if("finished").alias("finished")))
-
+    return (v.select("entity", "period", F.explode(sectors).alias("sector"), "finished", "counts")
+            .groupBy("entity", "period", "sector").agg(F.count(F.lit(1)).alias("studies"), F.count_if("finished").alias("finished"),
+                                                       F.count_if("counts").alias("waste_studies")))
+
+
+def muni_studies_by_sector(spark: SparkSession, base: str) -> DataFrame:
+    """Studies per sector and month, written and read back."""
+    rows = studies_by_sector(studies_detail(read_table(spark, base, "muni_casework")))
+    return publish(spark, rows, [f"{run_dir(spark, 'muni_studies')}/estudios_sector_mes"])
+
+
+# Published indicators and, for the primary ones, their annual targets.
+REPORT_INDICATORS = {
+    "municipios_capacitacion_nucleo": 15.0, "personas_capacitadas_nucleo": 75.0, "personas_capacitadas_total": None,
+    "tecnicos_capacitados_total": None, "operarios_capacitados_total": None, "otro_personal_capacitado_total": None,
+    "eventos_capacitacion_total": None, "asistencias_nuevas_total": None, "reuniones_totales": None,
+    "reuniones_codema": 10.0, "mesas_tecnicas_departamentales": 2.0, "mesas_tecnicas_municipales": None,
+    "asistencias_priorizadas_proxy": 3.0, "pirdes_implementados": 5.0, "estudios_rs_comercial_mercados": 2.0,
+    "estudios_finalizados_total": None,
+}
+# Meeting classes by a text in the meeting type; the first that fits counts.
+MEETING_CLASSES = [
+    ("codema", "reuniones_codema"), ("mesa tecnica departamental", "mesas_tecnicas_departamentales"),
+    ("mesa tecnica municipal", "mesas_tecnicas_municipales"), ("reunion tecnica con municipio", "mesas_tecnicas_municipales"),
+]
 
-def indicator_rows(totals: DataFrame, first: DataFrame, reached: DataFrame) -> DataFrame:
-    """The published indicator table: each monthly total with its running
-    total, the first-seen counts, and the two cohort-scored indicators."""
-    long = totals.select("entity", "period", *[F.col(c).cast("double") for c in MONTHLY_MEASURES]).unpivot(
-        ["entity", "period"], MONTHLY_MEASURES, "indicator_id", "value")
-    long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
-    seen = first.select("entity", "period", F.concat(F.lit("nuevos_"), "measure").alias("indicator_id"),
-                        F.col("new").cast("double").alias("value"), F.col("total").cast("double").alias("cumulative"))
-    plain = long.unionByName(seen).select(
-        "*", F.lit(None).cast("double").alias("expected"), F.lit(None).cast("double").alias("pct_expected"),
-        F.lit(None).cast("double").alias("pct_year"), F.lit(scoring.MUTED).alias("status"))
-    cohort = cohort_scores(first, reached).withColumn("value", F.lit(None).cast("double"))
-    return plain.unionByName(cohort)
 
+def indicator_rows(d: CaseworkDetails, spine: DataFrame) -> DataFrame:
+    """Every published indicator on every spine month, with running totals; those with a target are scored pro rata.
 
-INDICATOR_IDS = [*MONTHLY_MEASURES, "nuevos_pirdes", "nuevos_proyectos", *COHORT_TARGETS]
+    Each log adds rows of (indicator, value, step), where ``step`` feeds the
+    running total. They differ for municipalities reached: the value counts
+    those of the month, the step those reached for the first time.
+    """
+    keys = ["entity", "period"]
+    ids = "indicator_id"
+
+    def by_column(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
+        sums = df.filter("valid").groupBy(*keys).agg(*[F.coalesce(c, F.lit(0)).cast("double").alias(i) for i, c in aggs.items()])
+        return sums.unpivot(keys, list(aggs), ids, "value").withColumn("step", F.col("value"))
+
+    def seen(df: DataFrame, rule: str, key: str, indicator: str) -> DataFrame:
+        return df.filter("valid").filter(rule).select("entity", "period", F.lit(indicator).alias(ids), F.col(key).alias("key"))
+
+    core = F.size("core_themes") > 0
+    trainings = by_column(d.trainings, {
+        "personas_capacitadas_nucleo": F.sum(F.when(core, F.col("participants"))), "personas_capacitadas_total": F.sum("participants"),
+        "tecnicos_capacitados_total": F.sum("technicians"), "operarios_capacitados_total": F.sum("operators"),
+        "otro_personal_capacitado_total": F.sum("other_staff"), "eventos_capacitacion_total": F.count(F.lit(1))})
+    assistance = by_column(d.assistance, {"asistencias_nuevas_total": F.count_if("is_new")})
+    classed = d.meetings.withColumn("class", classify_first_match("meeting_type", MEETING_CLASSES, None))
+    meetings = by_column(classed, {"reuniones_totales": F.count(F.lit(1))} | {
+        i: F.count_if(F.col("class") == i) for i in dict.fromkeys(i for _, i in MEETING_CLASSES)})
+    reached = d.trainings.filter(core).select("*", F.explode("municipalities").alias("name"))
+    named = seen(reached, "true", "name", "municipios_capacitacion_nucleo")
+    first = (named.unionByName(seen(d.assistance, "prioritised", "project_key", "asistencias_priorizadas_proxy"))
+             .unionByName(seen(d.pirdes, "implemented", "plan_key", "pirdes_implementados"))
+             .unionByName(seen(d.studies, "counts", "study_key", "estudios_rs_comercial_mercados"))
+             .unionByName(seen(d.studies, "finished", "study_key", "estudios_finalizados_total"))
+             .groupBy("entity", ids, "key").agg(F.min("period").alias("period"))
+             .groupBy(*keys, ids).agg(F.count(F.lit(1)).cast("double").alias("step")))
+    first = first.withColumn("value", F.when(F.col(ids) == "municipios_capacitacion_nucleo", F.lit(0.0)).otherwise(F.col("step")))
+    in_month = named.groupBy(*keys, ids).agg(F.count_distinct("key").cast("double").alias("value")).withColumn("step", F.lit(0.0))
+    quiet = spine.select(*keys, F.explode(F.array(*[F.lit(i) for i in REPORT_INDICATORS])).alias(ids), F.lit(0.0).alias("value"), F.lit(0.0).alias("step"))
+    rows = quiet
+    for part in [trainings, assistance, meetings, first, in_month]:
+        rows = rows.unionByName(part)
+    rows = rows.groupBy(*keys, ids).agg(F.sum("value").alias("value"), F.sum("step").alias("step"))
+    rows = running_total(rows, "step", "cumulative", ["entity", ids])
+    return pro_rata(rows.withColumn("target_year", scoring.lookup(ids, {i: t for i, t in REPORT_INDICATORS.items() if t}))).select(
+        *keys, ids, "value", "cumulative", "target_year", "expected", "pct_expected", "pct_year", "status")
+
+
+def stored_details(spark: SparkSession, base: str, out: str) -> CaseworkDetails:
+    """The typed logs, written under ``out`` and read back, so that each log is parsed a single time."""
+    write_many([(df, f"{out}/typed_{log}", None) for log, df in details(spark, base).by_log().items()])
+    return CaseworkDetails(**{log: spark.read.parquet(f"{out}/typed_{log}") for log in LOGS})
+
+
+def municipal_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """The indicator table, written and read back."""
+    out = run_dir(spark, "muni_indicators")
+    d = stored_details(spark, base, out)
+    return publish(spark, indicator_rows(d, month_spine(d)), [f"{out}/indicadores"])
 
 
 def casework_indicators_wide(spark: SparkSession, base: str) -> DataFrame:
     """The indicator table pivoted to one row per entity and month, with a
     monthly and a cumulative column per indicator."""
-    d = details(spark, base)
-    spine = month_spine(d)
-    totals = monthly_totals(d, spine)
-    rows = indicator_rows(totals, first_seen_counts(d, spine), core_training_municipalities(d, spine))
-    return to_monthly_wide(rows, INDICATOR_IDS)
+    return to_monthly_wide(municipal_indicators(spark, base), list(REPORT_INDICATORS))
 
 
 def casework_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole job: five detail tables, five breakdowns, the quality matrix,
     monthly totals, the indicator table and metadata, all written. Returns the
-    indicator table (monthly measures with running totals, first-seen counts
-    and the two cohort-scored indicators)."""
+    indicator table."""
     out = run_dir(spark, "casework_report")
-    d0 = details(spark, base)
-    # Typed details are written once (lists as Parquet arrays) and every
-    # other output reads them back, so the logs are parsed a single time.
-    write_many([(df, f"{out}/typed_{log}", None) for log, df in d0.by_log().items()])
-    d = CaseworkDetails(**{log: spark.read.parquet(f"{out}/typed_{log}") for log in LOGS})
+    d = stored_details(spark, base, out)
     spine = month_spine(d)
     b = breakdown_by_label(d)
     totals = monthly_totals(d, spine)
-    first = first_seen_counts(d, spine)
-    reached = core_training_municipalities(d, spine)
     jobs = []
     for log, df in d.by_log().items():
         arrays = [f.name for f in df.schema.fields if f.dataType.typeName() == "array"]
@@ -487,6 +547,6 @@ def casework_report(spark: SparkSession, base: str) -> DataFrame:
              (quality_matrix(d, spine), f"{out}/calidad_datos_mes", None),
              (totals, f"{out}/total_mes", None),
              (publication_metadata(spine), f"{out}/metadata", None)]
-    jobs.append((indicator_rows(totals, first, reached), f"{out}/indicadores", None))
+    jobs.append((indicator_rows(d, spine), f"{out}/indicadores", None))
     write_many(jobs)
     return spark.read.parquet(f"{out}/indicadores")

@@ -29,26 +29,25 @@ LINEAR_TARGETS = {
     "produced": 65040.0,
     "sold": 51600.0,
 }
-# Indicator catalog of the whole job: id, label, unit, category, display order.
-INDICATOR_CATALOG = [
-    ("oil_liters", "Litros de aceite recolectados", "litros", "estrategico", 1),
-    ("water_liters", "Litros de agua protegidos", "litros", "estrategico", 2),
-    ("produced", "Jabones producidos", "jabones", "estrategico", 3),
-    ("sold", "Jabones vendidos", "jabones", "estrategico", 4),
-    ("trips", "Meses con jornada de recolección", "meses", "estrategico", 5),
-    ("municipalities", "Municipios visitados", "municipios", "informativo", 6),
-    ("clients", "Clientes recurrentes atendidos", "clientes", "informativo", 7),
-    ("properties", "Inmuebles atendidos", "inmuebles", "informativo", 8),
-    ("trip_codes", "Jornadas con código", "jornadas", "informativo", 9),
-    ("valid_rows", "Filas de recolección válidas", "filas", "informativo", 10),
-    ("client_rows", "Filas de clientes válidas", "filas", "informativo", 11),
-    ("revenue", "Ingresos por ventas", "GTQ", "informativo", 12),
-    ("posts", "Publicaciones en redes", "publicaciones", "informativo", 13),
-    ("trials", "Pruebas de jabón líquido", "pruebas", "informativo", 14),
-    ("any_trip", "Mes con jornada", "meses", "informativo", 15),
-    ("has_data", "Mes con datos", "meses", "informativo", 16),
+# Published indicators in display order: id, monthly measure, annual target (none: informative), label, unit.
+REPORT_INDICATORS = [
+    ("jornadas_recoleccion_ciclo", "any_trip", 12.0, "Meses con jornada de recolección", "meses"),
+    ("litros_aceite_recolectados", "oil_liters", 80000.0, "Litros de aceite recolectados", "litros"),
+    ("litros_agua_protegidos", "water_liters", 80000000.0, "Litros de agua protegidos", "litros"),
+    ("jabones_producidos", "produced", 65040.0, "Jabones producidos", "jabones"),
+    ("jabones_vendidos", "sold", 51600.0, "Jabones vendidos", "jabones"),
+    ("municipios_visitados", "municipalities", None, "Municipios visitados", "municipios"),
+    ("inmuebles_atendidos", "properties", None, "Inmuebles atendidos", "inmuebles"),
+    ("jornadas_codigos_unicos", "trip_codes", None, "Jornadas con código", "jornadas"),
+    ("clientes_recurrentes_atendidos", "clients", None, "Clientes recurrentes atendidos", "clientes"),
+    ("jabones_hotel_producidos", "produced_hotel", None, "Jabones de hotel producidos", "jabones"),
+    ("jabones_tocador_producidos", "produced_toilet", None, "Jabones de tocador producidos", "jabones"),
+    ("jabones_hotel_vendidos", "sold_hotel", None, "Jabones de hotel vendidos", "jabones"),
+    ("jabones_tocador_vendidos", "sold_toilet", None, "Jabones de tocador vendidos", "jabones"),
+    ("ingresos_ventas_q", "revenue", None, "Ingresos por ventas", "GTQ"),
+    ("publicaciones_redes", "posts", None, "Publicaciones en redes", "publicaciones"),
+    ("pruebas_jabon_liquido", "trials", None, "Pruebas de jabón líquido", "pruebas"),
 ]
-CATALOG_COLUMNS = ["indicator_id", "name", "unit", "category", "sort_order"]
 
 # Months in the collection cycle scored by the one-trip-a-month standard.
 TRIP_CYCLE_MONTHS = 12
@@ -138,8 +137,8 @@ def oil_cumulative_municipalities(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clients log
 
-def monthly_clients(raw: DataFrame) -> DataFrame:
-    """Distinct recurrent clients and valid client rows per month.
+def client_visits(raw: DataFrame) -> DataFrame:
+    """Valid rows of the client log with their month, trip code and client.
 
     The client is the catalog name unless it is blank or 'No', else the
     new-client name; a row needs a date, a trip code and a client.
@@ -152,13 +151,42 @@ def monthly_clients(raw: DataFrame) -> DataFrame:
         clean_text("codigo_jornada").alias("trip_code"),
         client.alias("client"),
     )
+    return rows.filter(F.col("period").isNotNull() & F.col("trip_code").isNotNull() & F.col("client").isNotNull())
+
+
+def monthly_clients(raw: DataFrame) -> DataFrame:
+    """Distinct recurrent clients and valid client rows per month."""
     return (
-        rows.filter(F.col("period").isNotNull() & F.col("trip_code").isNotNull() & F.col("client").isNotNull())
-        .groupBy("entity", "period")
+        client_visits(raw).groupBy("entity", "period")
         .agg(F.count_distinct("client").alias("clients"), F.count(F.lit(1)).alias("client_rows"))
     )
 
 
+def reconcile_trips(trips: DataFrame, visits: DataFrame) -> DataFrame:
+    """Trips and client visits that name the same trip code of an entity.
+
+    Each side is summed per code before they meet, so litres are never
+    multiplied by visits. A code found on one side only has zeros on the other.
+    """
+    keys = ["entity", "trip_code"]
+    t = trips.filter(F.col("trip_code").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trip_rows"), F.sum("oil_liters").alias("oil_liters"), F.collect_set("period").alias("_trip_months"))
+    v = visits.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("visit_rows"), F.count_distinct("client").alias("clients"), F.collect_set("period").alias("_visit_months"))
+    both = t.join(v, keys, "full")
+    status = F.when(F.col("visit_rows").isNull(), "no_visits").when(F.col("trip_rows").isNull(), "no_trip").otherwise("matched")
+    return both.select(
+        *keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in ["trip_rows"]], F.coalesce("oil_liters", F.lit(0.0)).alias("oil_liters"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ["visit_rows", "clients"]], status.alias("status"),
+        F.arrays_overlap("_trip_months", "_visit_months").alias("same_month"))
+
+
+def trip_client_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Litres and clients per trip code, with codes that only one log knows."""
+    trips = type_trips(read_table(spark, base, "oil_trips")).filter("valid")
+    return reconcile_trips(trips, client_visits(read_table(spark, base, "oil_trip_clients")))
+
+
 def oil_monthly_clients(spark: SparkSession, base: str) -> DataFrame:
     return monthly_clients(read_table(spark, base, "oil_trip_clients"))
 
@@ -214,6 +242,7 @@ def soap_monthly_totals(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- monthly table
 
 WIDE_COUNTS = ["valid_rows", "trip_codes", "municipalities", "clients", "client_rows"]
+SOAP_KINDS = ["produced_hotel", "produced_toilet", "sold_hotel", "sold_toilet"]
 WIDE_MEASURES = ["properties", "oil_liters", "water_liters", "produced", "sold", "revenue", "posts", "trials"]
 
 
@@ -230,33 +259,63 @@ def align_monthly(collection: DataFrame, clients: DataFrame, soap: DataFrame) ->
     stacked = (
         part(collection, ["valid_rows", "trip_codes", "municipalities", "properties", "oil_liters", "water_liters", "any_trip"])
         .unionByName(part(clients, ["clients", "client_rows"]), allowMissingColumns=True)
-        .unionByName(part(soap, ["produced", "sold", "revenue", "posts", "trials"]), allowMissingColumns=True)
+        .unionByName(part(soap, ["produced", "sold", "revenue", "posts", "trials", *SOAP_KINDS]), allowMissingColumns=True)
     )
     aggs = [F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in WIDE_COUNTS]
-    aggs += [F.coalesce(F.max(c), F.lit(0.0)).cast("double").alias(c) for c in WIDE_MEASURES]
+    aggs += [F.coalesce(F.max(c), F.lit(0.0)).cast("double").alias(c) for c in [*WIDE_MEASURES, *SOAP_KINDS]]
     aggs.append(F.coalesce(F.max("any_trip"), F.lit(0)).cast("int").alias("any_trip"))
     wide = stacked.groupBy("entity", "period").agg(*aggs)
     activity = (F.col("any_trip") + F.col("oil_liters") + F.col("water_liters") + F.col("produced")
                 + F.col("sold") + F.col("posts") + F.col("trials"))
     wide = wide.withColumn("has_data", activity > 0)
     wide = flag_latest(wide, ["entity"])
-    return wide.select(
-        "entity", "period", "valid_rows", "trip_codes", "municipalities", "properties", "oil_liters",
-        "water_liters", "any_trip", "clients", "client_rows", "produced", "sold", "revenue", "posts",
-        "trials", "has_data", "is_latest",
-    )
+    return wide.select(*WIDE_COLUMNS, *SOAP_KINDS)
 
 
-def monthly_wide(spark: SparkSession, base: str) -> DataFrame:
-    return align_monthly(
-        oil_monthly_collection(spark, base), oil_monthly_clients(spark, base), soap_monthly_totals(spark, base)
-    )
+WIDE_COLUMNS = ["entity", "period", "valid_rows", "trip_codes", "municipalities", "properties", "oil_liters",
+                "water_liters", "any_trip", "clients", "client_rows", "produced", "sold", "revenue", "posts",
+                "trials", "has_data", "is_latest"]
+
+
+def monthly_wide(spark: SparkSession, base: str, loaded_until: str | None = None) -> DataFrame:
+    """The monthly table; with ``loaded_until``, as it was when only rows loaded up to then had arrived."""
+    def log(name: str) -> DataFrame:
+        raw = read_table(spark, base, name)
+        if loaded_until is None:
+            return raw
+        return raw.filter(F.col("loaded_at") <= F.lit(loaded_until).cast(raw.schema["loaded_at"].dataType))
+
+    return align_monthly(monthly_collection(type_trips(log("oil_trips"))), monthly_clients(log("oil_trip_clients")),
+                         monthly_soap(log("soap_logs")))
+
+
+RESTATED_MEASURES = ["municipalities", "properties", "oil_liters", "water_liters", "clients", "produced", "sold",
+                     "revenue", "posts", "trials"]
+
+
+def restatements(first: DataFrame, second: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Figures of the second monthly table that are new or differ from the first."""
+    def figures(wide: DataFrame, name: str) -> DataFrame:
+        return wide.select("entity", "period", *[F.col(m).cast("double") for m in RESTATED_MEASURES]).unpivot(
+            ["entity", "period"], RESTATED_MEASURES, "measure", name)
+
+    both = figures(second, "after").join(figures(first, "before"), ["entity", "period", "measure"], "left")
+    change = F.col("after") - F.col("before")
+    return both.filter(F.col("before").isNull() | (F.abs(change) > tolerance)).select(
+        "entity", "period", "measure", F.when(F.col("before").isNull(), "new").otherwise("restated").alias("kind"),
+        "before", "after", change.alias("change"))
+
+
+def publication_restatements(spark: SparkSession, base: str, first_run: str = "2026-01-01 00:00:00",
+                             second_run: str = "2026-07-01 00:00:00") -> DataFrame:
+    """What late rows changed between two publications of the monthly table."""
+    return restatements(monthly_wide(spark, base, first_run), monthly_wide(spark, base, second_run))
 
 
 def oil_soap_monthly_wide(spark: SparkSession, base: str) -> DataFrame:
     """The monthly table, written and read back."""
     out = run_dir(spark, "oil_monthly")
-    return publish(spark, monthly_wide(spark, base), [f"{out}/total_mes"])
+    return publish(spark, monthly_wide(spark, base).select(*WIDE_COLUMNS), [f"{out}/total_mes"])
 
 
 # ---------------------------------------------------------------- scoring
@@ -310,33 +369,39 @@ def publication_metadata(wide: DataFrame) -> DataFrame:
     )
 
 
-def oil_soap_monthly_report(spark: SparkSession, base: str) -> DataFrame:
-    """The whole job: monthly table, sixteen indicator rows per month and the
-    publication summary, written as tables. Returns the indicator table.
+def indicator_rows(wide: DataFrame) -> DataFrame:
+    """The sixteen published indicators per entity and month.
 
-    The indicators are the four linear ones, the recurrent trip standard, and
-    the monthly counts published as information (municipalities, clients,
-    properties, trip codes, rows, revenue, posts, trials, soap by type).
+    Those with an annual target are paced on a straight line over the year;
+    the others are informative: zero expectations and a grey light.
     """
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("indicator_id"), F.lit(n).alias("sort_order"), F.col(m).cast("double").alias("value"),
+                 F.lit(t or 0.0).alias("target_year"))
+        for n, (i, m, t, _, _) in enumerate(REPORT_INDICATORS, 1)]))
+    long = wide.select("entity", "period", rows.alias("r")).select("entity", "period", "r.*")
+    long = running_total(long, "value", "cumulative", ["entity", "indicator_id"])
+    target, cumulative, required = F.col("target_year"), F.col("cumulative"), F.col("target_year") > 0
+    expected = scoring.linear_expected(target, F.month("period"))
+    pct = F.coalesce(scoring.ratio(cumulative, expected), F.lit(0.0))
+    return long.select(
+        "entity", "period", "indicator_id", "sort_order", "value", "cumulative", "target_year", expected.alias("expected"),
+        pct.alias("pct_expected"), F.coalesce(scoring.ratio(cumulative, target), F.lit(0.0)).alias("pct_year"),
+        required.alias("required"), F.when(required, scoring.light(pct)).otherwise(F.lit(scoring.GREY)).alias("status"))
+
+
+def oil_soap_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """The indicator table, written and read back."""
+    return publish(spark, indicator_rows(monthly_wide(spark, base)), [f"{run_dir(spark, 'oil_indicators')}/indicadores"])
+
+
+def oil_soap_monthly_report(spark: SparkSession, base: str) -> DataFrame:
+    """The whole job: monthly table, sixteen indicators per month with their
+    labels and units, and the publication summary, written as tables. Returns
+    the indicator table."""
     out = run_dir(spark, "oil_report")
     wide = publish(spark, monthly_wide(spark, base), [f"{out}/total_mes"])
-    linear = linear_pacing(wide)
-    recurrent = recurrent_trips(wide).select(
-        "entity", "period", F.lit("trips").alias("indicator_id"), F.col("met").cast("double").alias("value"),
-        F.col("months_met").cast("double").alias("cumulative"), "expected", "pct_expected", "pct_year", "status",
-        F.lit(True).alias("required"),
-    )
-    info_cols = ["municipalities", "clients", "properties", "trip_codes", "valid_rows", "client_rows",
-                 "revenue", "posts", "trials", "any_trip", "has_data"]
-    info = wide.select("entity", "period", *[F.col(c).cast("double").alias(c) for c in info_cols]).unpivot(
-        ["entity", "period"], info_cols, "indicator_id", "value")
-    info = running_total(info, "value", "cumulative", ["entity", "indicator_id"]).select(
-        "entity", "period", "indicator_id", "value", "cumulative",
-        F.lit(0.0).alias("expected"), F.lit(None).cast("double").alias("pct_expected"),
-        F.lit(None).cast("double").alias("pct_year"), F.lit(scoring.GREY).alias("status"),
-        F.lit(False).alias("required"),
-    )
-    catalog = catalog_frame(spark, INDICATOR_CATALOG, CATALOG_COLUMNS)
-    indicators = attach_catalog(linear.unionByName(recurrent).unionByName(info), catalog, ["indicator_id"])
+    catalog = catalog_frame(spark, [(i, label, unit) for i, _, _, label, unit in REPORT_INDICATORS], ["indicator_id", "name", "unit"])
+    indicators = attach_catalog(indicator_rows(wide), catalog, ["indicator_id"])
     write_many([(indicators, f"{out}/indicadores", None), (publication_metadata(wide), f"{out}/metadata", None)])
     return spark.read.parquet(f"{out}/indicadores")

@@ -25,6 +25,7 @@ from tablero.functions import (
     with_numbers,
     with_rejected,
 )
+from tablero.functions.dates import MONTH_ABBR_ES
 from tablero.functions.flags import DATA_FLAG_TOKENS
 from tablero.operators import scoring
 from tablero.session import run_dir
@@ -52,6 +53,19 @@ MONTHLY_TARGETS = {
     "ingreso_diario_lideresa": 135.0,
 }
 
+# Published indicators: id, monthly measure or ratio, unit, monthly target.
+REPORT_INDICATORS = [
+    ("materiales_generales", "total_materiales_qq", "qq", 1630.0),
+    ("pet", "pet_qq", "qq", 153.0),
+    ("vidrio", "vidrio_total_qq", "qq", 1018.0),
+    ("ingreso_bruto_total", "ingreso_bruto_total", "GTQ", 40727.0),
+    ("ingreso_bruto_mujeres", "ingreso_bruto_lideresas", "GTQ", 36655.0),
+    ("ingreso_bruto_municipalidades", "ingreso_bruto_municipalidad", "GTQ", 4073.0),
+    ("ingreso_diario_lideresa", "ingreso_diario_lideresa", "GTQ/día", 135.0),
+    ("participacion_actividades", "activity_share", "proporción", 0.75),
+    ("participacion_comercializacion", "selling_share", "proporción", 0.60),
+]
+
 # Purchase-line number columns and their typed names.
 PURCHASE_NUMBERS = {
     "quantity": "cantidad",
@@ -125,13 +139,44 @@ def total_level(rolled: DataFrame) -> DataFrame:
 def participation_ratios(total: DataFrame) -> DataFrame:
     """Shares of active women taking part in activities and in selling, as
     ratios of means."""
+    return total.select("entity", "year", "month", *[c.alias(n) for n, c in participation_shares().items()])
+
+
+def participation_shares() -> dict[str, Column]:
     active = F.col("mujeres_activas")
     selling = F.col("mujeres_comercializacion") + F.col("mujeres_comercializacion_no_inscritas")
-    return total.select(
-        "entity", "year", "month",
-        scoring.ratio(F.col("mujeres_actividades"), active).alias("activity_share"),
-        scoring.ratio(selling, active).alias("selling_share"),
-    )
+    return {"activity_share": scoring.ratio(F.col("mujeres_actividades"), active), "selling_share": scoring.ratio(selling, active)}
+
+
+def indicator_rows(total: DataFrame) -> DataFrame:
+    """The nine published indicators per entity and month against their monthly targets; one without a value has no row."""
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("indicator_id"), F.lit(unit).alias("unit"), F.col(m).cast("double").alias("value"), F.lit(t).alias("target"))
+        for i, m, unit, t in REPORT_INDICATORS]))
+    long = total.withColumns(participation_shares()).select("entity", "year", "month", rows.alias("r")).select("entity", "year", "month", "r.*")
+    ratio = F.col("value") / F.col("target")
+    return long.filter(F.col("value").isNotNull()).select("*", ratio.alias("ratio"), scoring.light(ratio).alias("status"))
+
+
+def recycling_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """The indicator table, written and read back."""
+    rows = indicator_rows(total_level(rollup_reports(typed_reports(spark, base))))
+    return publish(spark, rows, [f"{run_dir(spark, 'recycling_indicators')}/indicadores"])
+
+
+def zone_months(rolled: DataFrame) -> DataFrame:
+    """The zone level with a yyyy-mm key and the month's abbreviation, both null without a valid month."""
+    zones = rolled.filter(F.coalesce(F.upper("zone") != TOTAL, F.lit(True)))
+    known = F.col("year").isNotNull() & F.col("month").between(1, 12)
+    names = F.array(*[F.lit(m) for m in MONTH_ABBR_ES])
+    return zones.select(
+        "entity", "year", "month", F.when(known, F.format_string("%04d-%02d", "year", "month")).alias("month_key"),
+        F.when(known, F.get(names, F.col("month") - 1)).alias("month_name"), "zone", "territories", *REPORT_MEASURES)
+
+
+def recycling_zone_month(spark: SparkSession, base: str) -> DataFrame:
+    """The zone table as dashboards read it, written and read back."""
+    return publish(spark, zone_months(rollup_reports(typed_reports(spark, base))), [f"{run_dir(spark, 'recycling_zones')}/zona_mes"])
 
 
 def recycling_participation_ratios(spark: SparkSession, base: str) -> DataFrame:
@@ -221,9 +266,14 @@ def _month_of(text: Column) -> Column:
     return F.coalesce(F.when(n.between(1, 12), n), month_from_abbr_es(text))
 
 
+# Cells that a typed purchase line is made of. Re-landed copies agree in all of them.
+PURCHASE_CELLS = ["row_id", "entity", "record_key", "anio", "mes", "recolector", "municipio_origen", "zona_codigo", "material",
+                  *PURCHASE_NUMBERS.values()]
+
+
 def type_purchases(raw: DataFrame) -> DataFrame:
     """Typed purchase lines, one per row_id (re-landed copies collapse)."""
-    lines = raw.dropDuplicates(["row_id"]).filter(clean_text("record_key").isNotNull())
+    lines = raw.select(*PURCHASE_CELLS).filter(clean_text("record_key").isNotNull()).distinct()
     typed = with_numbers(lines, {**PURCHASE_NUMBERS, "_year": "anio"})
     mes = F.upper(trim_ws("mes"))
     from_key = F.upper(trim_ws(F.get(F.split(F.col("record_key"), r"\|"), 1)))
@@ -263,6 +313,24 @@ def purchases_material_summary(spark: SparkSession, base: str) -> DataFrame:
     return material_summary(purchases(spark, base))
 
 
+def collector_years(lines: DataFrame) -> DataFrame:
+    """Yearly statement per collector: lines, active months, sums and the share of the entity's payments.
+
+    Spellings that differ in case, accents or spacing are one collector, and
+    lines without a name are one more.
+    """
+    named = lines.withColumn("collector", F.nullif(slug_form("collector"), F.lit("")))
+    sums = named.groupBy("entity", "year", "collector").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("month").alias("active_months"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ["quantity", "paid_total", "sale_total", "coop_income"]])
+    paid = F.sum("paid_total").over(Window.partitionBy("entity", "year"))
+    return sums.withColumn("paid_share", F.when(paid != 0, F.col("paid_total") / paid))
+
+
+def collector_year_statement(spark: SparkSession, base: str) -> DataFrame:
+    return collector_years(purchases(spark, base))
+
+
 def material_shares(lines: DataFrame, k: int = 12) -> DataFrame:
     """Each material's share of the month's quantity, top ``k`` per month."""
     keys = ["entity", "year", "month"]
@@ -323,20 +391,13 @@ def clean_text_forms(spark: SparkSession, base: str) -> DataFrame:
 
 def recycling_monthly_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole job: territory, zone and total tables, nine indicators
-    (seven monthly targets and two participation ratios), and the purchase
+    (seven measures and two participation ratios), and the purchase
     detail and summary, written as tables. Returns the indicator table."""
     out = run_dir(spark, "recycling_report")
     typed = publish(spark, typed_reports(spark, base), [f"{out}/territorio_mes"])
     rolled = publish(spark, rollup_reports(typed), [f"{out}/zona_total_mes"])
     total = total_level(rolled)
-    scored = monthly_target_scores(total).select(
-        "entity", "year", "month", F.col("measure").alias("indicator_id"), "value", "target", "ratio", "status", "met")
-    ratios = participation_ratios(total).unpivot(
-        ["entity", "year", "month"], ["activity_share", "selling_share"], "indicator_id", "value"
-    ).filter(F.col("value").isNotNull()).select(
-        "entity", "year", "month", "indicator_id", "value", F.lit(None).cast("double").alias("target"),
-        F.lit(None).cast("double").alias("ratio"), F.lit(scoring.GREY).alias("status"), F.lit(False).alias("met"))
     lines = purchases(spark, base)
-    write_many([(scored.unionByName(ratios), f"{out}/indicadores", None), (lines, f"{out}/detalle_compras", None)])
+    write_many([(indicator_rows(total), f"{out}/indicadores", None), (lines, f"{out}/detalle_compras", None)])
     write_table(material_summary(spark.read.parquet(f"{out}/detalle_compras")), f"{out}/materiales_resumen_mes")
     return spark.read.parquet(f"{out}/indicadores")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions import clean_text, month_name_es, parse_flag, period_from_key, period_key, with_numbers
@@ -52,23 +52,32 @@ GARDEN_TARGET = 8.0  # school gardens per year
 class IndicatorSpec:
     """One scored indicator of the closing sheet."""
     indicator_id: str
-    measure: str
     model: str  # recurrent, profiled or milestone
     target: float  # monthly standard (recurrent) or annual target
+    measure: str | None = None  # count column; none when the sheet does not carry it
 
 
-# Indicators scored by the whole job: one per count column.
+# Published indicators. One without a measure is reported as zero, so its gap shows.
 REPORT_INDICATORS = [
-    IndicatorSpec("teachers", "teachers", "recurrent", TEACHER_STANDARD),
-    IndicatorSpec("centres", "centres", "recurrent", 50.0),
-    IndicatorSpec("students", "students", "recurrent", 3514.0),
-    IndicatorSpec("field_activities", "field_activities", "profiled", FIELD_ACTIVITY_TARGET),
-    IndicatorSpec("workshops", "workshops", "profiled", 24.0),
-    IndicatorSpec("school_trips", "school_trips", "profiled", 24.0),
-    IndicatorSpec("training_hours", "training_hours", "profiled", 120.0),
-    IndicatorSpec("school_gardens", "school_gardens", "milestone", GARDEN_TARGET),
-    IndicatorSpec("materials", "materials", "milestone", 12.0),
-    IndicatorSpec("volunteers", "volunteers", "milestone", 4.0),
+    IndicatorSpec("docentes_capacitados", "recurrent", TEACHER_STANDARD, "teachers"),
+    IndicatorSpec("centros_cobertura", "recurrent", 50.0, "centres"),
+    IndicatorSpec("municipios_actividad_pedagogica", "recurrent", 13.0),
+    IndicatorSpec("estudiantes_atendidos", "recurrent", 3514.0, "students"),
+    IndicatorSpec("actividades_campo", "profiled", FIELD_ACTIVITY_TARGET, "field_activities"),
+    IndicatorSpec("estudiantes_actividades_campo", "profiled", 3514.0),
+    IndicatorSpec("act_reforestacion", "profiled", 20.0),
+    IndicatorSpec("act_monitoreo_reforestadas", "profiled", 8.0),
+    IndicatorSpec("act_tul", "profiled", 10.0),
+    IndicatorSpec("act_ferias", "profiled", 16.0),
+    IndicatorSpec("act_giras", "profiled", 24.0, "school_trips"),
+    IndicatorSpec("act_limpiezas", "profiled", 24.0),
+    IndicatorSpec("jovenes_formados_diplomado", "milestone", 120.0),
+    IndicatorSpec("propuestas_juveniles", "milestone", 12.0),
+    IndicatorSpec("capitales_semilla", "milestone", 4.0),
+    IndicatorSpec("act_huertos", "milestone", GARDEN_TARGET, "school_gardens"),
+    IndicatorSpec("act_murales", "milestone", 4.0),
+    IndicatorSpec("act_centros_acopio", "milestone", 8.0),
+    IndicatorSpec("act_proyectos_gestion", "milestone", 2.0),
 ]
 
 
@@ -122,50 +131,62 @@ def monthly_rows(typed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pacing models
 
+def recurrent_pace(cumulative: Column) -> tuple[Column, Column, Column]:
+    """Expected, required and status of months met against cycle months elapsed."""
+    counts = F.col("counts_toward")
+    expected = F.when(counts, F.col("cycle_month").cast("double")).otherwise(F.lit(0.0))
+    return expected, counts, F.when(~counts, F.lit(scoring.GREY)).otherwise(scoring.light(scoring.ratio(cumulative, expected)))
+
+
+def profiled_pace(cumulative: Column, target: Column, shares: list[float] | None = None) -> tuple[Column, Column, Column]:
+    """Expected, required and status of a running total against T x share[month]."""
+    counts = F.col("counts_toward")
+    expected = F.when(counts, target * scoring.season_share(F.month("period"), shares)).otherwise(F.lit(0.0))
+    status = (F.when(~counts, F.lit(scoring.GREY)).when(expected == 0, F.lit(scoring.RED))
+              .otherwise(scoring.light(scoring.ratio(cumulative, expected))))
+    return expected, counts, status
+
+
+def milestone_pace(cumulative: Column, target: Column) -> tuple[Column, Column, Column]:
+    """Expected, required and status when half the target is due June to September and all of it from October."""
+    m = F.month("period")
+    mid, end = F.col("counts_toward") & m.between(6, 9), F.col("counts_toward") & (m >= 10)
+    expected = F.when(mid, target / 2.0).when(end, target).otherwise(F.lit(0.0))
+    status = (
+        F.when(mid, F.when(cumulative >= expected, F.lit(scoring.GREEN))
+               .when(cumulative >= expected * 0.85, F.lit(scoring.YELLOW))
+               .otherwise(F.lit(scoring.BLUE)))
+        .when(end, scoring.light(scoring.ratio(cumulative, expected)))
+        .otherwise(F.lit(scoring.GREY))
+    )
+    return expected, mid | end, status
+
+
+def _paced(df: DataFrame, cumulative: Column, pace: tuple[Column, Column, Column]) -> DataFrame:
+    expected, required, status = pace
+    return df.select("*", expected.alias("expected"), required.alias("required"),
+                     scoring.ratio(cumulative, expected).alias("pct_expected"), status.alias("status"))
+
+
 def score_recurrent(monthly: DataFrame, measure: str, standard: float, cycle: int = SCHOOL_CYCLE_MONTHS) -> DataFrame:
     """Months that met the monthly standard so far, against cycle months elapsed."""
     df = monthly.withColumn("met", F.col("counts_toward") & (F.col(measure) >= standard))
     df = running_count(df, F.col("met"), "months_met", ["entity"])
-    expected = F.when(F.col("counts_toward"), F.col("cycle_month").cast("double")).otherwise(F.lit(0.0))
-    pct = scoring.ratio(F.col("months_met").cast("double"), expected)
-    status = F.when(~F.col("counts_toward"), F.lit(scoring.GREY)).otherwise(scoring.light(pct))
-    return df.select("*", expected.alias("expected"), F.col("counts_toward").alias("required"), pct.alias("pct_expected"),
-                     (F.col("months_met") / F.lit(float(cycle))).alias("pct_year"), status.alias("status"))
+    months = F.col("months_met").cast("double")
+    return _paced(df, months, recurrent_pace(months)).withColumn("pct_year", F.col("months_met") / F.lit(float(cycle)))
 
 
 def score_profiled(monthly: DataFrame, measure: str, target: float, shares: list[float] | None = None) -> DataFrame:
     """Running total of counting months against T x share[month]."""
     df = running_total(monthly.withColumn("value", F.col(measure).cast("double")), "value", "cumulative", ["entity"],
                        gate=F.col("counts_toward"))
-    share = scoring.season_share(F.month("period"), shares)
-    expected = F.when(F.col("counts_toward"), F.lit(float(target)) * share).otherwise(F.lit(0.0))
-    pct = scoring.ratio(F.col("cumulative"), expected)
-    status = (
-        F.when(~F.col("counts_toward"), F.lit(scoring.GREY))
-        .when(expected == 0, F.lit(scoring.RED))
-        .otherwise(scoring.light(pct))
-    )
-    return df.select("*", expected.alias("expected"), F.col("counts_toward").alias("required"), pct.alias("pct_expected"),
-                     status.alias("status"))
+    return _paced(df, F.col("cumulative"), profiled_pace(F.col("cumulative"), F.lit(float(target)), shares))
 
 
 def score_milestone(monthly: DataFrame, measure: str, target: float) -> DataFrame:
-    """Half the target due June to September, all of it from October."""
+    """Running total of counting months against half the target from June and all of it from October."""
     df = running_total(monthly, measure, "cumulative", ["entity"], gate=F.col("counts_toward"))
-    m = F.month("period")
-    mid = F.col("counts_toward") & m.between(6, 9)
-    end = F.col("counts_toward") & (m >= 10)
-    expected = F.when(mid, F.lit(target / 2.0)).when(end, F.lit(float(target))).otherwise(F.lit(0.0))
-    cum = F.col("cumulative")
-    status = (
-        F.when(mid, F.when(cum >= expected, F.lit(scoring.GREEN))
-               .when(cum >= expected * 0.85, F.lit(scoring.YELLOW))
-               .otherwise(F.lit(scoring.BLUE)))
-        .when(end, scoring.light(scoring.ratio(cum, expected)))
-        .otherwise(F.lit(scoring.GREY))
-    )
-    return df.select("*", expected.alias("expected"), (mid | end).alias("required"),
-                     scoring.ratio(cum, expected).alias("pct_expected"), status.alias("status"))
+    return _paced(df, F.col("cumulative"), milestone_pace(F.col("cumulative"), F.lit(float(target))))
 
 
 def _monthly(spark: SparkSession, base: str) -> DataFrame:
@@ -245,29 +266,32 @@ def school_latest_month(spark: SparkSession, base: str) -> DataFrame:
         "row_id", "entity", "period", (F.col("period") == F.col("_latest")).alias("is_latest"))
 
 
-def score_indicators(monthly: DataFrame, specs: list[IndicatorSpec] | None = None) -> DataFrame:
-    """Every indicator of ``specs`` in the canonical long layout."""
-    parts = []
-    for s in specs or REPORT_INDICATORS:
-        if s.model == "recurrent":
-            df = score_recurrent(monthly, s.measure, s.target).select(
-                "entity", "period", F.col("met").cast("double").alias("value"),
-                F.col("months_met").cast("double").alias("cumulative"), "expected", "pct_expected", "pct_year",
-                "required", "status")
-        elif s.model == "profiled":
-            df = score_profiled(monthly, s.measure, s.target).select(
-                "entity", "period", "value", "cumulative", "expected", "pct_expected",
-                scoring.ratio(F.col("cumulative"), F.lit(s.target)).alias("pct_year"), "required", "status")
-        else:
-            df = score_milestone(monthly, s.measure, s.target).select(
-                "entity", "period", F.col(s.measure).cast("double").alias("value"), "cumulative", "expected",
-                "pct_expected", scoring.ratio(F.col("cumulative"), F.lit(s.target)).alias("pct_year"),
-                "required", "status")
-        parts.append(df.withColumns({"indicator_id": F.lit(s.indicator_id), "model": F.lit(s.model)}))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+REPORT_COLUMNS = ["entity", "period", "indicator_id", "value", "cumulative", "target_year", "expected", "pct_expected",
+                  "pct_year", "required", "status"]
+
+
+def score_indicators(monthly: DataFrame, specs: list[IndicatorSpec] | None = None, cycle: int = SCHOOL_CYCLE_MONTHS) -> DataFrame:
+    """Every indicator of ``specs`` per entity and month, scored by its model.
+
+    A recurrent indicator accumulates months that met its standard, and its
+    year's target is the ``cycle``; the others accumulate their counts. All are
+    stacked first, so one window computes every running total.
+    """
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(s.indicator_id).alias("indicator_id"), F.lit(s.model).alias("model"), F.lit(float(s.target)).alias("target"),
+                 (F.col(s.measure).cast("double") if s.measure else F.lit(0.0)).alias("value"))
+        for s in specs or REPORT_INDICATORS]))
+    long = monthly.select("entity", "period", "counts_toward", "cycle_month", rows.alias("r")).select(
+        "entity", "period", "counts_toward", "cycle_month", "r.*")
+    model, target, cumulative = F.col("model"), F.col("target"), F.col("cumulative")
+    met = (F.col("value") >= target).cast("double")
+    long = long.withColumn("step", F.when(model == "recurrent", met).otherwise(F.col("value")))
+    long = running_total(long, "step", "cumulative", ["entity", "indicator_id"], gate=F.col("counts_toward"))
+    paces = zip(recurrent_pace(cumulative), profiled_pace(cumulative, target), milestone_pace(cumulative, target))
+    pace = tuple(F.when(model == "recurrent", r).when(model == "profiled", p).otherwise(m) for r, p, m in paces)
+    year = F.when(model == "recurrent", F.lit(float(cycle))).otherwise(target)
+    return _paced(long.withColumn("target_year", year), cumulative, pace).withColumn(
+        "pct_year", cumulative / F.col("target_year")).select(*REPORT_COLUMNS)
 
 
 def school_close_report(spark: SparkSession, base: str) -> DataFrame:
