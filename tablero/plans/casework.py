@@ -23,7 +23,7 @@ from tablero.functions.numbers import first_parsed
 from tablero.functions.text import sql_fold
 from tablero.operators import scoring
 from tablero.operators.conform import classify_first_match, to_monthly_wide
-from tablero.operators.labels import collect_checked, contains_any, join_list, merge_labels, tag_by_keywords
+from tablero.operators.labels import collect_checked, contains_any, join_list, merge_labels, split_list, tag_by_keywords
 from tablero.operators.windows import running_total
 from tablero.session import run_dir
 from tablero.sources.publish import publish, write_many, write_table
@@ -94,6 +94,7 @@ def trainings_detail(raw: DataFrame) -> DataFrame:
         _incomplete().alias("incomplete"),
         F.col("_type").alias("activity_type"),
         F.col("_tec").alias("technicians"), F.col("_ope").alias("operators"), F.col("_otr").alias("other_staff"),
+        F.col("observaciones").alias("notes"),
     )
 
 
@@ -215,6 +216,31 @@ def muni_trainings_detail(spark: SparkSession, base: str) -> DataFrame:
     return d.select("row_id", "entity", "period", "participants", "municipalities", "themes", "core_themes", "valid")
 
 
+TRAININGS_CSV = ("row_id long, entity string, period date, participants double, municipalities string, themes string, "
+                 "core_themes string, valid boolean, observaciones string")
+
+
+def reload_trainings(trainings: DataFrame, path: str) -> DataFrame:
+    """Training details written as CSV with joined lists, and read back with their types.
+
+    Every cell is quoted and quotes are doubled, so line breaks, outer white
+    space and backslashes in notes survive. A missing note comes back as ''.
+    """
+    lists = ["municipalities", "themes", "core_themes"]
+    flat = trainings.withColumn("observaciones", F.coalesce("notes", F.lit(""))).withColumns({c: join_list(F.col(c)) for c in lists})
+    layout = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    flat.select(*[c.split()[0] for c in TRAININGS_CSV.split(", ")]).write.options(**layout, quoteAll=True).csv(path)
+    back = flat.sparkSession.read.schema(TRAININGS_CSV).options(**layout, multiLine=True).csv(path)
+    return back.withColumns({c: F.coalesce(split_list(F.col(c)), F.array().cast("array<string>")) for c in lists}
+                            | {"observaciones": F.coalesce("observaciones", F.lit(""))})
+
+
+def published_trainings_reload(spark: SparkSession, base: str) -> DataFrame:
+    """The training details as readers of the published CSV see them."""
+    return reload_trainings(trainings_detail(read_table(spark, base, "muni_trainings")), f"{run_dir(spark, 'trainings_csv')}/detalle_capacitaciones")
+
+
 def muni_assistance_detail(spark: SparkSession, base: str) -> DataFrame:
     return assistance_detail(read_table(spark, base, "muni_assistance")).select(
         "row_id", "entity", "period", "municipality", "project_key", "sectors", "valid", "is_new", "prioritised")

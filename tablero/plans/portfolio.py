@@ -11,11 +11,12 @@ search and the per-program snapshot with its narratives.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablero.functions import clean_text, fold, period_key, search_form, trim_ws
+from tablero.functions import clean_text, fold, make_period, period_key, search_form, trim_ws
 from tablero.operators import scoring
 from tablero.operators.conform import audit_tables
 from tablero.plans import casework, oil, recycling, reforest, school
@@ -25,8 +26,6 @@ from tablero.sources.tables import read_table
 
 REPORT_CUTOFF = "2026-06"
 CUTOFF_TIME_ZONE = "America/Guatemala"
-# Query batches and dimension tables larger than this are not broadcast.
-MAX_BROADCAST_ROWS = 100_000
 
 # Reference SQL (DuckDB, raw tables as views) for the last 200 rows per entity and log.
 BOUNDED_EXTRACT_SQL = """
@@ -61,8 +60,8 @@ def program_of(entity: Column) -> Column:
     return F.substring_index(entity, "-", 1)
 
 
-def conform(df: DataFrame, indicator_id: str | None = None) -> DataFrame:
-    """Canonical columns; absent measures are null, absent ``required`` is true."""
+def conform(df: DataFrame, indicator_id: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical columns, then ``extra`` ones; absent measures are null, absent ``required`` is true."""
     cols = []
     for c in CANONICAL:
         if c == "program":
@@ -75,7 +74,7 @@ def conform(df: DataFrame, indicator_id: str | None = None) -> DataFrame:
             cols.append(F.lit(True).alias("required"))
         else:
             cols.append(F.lit(None).cast("string" if c == "status" else "double").alias(c))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def unified(spark: SparkSession, base: str) -> DataFrame:
@@ -102,6 +101,52 @@ def unify_indicators(spark: SparkSession, base: str) -> DataFrame:
     return unified(spark, base)
 
 
+def program_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """The published indicators of all five programs in one canonical table with display names, written once and read back.
+
+    Rows without a valid month are left out. A municipal indicator is required when it has a target.
+    """
+    rec = recycling.recycling_indicators(spark, base).select(
+        "entity", "indicator_id", make_period("year", "month").alias("period"), "value", F.col("target").alias("expected"),
+        F.col("ratio").alias("pct_expected"), "status")
+    muni = casework.municipal_indicators(spark, base).withColumn("required", F.col("target_year").isNotNull())
+    parts = [rec, oil.oil_soap_indicators(spark, base), school.school_close_report(spark, base), muni]
+    rows = conform(reforest.kpi_rows(spark, base), extra=("name",))
+    for p in parts:
+        rows = rows.unionByName(conform(p).withColumn("name", F.translate("indicator_id", "_", " ")))
+    return publish(spark, rows.filter(F.col("period").isNotNull()), [f"{run_dir(spark, 'program_indicators')}/indicadores"])
+
+
+FACT_SHEET = ("program string, entity string, first_period string, latest_period string, periods bigint, alerts array<string>, "
+              "positives array<string>, neutral array<string>, figures array<struct<indicator_id:string,value:double>>")
+
+
+def fact_sheets(indicators: DataFrame, cutoff: str = REPORT_CUTOFF) -> DataFrame:
+    """One row per entity: its months up to the cutoff, and the indicators of the latest one by bucket and with their values.
+
+    Only the latest month is gathered, which holds each indicator of a program once.
+    """
+    rows = fill_status(apply_cutoff(indicators, cutoff)).withColumn("bucket", bucket(F.col("status"), F.col("required")))
+    months = rows.groupBy("entity").agg(
+        period_key(F.min("period")).alias("first_period"), F.max("period").alias("period"), F.count_distinct("period").alias("periods"))
+
+    def ids(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("bucket") == name, F.col("indicator_id"))))
+
+    known = F.col("indicator_id").isNotNull()
+    latest = rows.join(months, ["entity", "period"]).groupBy("entity", "first_period", "period", "periods").agg(
+        ids("alert").alias("alerts"), ids("positive").alias("positives"), ids("neutral").alias("neutral"),
+        F.sort_array(F.collect_list(F.when(known, F.struct("indicator_id", "value")))).alias("figures"))
+    return latest.select(program_of(F.col("entity")).alias("program"), "entity", "first_period", period_key("period").alias("latest_period"),
+                         "periods", "alerts", "positives", "neutral", "figures")
+
+
+def entity_fact_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """The fact sheets of all programs, written as JSON documents and read back."""
+    path = publish_json(fact_sheets(program_indicators(spark, base)), f"{run_dir(spark, 'fact_sheets')}/fichas")
+    return spark.read.schema(FACT_SHEET).json(path)
+
+
 # ---------------------------------------------------------------- cutoff and valid months
 
 def default_cutoff() -> Column:
@@ -453,70 +498,126 @@ def select_indicator_rows(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- search and matching
 
+def terms_in_words(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs of a ``term`` and a ``word`` that holds it, from two tables of any size.
+
+    They meet on the term's first three characters, sought among all runs of
+    up to three characters of the word, so no word is tried with every term.
+    """
+    t = terms.select("term").distinct().withColumn("_key", F.substring("term", 1, 3))
+    runs = F.expr("array_distinct(flatten(transform(sequence(1, length(word)), i -> "
+                  "array(substring(word, i, 1), substring(word, i, 2), substring(word, i, 3)))))")
+    w = words.select("word").filter(F.col("word") != "").distinct().select("word", F.explode(runs).alias("_key"))
+    return t.join(w, "_key").filter(F.col("word").contains(F.col("term"))).select("term", "word")
+
+
 def search(records: DataFrame, queries: DataFrame, k: int = 25, latest_bonus: int = 12) -> DataFrame:
     """Score records against a batch of text queries and keep the top ``k`` per query.
 
-    ``records`` has entity, indicator_id, period, name, note and
-    ``is_latest``; ``queries`` has one ``query`` column. Each query term found
-    in the record's text adds 3, in the entity 4 and in the name 5; rows of
-    the entity's latest month start at ``latest_bonus``. Term hits are found
-    by a join against the (size-checked, broadcast) term list, so only
-    matching pairs are produced; latest-month rows without hits are the same
-    for every query, so their top ``k`` is computed once."""
+    ``records`` has entity, indicator_id, period, name, ``is_latest`` and may
+    have a note; ``queries`` has one ``query`` column. Each query term found
+    in any of the texts adds 3, in the entity 4 and in the name 5; rows of
+    the entity's latest month start at ``latest_bonus``. A term has no white
+    space, so it is sought in single words, and records are found by their
+    words. Latest-month rows without hits are the same for every query, so
+    their top ``k`` is computed once."""
     terms = (queries.select("query", F.explode(F.split(F.trim(fold(F.col("query"))), r"\s+")).alias("term"))
              .filter(F.col("term") != ""))
-    n_terms = terms.count()
-    if n_terms > MAX_BROADCAST_ROWS:
-        raise ValueError(f"query batch has {n_terms} terms; split it into batches of at most {MAX_BROADCAST_ROWS}")
-    rec = records.select(
-        "entity", "indicator_id", "period", "is_latest",
-        fold(F.concat_ws(" ", "indicator_id", "name", "entity", "note")).alias("_text"),
-        fold(F.col("entity")).alias("_ent"), fold(F.col("name")).alias("_name"))
-    hits = rec.join(F.broadcast(terms), F.col("_text").contains(F.col("term")))
-    pts = (F.lit(3) + F.when(F.col("_ent").contains(F.col("term")), 4).otherwise(0)
-           + F.when(F.coalesce(F.col("_name"), F.lit("")).contains(F.col("term")), 5).otherwise(0))
+    record = ["entity", "indicator_id", "period", "is_latest"]
+
+    def words_of(c: str) -> Column:
+        text = F.split(fold(F.coalesce(F.col(c), F.lit(""))), r"\s+")
+        return F.transform(text, lambda w: F.struct(w.alias("word"), F.lit(c == "entity").alias("ent"), F.lit(c == "name").alias("named")))
+
+    texts = [c for c in ["entity", "indicator_id", "name", "note"] if c in records.columns]
+    words = records.select(*record, F.explode(F.array_distinct(F.concat(*[words_of(c) for c in texts]))).alias("w")).select(*record, "w.*")
+    hits = words.join(terms_in_words(terms, words), "word").groupBy(*record, "term").agg(F.bool_or("ent").alias("ent"), F.bool_or("named").alias("named"))
+    pts = F.lit(3) + F.when(F.col("ent"), 4).otherwise(0) + F.when(F.col("named"), 5).otherwise(0)
     keys = ["query", "entity", "indicator_id", "period"]
-    matched = hits.groupBy(*keys, "is_latest").agg(F.sum(pts).alias("_pts")).select(
+    matched = hits.join(terms, "term").groupBy(*keys, "is_latest").agg(F.sum(pts).alias("_pts")).select(
         *keys, (F.col("_pts") + F.when(F.col("is_latest"), latest_bonus).otherwise(0)).cast("int").alias("score"))
-    order = [F.desc("score"), F.desc("period"), F.asc("entity"), F.asc("indicator_id")]
-    quiet = rec.filter("is_latest").select("entity", "indicator_id", "period", F.lit(latest_bonus).alias("score"))
-    quiet_top = quiet.withColumn("_r", F.row_number().over(Window.orderBy(*order))).filter(F.col("_r") <= k).drop("_r")
-    live = terms.select("query").distinct()
-    # quiet_top holds at most k rows, so pairing it with each query is bounded.
-    bonus = live.crossJoin(F.broadcast(quiet_top))
-    cands = matched.unionByName(bonus.select(*keys, "score"))
-    best = cands.groupBy(*keys).agg(F.max("score").alias("score"))
+    order = [F.desc("score"), F.desc("period"), F.asc_nulls_last("entity"), F.asc_nulls_last("indicator_id")]
+    quiet = records.filter("is_latest").select("entity", "indicator_id", "period", F.lit(latest_bonus).alias("score"))
+    # At most k rows, so pairing them with each query is bounded.
+    bonus = terms.select("query").distinct().crossJoin(F.broadcast(quiet.orderBy(*order).limit(k)))
+    best = matched.unionByName(bonus.select(*keys, "score")).groupBy(*keys).agg(F.max("score").alias("score"))
     w = Window.partitionBy("query").orderBy(*order)
     return (best.filter(F.col("score") > 0).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("query", "rank", "entity", "indicator_id", "period", "score"))
 
 
+def flag_latest_records(rows: DataFrame) -> DataFrame:
+    """Adds ``is_latest``: the row belongs to its entity's latest month."""
+    latest = rows.groupBy("entity").agg(F.max("period").alias("_latest"))
+    return rows.join(latest, "entity").withColumn("is_latest", F.col("period") == F.col("_latest")).drop("_latest")
+
+
+@dataclass(frozen=True)
+class RowRequest:
+    """A dashboard's request for published rows; an empty filter passes every row."""
+    name: str
+    dataset: str | None = None
+    month_key: str | None = None
+    zone: str | None = None
+    material: str | None = None
+    limit: int | None = None
+
+    def passes(self) -> Column:
+        ok = F.lit(True)
+        for c in ["dataset", "month_key"]:
+            if getattr(self, c) is not None:
+                ok = ok & (F.col(c) == getattr(self, c))
+        for c in ["zone", "material"]:
+            if getattr(self, c) is not None:
+                ok = ok & (fold(trim_ws(c)) == fold(trim_ws(F.lit(getattr(self, c)))))
+        return ok
+
+
+def recycling_records(spark: SparkSession, base: str) -> DataFrame:
+    """Published zone and material months under one layout, for rows with a valid month."""
+    zones = recycling.recycling_zone_month(spark, base).filter(F.col("month_key").isNotNull()).select(
+        F.lit("zone_month").alias("dataset"), "entity", "month_key", "zone", F.lit(None).cast("string").alias("municipality"),
+        F.lit(None).cast("string").alias("material"), F.col("total_materiales_qq").alias("value"))
+    lines = recycling.purchases_material_summary(spark, base).filter(F.col("year").isNotNull() & F.col("month").between(1, 12))
+    materials = lines.select(
+        F.lit("material_month").alias("dataset"), "entity", F.format_string("%04d-%02d", "year", "month").alias("month_key"),
+        "zone", "municipality", "material", F.col("quantity").alias("value"))
+    return publish(spark, zones.unionByName(materials), [f"{run_dir(spark, 'recycling_records')}/filas"])
+
+
+def answer_requests(records: DataFrame, requests: list[RowRequest]) -> DataFrame:
+    """One row per request and passing record; a limit keeps the latest months first, then by place and material."""
+    named = F.array_compact(F.array(*[F.when(r.passes(), F.lit(r.name)) for r in requests]))
+    found = records.select(F.explode(named).alias("request"), "*")
+    order = [F.desc("month_key"), *[F.asc_nulls_last(c) for c in ["entity", "zone", "municipality", "material"]]]
+    limited = [r for r in requests if r.limit is not None]
+    out = found.filter(~F.col("request").isin([r.name for r in limited])) if limited else found
+    for r in limited:
+        out = out.unionByName(found.filter(F.col("request") == r.name).orderBy(*order).limit(r.limit))
+    return out
+
+
 def search_records_table(spark: SparkSession, base: str) -> DataFrame:
     """Reforestation KPI rows as searchable records, flagged when in their
     entity's latest month."""
-    kpis = reforest.kpi_rows(spark, base)
-    latest = kpis.groupBy("entity").agg(F.max("period").alias("_latest"))
-    return kpis.join(latest, "entity").select(
-        "entity", "indicator_id", "period", "name", "note", (F.col("period") == F.col("_latest")).alias("is_latest"))
+    return flag_latest_records(reforest.kpi_rows(spark, base)).select(
+        "entity", "indicator_id", "period", "name", "note", "is_latest")
 
 
 def match_texts(texts: DataFrame, indicators: DataFrame) -> DataFrame:
     """Best indicator per text: 2 points per text term (3+ characters) found
     in the indicator's label or id; ties to the smaller id; no points, no row.
 
-    Distinct terms are matched against the small, size-checked indicator
-    list once, then joined back to the texts on the term, so no text is
-    paired with every indicator."""
-    ind = indicators.select("indicator_id", fold(F.col("label")).alias("_l"), fold(F.col("indicator_id")).alias("_i")).distinct()
-    n = ind.count()
-    if n > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{n} indicators exceed the broadcast limit of {MAX_BROADCAST_ROWS}")
-    words = texts.select("row_id", F.explode(F.split(fold(F.col("text")), r"(?U)\s+")).alias("term")).filter(F.length("term") >= 3)
+    An indicator with several labels counts with the best of them. Terms are
+    sought in the distinct words of labels and ids, then joined back to the
+    texts, so no text is paired with every indicator."""
+    blank = r"(?U)\s+"
+    words = texts.select("row_id", F.explode(F.split(fold(F.col("text")), blank)).alias("term")).filter(F.length("term") >= 3)
     per_text = words.groupBy("row_id", "term").agg(F.count(F.lit(1)).alias("n"))
-    vocab = per_text.select("term").distinct()
-    term_hits = vocab.join(F.broadcast(ind), F.coalesce(F.col("_l").contains(F.col("term")), F.lit(False)) | F.col("_i").contains(F.col("term")))
-    scored = per_text.join(term_hits.select("term", "indicator_id"), "term").groupBy("row_id", "indicator_id").agg(
-        (F.sum("n") * 2).cast("int").alias("score"))
+    names = indicators.select("indicator_id", fold(F.coalesce("label", F.lit(""))).alias("label")).distinct()
+    ind_words = names.select("*", F.explode(F.split(F.concat_ws(" ", "label", fold(F.col("indicator_id"))), blank)).alias("word"))
+    found = ind_words.join(terms_in_words(per_text, ind_words), "word").select("term", "indicator_id", "label").distinct()
+    scored = per_text.join(found, "term").groupBy("row_id", "indicator_id", "label").agg((F.sum("n") * 2).cast("int").alias("score"))
     best = scored.groupBy("row_id").agg(F.min(F.struct((-F.col("score")).alias("k"), "indicator_id", "score")).alias("b"))
     return best.select("row_id", "b.indicator_id", "b.score")
 
@@ -579,14 +680,15 @@ def describe(scored: DataFrame) -> DataFrame:
     """A plain-language sentence per scored row, from the first case that
     applies: not due, behind pace, on pace, alert against target, share of the
     annual target, or no signal."""
-    pct = spanish_number(F.col("pct_expected") * 100.0, 0)
+    pct = spanish_number(F.coalesce("pct_expected", F.lit(0.0)) * 100.0, 0)
+    reached = spanish_number(F.coalesce("cumulative", "value", F.lit(0.0)))  # monthly targets have no running total
     sentence = (
         F.when(~F.coalesce("required", F.lit(True)), F.lit("No exigible este mes."))
         .when(F.col("expected") > 0,
               F.when(F.col("pct_expected") >= 1,
-                     F.concat(F.lit("Al ritmo: "), spanish_number(F.col("cumulative")), F.lit(" de "),
+                     F.concat(F.lit("Al ritmo: "), reached, F.lit(" de "),
                               spanish_number(F.col("expected")), F.lit(" esperado ("), pct, F.lit("%).")))
-              .otherwise(F.concat(F.lit("Por debajo del ritmo: "), spanish_number(F.col("cumulative")), F.lit(" de "),
+              .otherwise(F.concat(F.lit("Por debajo del ritmo: "), reached, F.lit(" de "),
                                   spanish_number(F.col("expected")), F.lit(" esperado ("), pct, F.lit("%)."))))
         .when(F.col("status").isin(scoring.RED, scoring.YELLOW), F.lit("En alerta frente a la meta."))
         .when(F.col("pct_year").isNotNull(),
@@ -637,21 +739,18 @@ def summarise_entities(spark: SparkSession, base: str) -> DataFrame:
 
 def overlay(monthly: DataFrame, snapshot: DataFrame, narr: DataFrame) -> DataFrame:
     """Fields present in the entity's latest snapshot override its monthly
-    row of that month; narratives are attached."""
-    latest = monthly.groupBy("entity").agg(F.max("period").alias("_latest"))
-    m = monthly.join(latest, "entity")
+    row of that month, which is added when missing; narratives are attached."""
     s = snapshot.select("entity", "period", *[F.col(c).alias(f"_s_{c}") for c in snapshot.columns if c not in ("entity", "period")])
-    joined = m.join(s, ["entity", "period"], "left")
-    over = {c: F.when(F.col("period") == F.col("_latest"), F.coalesce(F.col(f"_s_{c}"), F.col(c))).otherwise(F.col(c))
-            for c in monthly.columns if f"_s_{c}" in joined.columns}
+    joined = monthly.join(s, ["entity", "period"], "full")
+    over = {c: F.coalesce(F.col(f"_s_{c}"), F.col(c)) for c in monthly.columns if f"_s_{c}" in joined.columns}
     out = joined.withColumns(over).drop(*[c for c in joined.columns if c.startswith("_s_")])
-    return out.join(narr.select("entity", "headline", "first_alerts", "first_positives"), "entity", "left").drop("_latest")
+    return out.join(narr.select("entity", "headline", "first_alerts", "first_positives"), "entity", "left")
 
 
 def overlay_snapshot(spark: SparkSession, base: str) -> DataFrame:
     close = reforest.close_rows(spark, base).groupBy("entity", "period").agg(
-        F.sum("hectares").alias("hectares"), F.max("pct_target_ha").alias("pct_target_ha"),
-        F.max("status_ha").alias("status_ha"), F.bool_or("has_data").alias("has_data"))
+        F.max(F.struct("row_idx", "row_id", "hectares", "pct_target_ha", "status_ha", "has_data")).alias("last")).select(
+        "entity", "period", "last.hectares", "last.pct_target_ha", "last.status_ha", "last.has_data")
     kpis = fill_status(conform(reforest.kpi_rows(spark, base)))
     latest_kpi = kpis.groupBy("entity").agg(F.max("period").alias("period"))
     snap = (kpis.join(latest_kpi, ["entity", "period"], "left_semi").groupBy("entity", "period")
@@ -672,16 +771,9 @@ def snapshot(scored: DataFrame, valid: DataFrame, cutoff: str) -> DataFrame:
         F.coalesce("valid_periods", F.array().cast("array<string>")).alias("valid_periods"))
 
 
-def portfolio(spark: SparkSession, base: str, cutoff: str = REPORT_CUTOFF) -> DataFrame:
-    """Every program's scored rows, canonical and with statuses filled."""
-    rec = recycling.monthly_target_scores(recycling.total_level(recycling.rollup_reports(recycling.typed_reports(spark, base))))
-    rec = rec.filter(F.col("year").isNotNull() & F.col("month").isNotNull()).select(
-        "entity", F.col("measure").alias("indicator_id"), F.make_date("year", "month", F.lit(1)).alias("period"), "value",
-        F.col("target").alias("expected"), F.col("ratio").alias("pct_expected"), "status")
-    d = casework.details(spark, base)
-    spine = casework.month_spine(d)
-    muni = casework.cohort_scores(casework.first_seen_counts(d, spine), casework.core_training_municipalities(d, spine))
-    return fill_status(unified(spark, base).unionByName(conform(rec)).unionByName(conform(muni)))
+def portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """Every program's published indicators, canonical and with statuses filled."""
+    return fill_status(program_indicators(spark, base))
 
 
 def portfolio_snapshot(spark: SparkSession, base: str) -> DataFrame:

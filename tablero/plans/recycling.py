@@ -266,14 +266,14 @@ def _month_of(text: Column) -> Column:
     return F.coalesce(F.when(n.between(1, 12), n), month_from_abbr_es(text))
 
 
-# Cells that a typed purchase line is made of. Re-landed copies agree in all of them.
+# Cells that a typed purchase line is made of.
 PURCHASE_CELLS = ["row_id", "entity", "record_key", "anio", "mes", "recolector", "municipio_origen", "zona_codigo", "material",
                   *PURCHASE_NUMBERS.values()]
 
 
 def type_purchases(raw: DataFrame) -> DataFrame:
     """Typed purchase lines, one per row_id (re-landed copies collapse)."""
-    lines = raw.select(*PURCHASE_CELLS).filter(clean_text("record_key").isNotNull()).distinct()
+    lines = raw.select(*PURCHASE_CELLS).filter(clean_text("record_key").isNotNull()).dropDuplicates(["row_id"])
     typed = with_numbers(lines, {**PURCHASE_NUMBERS, "_year": "anio"})
     mes = F.upper(trim_ws("mes"))
     from_key = F.upper(trim_ws(F.get(F.split(F.col("record_key"), r"\|"), 1)))
