@@ -35,11 +35,11 @@ _COMMON_DOCS = 100  # documents that make a shingle common
 
 
 def size_bands(most: int) -> np.ndarray:
-    """Lower bounds of the size bands up to one above ``most``."""
-    bounds = [1]
-    while bounds[-1] <= most:
+    """Lower bounds of the size bands up to the second one above ``most``; a band is the same for every ``most``."""
+    bounds = [1, 2]
+    while bounds[-2] <= most:
         bounds.append(max(bounds[-1] + 1, int(bounds[-1] * _GROWTH)))
-    return np.array([*bounds, int(bounds[-1] * _GROWTH) + 1], np.int64)
+    return np.array(bounds, np.int64)
 
 
 def cell_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray, up: int) -> tuple[np.ndarray, np.ndarray]:

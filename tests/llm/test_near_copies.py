@@ -60,6 +60,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, small_group)
     assert sorted(tuple(r) for r in found.collect()) == expected(rows)
 
 
+def test_pairs_across_size_bands_are_found_from_separate_partitions(spark):
+    text = lambda name, shingles: " ".join(f"{name}{i}" for i in range(shingles + 4))
+    sizes = [(5, 6), (8, 9), (2300, 2450), (39_000, 41_000)]
+    rows = [(2 * k + i, text("abcd"[k], n), "x") for k, pair in enumerate(sizes) for i, n in enumerate(pair)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), SCHEMA)
+    assert sorted(tuple(r) for r in job.near_copies(docs).collect()) == expected(rows)
+
+
 def test_smallest_id_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, "a"), (2, text + " more", "b"), (None, text, "c"), (5, "other", "d"), (5, None, "e"), (9, text, "f")]
