@@ -3,9 +3,9 @@
 Every byte is eight binary choices. Each choice is estimated by
 Krichevsky-Trofimov counts after the last 0, 1, 2 ... bytes of the word, and
 context tree weighting mixes the estimates of all depths by how well each
-would have coded the training words. Contexts end at the start of a word, so
-each distinct word is learned and scored once. Every language has its own tree:
-a text's code first names the tree, then spells the words with it.
+would have coded the training texts. A window is a byte with the bytes before
+it, so each distinct window is learned and weighed once. Every language has its
+own tree: a text's code first names the tree, then spells the text with it.
 """
 
 from __future__ import annotations
@@ -20,57 +20,79 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import BLANKS, hashed_words, held_out, stored, text_bytes, word_spans
+from tablero.llm.common import BLANKS, hashed_words, held_out, mixed, stored, text_bytes, whole_cells
 from tablero.sources.tables import read_table
 
-DEPTH = 4  # bytes of context
-MOST_CONTEXTS = 500_000  # bytes in context to keep, the most frequent ones; about 3 choices each
+DEPTH = 4  # bytes of context, at most 7
 COMMON_WORDS = 20_000  # by which a text chooses its tree
 FREQUENT_WORDS = 500_000  # word counts sent to every executor; the others are joined
+FREQUENT_WINDOWS = 2_000_000  # window costs sent to every executor; the others are joined
 
-END = b"\n"  # the word that ends every text
-_WORDS_PER_TASK = 250_000
+_TOP = 3  # contexts of fewer bytes are weighed in one place, longer ones where their last so many bytes are
+_END = 10  # the byte that ends every text
 _SLOT_BITS = 22
 _PROBES = 16
 _ROWS = 1500
-_SALTS = np.random.default_rng(9).integers(1, 2**62, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+_SALTS = np.random.default_rng(9).integers(1, 2**62, _PROBES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FOLD = np.array([32 if BLANKS[c] else c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 
 
-def contexts(words: list[bytes], trees: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte of the words and of the blank after each, its word, and its hashed context at each depth.
+def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The window of every byte, the byte itself lowest, and the n + 1 bounds of the texts among them.
 
-    ``trees`` holds the mark of each word's tree, which all its contexts start from.
+    A text is its words, A-Z as a-z, with one blank after each, and an end.
+    Before the first byte of each word there are zeros.
     """
-    flat = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 1 for w in words])
-    inside = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own = np.empty((DEPTH + 1, len(flat)), np.uint64)
-    own[0] = np.repeat(trees, sizes)
-    for depth in range(1, DEPTH + 1):
-        before = np.zeros(len(flat), np.uint64)
-        before[depth:] = flat[:-depth]
-        own[depth] = (own[depth - 1] + np.where(inside >= depth, before, 0) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        own[depth] ^= own[depth] >> np.uint64(29)
-    return flat.astype(np.int64), np.repeat(np.arange(len(words)), sizes), own
+    raw, bounds = text_bytes(texts)
+    ends = bounds[1:] + 2 * np.arange(len(texts))
+    flat = np.empty(len(raw) + 2 * len(texts), np.uint8)
+    own = np.ones(len(flat), bool)
+    own[ends] = own[ends + 1] = False
+    flat[own], flat[ends], flat[ends + 1] = _FOLD[raw], 32, _END
+    before = np.concatenate([np.array([_END], np.uint8), flat[:-1]])
+    flat = flat[(flat != 32) | ((before != 32) & (before != _END))]
+    bounds = np.concatenate([[0], np.flatnonzero(flat == _END) + 1])
+    windows = flat.astype(np.uint64)
+    for k in range(1, DEPTH + 1):
+        windows[k:] |= flat[:-k].astype(np.uint64) << np.uint64(8 * k)
+    words = np.concatenate([[0], np.flatnonzero((flat == 32) | (flat == _END)) + 1])
+    for k in range(DEPTH):
+        at = words[:-1] + k
+        windows[at[at < words[1:]]] &= np.uint64((1 << 8 * (k + 1)) - 1)
+    return windows, bounds
 
 
-def _nodes(own: np.ndarray, byte: np.ndarray, place: int) -> np.ndarray:
-    """The node of a byte's choice number ``place``: its context and the bits already told."""
-    return own * _SALTS[(byte | 256) >> (8 - place)]
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(lo, _ROWS) for b in batches for lo in range(0, len(b), _ROWS))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows each context of each depth in counted words."""
-    for batch in batches:
-        flat, word, own = contexts(batch.column(0).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)) if len(batch) else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty((DEPTH + 1, 0), np.uint64))
-        times = batch.column(1).to_numpy(zero_copy_only=False)[word]
-        for depth in range(DEPTH + 1):
-            _, first, places = np.unique(own[depth] + flat.astype(np.uint64) * _SALTS[0], return_index=True, return_inverse=True)
-            n = np.bincount(places, times, len(first)).astype(np.int64)
-            up = own[max(0, depth - 1)][first].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), depth, np.int32)), pa.array(own[depth][first].view(np.int64)), pa.array(up), pa.array(flat[first].astype(np.int32)), pa.array(n)],
-                                             names=["depth", "context", "parent", "byte", "n"])
+    """How often each word and each window stands in the texts of each tree."""
+    for part in _slices(batches):
+        marks = part.column(1).to_numpy(zero_copy_only=False)
+        for mark in np.unique(marks):
+            texts = part.column(0).filter(pa.array(marks == mark))
+            for is_word, keys in ((True, hashed_words(texts)[0]), (False, text_windows(texts)[0])):
+                keys, n = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), is_word)), pa.array(np.full(len(keys), mark)), pa.array(keys.view(np.int64)), pa.array(n)], names=["is_word", "tree", "key", "n"])
+
+
+def count_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``tree``, ``n`` and ``hash`` of every distinct word, and the same with ``window`` of every distinct window."""
+    found = docs.select("text", "tree").mapInArrow(_count, "is_word boolean, tree long, key long, n long")
+    counts = stored(found.groupBy("is_word", "tree", "key").agg(F.sum("n").alias("n")), "text_counts")
+    return tuple(counts.where(F.col("is_word") == is_word).select("tree", F.col("key").alias(name), "n") for is_word, name in ((True, "hash"), (False, "window")))
+
+
+def _nodes(tree: np.ndarray, window: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes of each byte's eight choices: its tree, its context and the bits already told."""
+    context = (window >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8)
+    told = window & np.uint64(255) | np.uint64(256)
+    return np.concatenate([mixed(context | told >> np.uint64(8 - place)) ^ tree for place in range(8)])
+
+
+def _bits(window: np.ndarray) -> np.ndarray:
+    return np.concatenate([window >> np.uint64(7 - place) & np.uint64(1) for place in range(8)]).astype(bool)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -80,115 +102,113 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def weigh(depth: np.ndarray, context: np.ndarray, parent: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes and the probability of a one at each, when no deeper node of its context is known.
+class Level(NamedTuple):
+    """The nodes of one depth."""
+
+    nodes: np.ndarray
+    first: np.ndarray  # a choice that each node stands for
+    places: np.ndarray  # the node of each choice
+    one: np.ndarray  # each node's own estimate of a one
+    evidence: np.ndarray  # log-probability of the counted choices, all deeper nodes mixed in
+    stops: np.ndarray  # the share of its own estimate
+
+
+def weigh(tree: np.ndarray, window: np.ndarray, n: np.ndarray, depths: range, deeper: np.ndarray | None = None) -> list[Level]:
+    """The levels of counted windows; ``deeper`` is the evidence below each node of the last one, in their order.
 
     From the leaves up, a node's evidence is the mean of its own estimate's and
-    its children's. From the root down, that gives the share of each depth.
+    its children's. Windows counted 0 times change nothing.
     """
-    levels = []
-    for d in range(DEPTH + 1):
-        here = np.flatnonzero(depth == d)
-        nodes, up, bits = (np.concatenate([f(place) for place in range(8)]) for f in (
-            lambda place: _nodes(context[here], byte[here], place), lambda place: _nodes(parent[here], byte[here], place), lambda place: byte[here] >> (7 - place) & 1))
-        nodes, first, places = np.unique(nodes, return_index=True, return_inverse=True)
-        zeros, ones = (np.bincount(places, np.tile(n[here], 8) * (bits == b), len(nodes)) for b in (0, 1))
-        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-        above = np.searchsorted(levels[-1]["nodes"], up[first]) if levels else np.zeros(len(nodes), int)
-        levels.append({"nodes": nodes, "up": above, "own": own, "mixed": own, "stops": np.ones(len(nodes)), "one": (ones + 0.5) / (zeros + ones + 1)})
-    for here, below in zip(levels[-2::-1], levels[:0:-1]):
-        deeper = np.bincount(below["up"], below["mixed"], len(here["nodes"]))
-        here["mixed"] = np.logaddexp(here["own"], deeper) - np.log(2)
-        here["stops"] = np.exp(here["own"] - np.log(2) - here["mixed"])
-    told, left, chances = np.zeros(1), np.ones(1), []
-    for d, here in enumerate(levels):
-        up = here["up"] if d else np.zeros(len(here["nodes"]), int)
-        told, left = told[up] + left[up] * here["stops"] * here["one"], left[up] * (1 - here["stops"])
-        chances.append(told + left / 2)
-    return np.concatenate([x["nodes"] for x in levels]), np.concatenate(chances)
-
-
-class Tree:
-    """Probabilities of a one by node, in a hash table with a few places for each node."""
-
-    def __init__(self, nodes: np.ndarray, ones: np.ndarray):
-        self.nodes, self.ones = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.float32)
-        for probe in range(_PROBES):
-            slots = self.slots(nodes, probe)
-            free = np.flatnonzero(self.ones[slots] == 0)
-            taken = free[np.unique(slots[free], return_index=True)[1]]
-            self.nodes[slots[taken]], self.ones[slots[taken]] = nodes[taken], ones[taken]
-            nodes, ones = np.delete(nodes, taken), np.delete(ones, taken)
+    bits, times, levels = _bits(window), np.tile(n, 8), []
+    for depth in reversed(depths):
+        nodes, first, places = np.unique(_nodes(tree, window, depth), return_index=True, return_inverse=True)
+        zeros, ones = (np.bincount(places, times * (bits == b), len(nodes)) for b in (False, True))
+        own = np.where(zeros + ones > 0, _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi), 0)
+        if levels:
+            deeper = np.bincount(places[levels[-1].first], levels[-1].evidence, len(nodes))
+        evidence = own if deeper is None else np.logaddexp(own, deeper) - np.log(2)
+        stops = np.ones(len(nodes)) if deeper is None else np.exp(own - np.log(2) - evidence)
+        levels.append(Level(nodes, first, places, (ones + 0.5) / (zeros + ones + 1), evidence, stops))
+    return levels[::-1]
 
-    @staticmethod
-    def slots(nodes: np.ndarray, probe: int) -> np.ndarray:
-        return ((nodes * _SALTS[probe]) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
-    def look_up(self, nodes: np.ndarray) -> np.ndarray:
-        """The probability at each node, 0 where it is unknown."""
-        out, open_ = np.zeros(len(nodes)), np.arange(len(nodes))
-        for probe in range(_PROBES):
-            slots = self.slots(nodes[open_], probe)
-            ones = self.ones[slots]
-            same = self.nodes[slots] == nodes[open_]
-            out[open_[same]] = ones[same]
-            open_ = open_[~same & (ones > 0)]
-            if not len(open_):
-                break
-        return out
+def share_out(levels: list[Level], told: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per choice, the chance of a one told by all levels so far and the share left to deeper ones, from the root down."""
+    for level in levels:
+        told, left = told + left * (level.stops * level.one)[level.places], left * (1 - level.stops)[level.places]
+    return told, left
 
 
-def learn_tree(words: DataFrame) -> Tree:
-    """The context trees of counted words (``word``, ``n``, and ``tree``, the mark of its tree)."""
-    parts = words.select("word", "n", "tree").repartition(max(1, words.count() // _WORDS_PER_TASK))
-    found = (parts.mapInArrow(_count, "depth int, context long, parent long, byte int, n long").groupBy("depth", "context", "parent", "byte").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "depth", "context", "byte").limit(MOST_CONTEXTS).toArrow())
-    columns = [found[c].to_numpy() for c in ("depth", "context", "parent", "byte", "n")]
-    return Tree(*weigh(columns[0], columns[1].view(np.uint64), columns[2].view(np.uint64), columns[3].astype(np.int64), columns[4].astype(float)))
-
-
-def word_costs(words: list[bytes], marks: np.ndarray, tree: Tree) -> np.ndarray:
-    """Log10 probability of each word with the blank after it, in the tree of its mark."""
-    out = np.zeros(len(words))
-    for lo in range(0, len(words), 50_000):
-        part = words[lo : lo + 50_000]
-        flat, word, own = contexts(part, marks[lo : lo + 50_000])
-        chance = np.ones(len(flat))
-        for place in range(8):
-            one, unknown = np.zeros(len(flat)), np.arange(len(flat))
-            for depth in range(DEPTH, -1, -1):
-                one[unknown] = tree.look_up(_nodes(own[depth][unknown], flat[unknown], place))
-                unknown = unknown[one[unknown] == 0]
-            one[unknown] = 0.5
-            chance *= np.where(flat >> (7 - place) & 1, one, 1 - one)
-        out[lo : lo + len(part)] = np.bincount(word, np.log10(chance), len(part))
-    return out
-
-
-def _distinct(texts: pa.Array, hashes: np.ndarray, bounds: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
-    """Distinct words of each tree: hashes, lower-case bytes and marks, and which one stands at each place."""
-    of_word = np.repeat(marks, np.diff(bounds))
-    _, first, places = np.unique(hashes ^ of_word, return_index=True, return_inverse=True)
-    raw, ends = text_bytes(texts)
-    starts, stops = word_spans(raw, ends, BLANKS)
-    data = raw.tobytes().translate(_LOWER)
-    return hashes[first].view(np.int64), [data[a:b] for a, b in zip(starts[first].tolist(), stops[first].tolist())], of_word[first], places
+def _columns(cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return cells[1].view(np.uint64), cells[2].view(np.uint64), cells[3].astype(float)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (b.slice(lo, _ROWS) for b in batches for lo in range(0, len(b), _ROWS))
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The evidence of the long contexts, by the node above them."""
+    for cells in whole_cells(batches):
+        tree, window, n = _columns(cells)
+        level = weigh(tree, window, n, range(_TOP, DEPTH + 1))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(_nodes(tree, window, _TOP - 1)[level.first].view(np.int64)), pa.array(level.evidence)], names=["node", "evidence"])
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _slices(batches):
-        found = hashed_words(part.column(0))
-        hashes, words, marks, places = _distinct(part.column(0), *found, part.column(1).to_numpy(zero_copy_only=False).view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(hashes), pa.array(words, pa.binary()), pa.array(np.bincount(places, minlength=len(words)))], names=["tree", "hash", "word", "n"])
+def _costs(top: Broadcast):
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, told, left = top.value
+        for cells in whole_cells(batches):
+            tree, window, n = _columns(cells)
+            above = np.searchsorted(nodes, _nodes(tree, window, _TOP - 1))
+            one = share_out(weigh(tree, window, n, range(_TOP, DEPTH + 1)), told[above], left[above])[0]
+            cost = -np.log10(np.where(_bits(window), one, 1 - one)).reshape(8, -1).sum(0)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, cells[1:]), pa.array(cost)], names=["tree", "window", "n", "cost"])
+
+    return costs
+
+
+def window_costs(windows: DataFrame) -> DataFrame:
+    """``windows`` (``tree``, ``window``, ``n``) with ``cost``, minus the log10 probability of the byte after its context.
+
+    Windows counted 0 times get their cost, too, and change no other's.
+    """
+    cell = F.xxhash64("tree", F.shiftright("window", 8).bitwiseAND((1 << 8 * _TOP) - 1)).alias("cell")
+    cells = windows.select(cell, "tree", "window", "n").repartition("cell").sortWithinPartitions("cell")
+    deeper = cells.mapInArrow(_evidence, "node long, evidence double").groupBy("node").agg(F.sum("evidence").alias("evidence")).toArrow()
+    short = windows.groupBy("tree", F.col("window").bitwiseAND((1 << 8 * _TOP) - 1).alias("window")).agg(F.sum("n").alias("n")).toArrow()
+    order = np.argsort(deeper["node"].to_numpy().view(np.uint64))
+    tree, window, n = _columns([None, *(short[c].to_numpy() for c in ("tree", "window", "n"))])
+    levels = weigh(tree, window, n, range(_TOP), deeper["evidence"].to_numpy()[order])
+    told, left = share_out(levels, np.zeros(8 * len(n)), np.ones(8 * len(n)))
+    top = windows.sparkSession.sparkContext.broadcast((levels[-1].nodes, told[levels[-1].first], left[levels[-1].first]))
+    return cells.mapInArrow(_costs(top), "tree long, window long, n long, cost double")
+
+
+class Costs:
+    """Costs by window and tree, in a hash table with a few places for each; what finds no place is unknown."""
+
+    def __init__(self, keys: np.ndarray, costs: np.ndarray):
+        self.keys, self.costs = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.float32)
+        for probe in range(_PROBES):
+            slots = self.slots(keys, probe)
+            free = np.flatnonzero(self.costs[slots] == 0)
+            taken = free[np.unique(slots[free], return_index=True)[1]]
+            self.keys[slots[taken]], self.costs[slots[taken]] = keys[taken], costs[taken]
+            keys, costs = np.delete(keys, taken), np.delete(costs, taken)
 
+    @staticmethod
+    def slots(keys: np.ndarray, probe: int) -> np.ndarray:
+        return ((keys * _SALTS[probe]) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``tree``, ``hash``, ``word`` and ``n`` of every distinct word of each tree's texts, without the ends."""
-    return docs.select("text", "tree").mapInArrow(_words, "tree long, hash long, word binary, n long").groupBy("tree", "hash", "word").agg(F.sum("n").alias("n"))
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The cost of each key, 0 where it is unknown."""
+        out, open_ = np.zeros(len(keys)), np.arange(len(keys))
+        for probe in range(_PROBES):
+            slots = self.slots(keys[open_], probe)
+            costs = self.costs[slots]
+            same = self.keys[slots] == keys[open_]
+            out[open_[same]] = costs[same]
+            open_ = open_[~same & (costs > 0)]
+            if not len(open_):
+                break
+        return out
 
 
 class Chooser(NamedTuple):
@@ -220,30 +240,37 @@ def learn_chooser(words: DataFrame, texts: dict[int, int]) -> Chooser:
 
 
 @lru_cache(maxsize=1)
-def _sent(model: Broadcast) -> tuple[Tree, Chooser, np.ndarray, np.ndarray]:
+def _sent(model: Broadcast) -> tuple[Costs, Chooser, np.ndarray, np.ndarray]:
     return model.value
 
 
-SCORED = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+SCORED = "doc_id long, row long, tree long, n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_windows array<long>"
+
+
+def _lists(keys: np.ndarray, rare: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The rare keys of each text."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)), pa.array(keys[rare].view(np.int64)))
 
 
 def _score(model: Broadcast, ends: int, total: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, chooser, frequent, times = _sent(model)
-        end_cost = word_costs([END] * len(chooser.marks), chooser.marks, tree) + chooser.shares
+        costs, chooser, frequent, times = _sent(model)
         end_base = np.log10(ends + 0.5) - total
         for part in _slices(batches):
-            all_hashes, bounds = hashed_words(part.column(2))
-            own = chooser.choose(all_hashes, bounds)
-            hashes, words, marks, places = _distinct(part.column(2), all_hashes, bounds, chooser.marks[own])
-            at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
-            found = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
+            hashes, bounds = hashed_words(part.column(2))
+            own = chooser.choose(hashes, bounds)
+            distinct, places = np.unique(hashes.view(np.int64), return_inverse=True)
+            at = np.minimum(np.searchsorted(frequent, distinct), max(0, len(frequent) - 1))
+            found = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
             n = np.where(found, times[at] if len(frequent) else 0, 0)
             sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[places])])[bounds])
-            known, base, cost = sums(found.astype(np.int64)), sums(np.where(found, np.log10(n + 0.5) - total, 0)), sums(word_costs(words, marks, tree))
-            rare = ~found[places]
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)), pa.array(hashes[places[rare]]))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(np.diff(bounds) + 1), pa.array(known + (ends > 0)), pa.array(base + end_base), pa.array(cost + end_cost[own]), lists],
+            known, base = sums(found.astype(np.int64)), sums(np.where(found, np.log10(n + 0.5) - total, 0))
+
+            windows, edges = text_windows(part.column(2))
+            cost = costs.look_up(mixed(windows) ^ np.repeat(chooser.marks[own], np.diff(edges)))
+            spelled = np.add.reduceat(cost, edges[:-1]) if len(part) else np.empty(0)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(chooser.marks[own].view(np.int64)), pa.array(np.diff(bounds) + 1), pa.array(known + (ends > 0)), pa.array(base + end_base),
+                                              pa.array(chooser.shares[own] - spelled), _lists(hashes, ~found[places], bounds), _lists(windows, cost == 0, edges)],
                                              names=[c.split()[0] for c in SCORED.split(", ")])
 
     return score
@@ -260,7 +287,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     bit costs one bit.
     """
     training = training.select("text", F.xxhash64(F.coalesce(F.col("lang"), F.lit(""))).alias("tree"))
-    by_tree = stored(count_words(training), "tree_word_counts")
+    by_tree, windows = count_texts(training)
     words = stored(by_tree.groupBy("hash").agg(F.sum("n").alias("n")), "word_counts")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = {r.tree: r["count"] for r in training.groupBy("tree").count().collect()}
@@ -268,18 +295,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, distinct = n_words + ends, distinct + (ends > 0)
     total = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     frequent = words.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).select("hash", "n").toArrow().sort_by("hash")
-    end_rows = docs.sparkSession.createDataFrame([(bytearray(END), n, tree) for tree, n in texts.items()], "word binary, n long, tree long")
-    tree = learn_tree(by_tree.select("word", "n", "tree").unionByName(end_rows))
-    model = docs.sparkSession.sparkContext.broadcast((tree, learn_chooser(by_tree, texts), frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
+    costs = window_costs(windows).orderBy(F.desc("n"), "tree", "window").limit(FREQUENT_WINDOWS).toArrow()
+    known = Costs(mixed(costs["window"].to_numpy().view(np.uint64)) ^ costs["tree"].to_numpy().view(np.uint64), costs["cost"].to_numpy())
+    model = docs.sparkSession.sparkContext.broadcast((known, learn_chooser(by_tree, texts), frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     scored = stored(rows.mapInArrow(_score(model, ends, total), SCORED), "scored_texts")
     rare = (scored.select("row", F.explode("rare").alias("hash")).join(words, "hash", "left").groupBy("row")
             .agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - total).alias("more_base")))
+    unknown = stored(scored.select("row", "tree", F.explode("rare_windows").alias("window")).groupBy("row", "tree", "window").agg(F.count("*").alias("times")), "rare_windows")
+    asked = unknown.select("tree", "window").distinct().withColumn("n", F.lit(0).cast("long"))
+    more = unknown.join(window_costs(windows.unionByName(asked)).where("n = 0").drop("n"), ["tree", "window"]).groupBy("row").agg(F.sum(F.col("times") * F.col("cost")).alias("more_cost"))
     zero = F.lit(0)
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(more, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"), "score")
+        (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"),
+        (F.col("score") - F.coalesce("more_cost", zero)).alias("score"))
 
 
 def report_code_lengths(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,22 @@ def join_keys(df: DataFrame, keys: DataFrame, on, how: str = "left_semi") -> Dat
     return df.join(F.broadcast(keys) if short else keys, on, how)
 
 
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The columns of sorted batches, cut so that no cell is split."""
+    rest = None
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if rest:
+            columns = [np.concatenate(c) for c in zip(rest, columns)]
+        if len(columns[0]):
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
+            if last:
+                yield [c[:last] for c in columns]
+            rest = [c[last:] for c in columns]
+    if rest:
+        yield rest
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values, so that all bits depend on all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import join_keys, mixed, shingle_sets, stored
+from tablero.llm.common import join_keys, mixed, shingle_sets, stored, whole_cells
 from tablero.llm.graph import connected
 from tablero.sources.tables import read_table
 
@@ -142,22 +142,6 @@ def _sketch(common: np.ndarray):
     return sketch
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """The columns of sorted batches, cut so that no cell is split."""
-    rest = None
-    for batch in batches:
-        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if rest:
-            columns = [np.concatenate(c) for c in zip(rest, columns)]
-        if len(columns[0]):
-            last = int(np.searchsorted(columns[0], columns[0][-1]))
-            if last:
-                yield [c[:last] for c in columns]
-            rest = [c[last:] for c in columns]
-    if rest:
-        yield rest
-
-
 def _pair_rows(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Batches of (cell, a, b) rows, each pair with the smaller set first and once a batch."""
     held, n = [], 0
@@ -179,7 +163,7 @@ def _pair_rows(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBat
 def _first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All pairs of small groups (cell 0); for larger ones each member with the first, marked by their cell."""
     def found():
-        for cells, sets in _whole_cells(batches):
+        for cells, sets in whole_cells(batches):
             other = (np.diff(cells, prepend=~cells[0]) != 0) | (np.diff(sets, prepend=~sets[0]) != 0)
             cells, sets = cells[other], sets[other]
             starts = np.flatnonzero(np.diff(cells, prepend=~cells[0]))
@@ -202,7 +186,7 @@ def _remaining_pairs(most: int | None):
     ``most`` keeps that many closest ones of each set; None keeps all.
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        for cells, roots, sets, sizes, bits in _whole_cells(batches):
+        for cells, roots, sets, sizes, bits in whole_cells(batches):
             starts = np.flatnonzero(np.diff(cells, prepend=~cells[0]))
             for lo, hi in zip(starts, [*starts[1:], len(cells)]):
                 own, own_sizes, sketches = sets[lo:hi], sizes[lo:hi], _folded(bits[lo:hi])

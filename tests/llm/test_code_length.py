@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
@@ -15,14 +16,14 @@ SCHEMA = "doc_id long, text string, lang string, row string"
 TEXTS = ["the cat  sat on\tthe mat", "The dog sat", None, "", "é ß ÉÉ the", "a" * 3000, "the " * 20_000]
 
 
-def recursive_cost(word, training):
-    """Log10 probability of a word by context tree weighting over explicit dictionaries."""
+def recursive_cost(asked, training):
+    """Log10 probability of a text by context tree weighting over explicit dictionaries."""
     counts = Counter()
 
     def steps(text):
-        data = b"\0" * job.DEPTH + text + b" "
-        for i in range(job.DEPTH, len(data)):
-            for k in range(8):
+        for word in re.findall(b"[^ ]+ |\n", text):
+            data = b"\0" * job.DEPTH + word
+            for i, k in itertools.product(range(job.DEPTH, len(data)), range(8)):
                 yield [(data[i - d : i], (data[i] | 256) >> (8 - k)) for d in range(job.DEPTH + 1)], data[i] >> (7 - k) & 1
 
     for text, n in training.items():
@@ -50,14 +51,19 @@ def recursive_cost(word, training):
         a, b = counts[path[0], 0], counts[path[0], 1]
         return stop[path[0]] * (b + 0.5) / (a + b + 1) + (1 - stop[path[0]]) * one(path[1:])
 
-    return sum(math.log10(p if bit else 1 - p) for p, bit in ((one(path), bit) for path, bit in steps(word)))
+    return sum(math.log10(p if bit else 1 - p) for p, bit in ((one(path), bit) for path, bit in steps(asked)))
 
 
-def test_costs_equal_the_recursive_definition(spark):
-    training = {b"the": 9, b"then": 2, b"cat": 1, b"that": 3, b"\n": 4}
-    tree = job.learn_tree(spark.createDataFrame([(bytearray(w), n, 1) for w, n in training.items()], "word binary, n long, tree long"))
-    words = [b"the", b"thus", b"cat", b"\xc3\xa9", b"zebra"]
-    assert job.word_costs(words, np.ones(len(words), np.uint64), tree) == pytest.approx([recursive_cost(w, training) for w in words], abs=0.02)
+@pytest.mark.parametrize("frequent", [1_000_000, 2])
+def test_costs_equal_the_recursive_definition(spark, monkeypatch, frequent):
+    monkeypatch.setattr(job, "FREQUENT_WINDOWS", frequent)
+    training = {"the cat": 9, "then that": 2, "a cat sat on the mat": 3, "": 4}
+    asked = ["the cat", "cat the", "thus the zebra sat", "\u00e9 that", ""]
+    docs = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'a' lang")
+    spelled = lambda t: (t + " " if t else "").encode() + b"\n"
+    found = {r.doc_id: r.score for r in job.score_texts(docs(asked), docs([t for t, n in training.items() for _ in range(n)])).collect()}
+    counts = {spelled(t): n for t, n in training.items()}
+    assert [found[i] for i in range(len(asked))] == pytest.approx([recursive_cost(spelled(t), counts) for t in asked], abs=1e-3)
 
 
 @pytest.mark.parametrize("frequent", [1_000_000, 2])
