@@ -1,7 +1,7 @@
 """Code length of texts under a context tree model of their bytes.
 
 Every byte is eight binary choices. Each choice is estimated by
-Krichevsky-Trofimov counts after the last 0, 1, 2 ... bytes of the word, and
+Krichevsky-Trofimov counts after the last 0, 1, 2 ... bytes of the text, and
 context tree weighting mixes the estimates of all depths by how well each
 would have coded the training texts. A window is a byte with the bytes before
 it, so each distinct window is learned and weighed once. Every language has its
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablero.llm.common import BLANKS, hashed_words, held_out, mixed, stored, text_bytes, whole_cells
 from tablero.sources.tables import read_table
 
-DEPTH = 4  # bytes of context, at most 7
+DEPTH = 5  # bytes of context, at most 7
 COMMON_WORDS = 20_000  # by which a text chooses its tree
 FREQUENT_WORDS = 500_000  # word counts sent to every executor; the others are joined
 FREQUENT_WINDOWS = 2_000_000  # window costs sent to every executor; the others are joined
@@ -41,7 +41,7 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The window of every byte, the byte itself lowest, and the n + 1 bounds of the texts among them.
 
     A text is its words, A-Z as a-z, with one blank after each, and an end.
-    Before the first byte of each word there are zeros.
+    Before its first byte there are zeros.
     """
     raw, bounds = text_bytes(texts)
     ends = bounds[1:] + 2 * np.arange(len(texts))
@@ -55,10 +55,9 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     windows = flat.astype(np.uint64)
     for k in range(1, DEPTH + 1):
         windows[k:] |= flat[:-k].astype(np.uint64) << np.uint64(8 * k)
-    words = np.concatenate([[0], np.flatnonzero((flat == 32) | (flat == _END)) + 1])
     for k in range(DEPTH):
-        at = words[:-1] + k
-        windows[at[at < words[1:]]] &= np.uint64((1 << 8 * (k + 1)) - 1)
+        at = bounds[:-1] + k
+        windows[at[at < bounds[1:]]] &= np.uint64((1 << 8 * (k + 1)) - 1)
     return windows, bounds
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 from collections import Counter
@@ -21,9 +20,9 @@ def recursive_cost(asked, training):
     counts = Counter()
 
     def steps(text):
-        for word in re.findall(b"[^ ]+ |\n", text):
-            data = b"\0" * job.DEPTH + word
-            for i, k in itertools.product(range(job.DEPTH, len(data)), range(8)):
+        data = b"\0" * job.DEPTH + text
+        for i in range(job.DEPTH, len(data)):
+            for k in range(8):
                 yield [(data[i - d : i], (data[i] | 256) >> (8 - k)) for d in range(job.DEPTH + 1)], data[i] >> (7 - k) & 1
 
     for text, n in training.items():
@@ -66,6 +65,12 @@ def test_costs_equal_the_recursive_definition(spark, monkeypatch, frequent):
     assert [found[i] for i in range(len(asked))] == pytest.approx([recursive_cost(spelled(t), counts) for t in asked], abs=1e-3)
 
 
+def test_word_order_counts(spark):
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(["red fox runs"] * 20 + ["runs red fox"])], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.score for r in job.score_texts(docs, docs.where("doc_id < 20")).collect()}
+    assert found[0] > found[20] + 1
+
+
 @pytest.mark.parametrize("frequent", [1_000_000, 2])
 def test_word_statistics_equal_plain_counts(spark, monkeypatch, frequent):
     monkeypatch.setattr(job, "FREQUENT_WORDS", frequent)
