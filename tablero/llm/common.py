@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +61,19 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield rest
 
 
+def text_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Row ranges with at most about ``size`` bytes of text each, so that what is made of them stays small.
+
+    A longer text has a range of its own.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lo, before = 0, 0
+    while lo < len(texts):
+        hi = max(lo + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield lo, hi
+        lo, before = hi, int(ends[hi - 1])
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values, so that all bits depend on all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
