@@ -23,7 +23,7 @@ from tablero.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 _BYTE_PENALTY = 10.0  # below the worst piece, for each character written as bytes
-_CACHED_WORDS = 400_000
+_CACHED_BYTES = 32 << 20  # of encoded words, each with about 200 bytes of its own
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -46,6 +46,7 @@ class PieceModel:
         if any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in usual):
             raise ValueError("the model has pieces that reach over words")
         self.words: dict[str | None, bytes] = {}
+        self.cached = 0
 
     def best(self, word: str) -> list[int]:
         """Ids of the segmentation with the highest summed score; of equal ones, that with the longest last piece."""
@@ -78,11 +79,13 @@ class PieceModel:
         words: list[str | None] = []
         for part in f" {text}".split(SPACE):
             words += [*_WORD.findall(part.replace(" ", SPACE)), None]
-        if len(self.words) > _CACHED_WORDS:
+        if self.cached > _CACHED_BYTES:
             self.words.clear()
+            self.cached = 0
         for word in {w for w in words if w not in self.words}:
             ids = self.best(word) if word else [self.bytes[b] for b in SPACE.encode()]
             self.words[word] = np.array(ids, np.int32).tobytes()
+            self.cached += 200 + len(word or "") + len(self.words[word])
         return np.frombuffer(b"".join([self.words[w] for w in words[:-1]]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
@@ -103,9 +106,11 @@ def piece_ids(model: str, text: str = "text") -> Column:
     """Piece ids of each whole text; none for a null or empty one."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        own = [_model(model).encode(t or "") for t in texts.to_pylist()]
-        bounds = np.cumsum([0, *map(len, own)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *own])))
+        ids, bounds = bytearray(), [0]
+        for text in texts:
+            ids += _model(model).encode(text.as_py() or "").data
+            bounds.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return encode.asNondeterministic()(F.col(text))
 
@@ -114,7 +119,7 @@ def piece_text(model: str, ids: str = "ids") -> Column:
     """The text that each list of piece ids was made from; null for null."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if own is None else _model(model).decode(own) for own in lists.to_pylist()], pa.string())
+        return pa.array((_model(model).decode(own.values.to_pylist()) if own.is_valid else None for own in lists), pa.string())
 
     return decode.asNondeterministic()(F.col(ids))
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import NOT_ALPHANUMERIC, hashed_words, held_out, mixed, sampled, stored
+from tablero.llm.common import NOT_ALPHANUMERIC, hashed_words, held_out, mixed, sampled, stored, text_slices
 from tablero.sources.tables import read_table
 
 TRAINING_DOCS = 12_000  # the most labelled documents to learn from
@@ -31,6 +31,11 @@ _L1 = 0.3  # for one example; the penalty grows with their root, as the sums of
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Per text, the distinct slots of its words, their stems, word pairs and pairs with one word between."""
+    for lo, hi in text_slices(texts):
+        yield from _slice_features(texts.slice(lo, hi - lo))
+
+
+def _slice_features(texts: pa.Array) -> Iterator[np.ndarray]:
     words, bounds, *stems = hashed_words(texts, NOT_ALPHANUMERIC, STEMS)
     slot = lambda h: (h >> np.uint64(64 - _BITS)).astype(np.int64)
     pairs = slot(mixed(words[:-1] * np.uint64(3) + words[1:]))
@@ -86,7 +91,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     rows = stored(sampled(docs.select("doc_id", "text").join(known, "doc_id"), most), "toxicity_examples")
-    total = rows.select("text", "_toxic").repartition(1).mapInArrow(_fit, "slot long, weight double").toArrow()
+    total = rows.select("text", "_toxic", "doc_id").repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(_fit, "slot long, weight double").toArrow()
     return total["slot"].to_numpy(), total["weight"].to_numpy()
 
 
