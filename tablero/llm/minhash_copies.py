@@ -13,6 +13,7 @@ table only if one of the collections has no common half: once in 100,000 pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,9 @@ PERCENT = 80  # of the union that the intersection must reach
 
 HALVES = 12  # half keys in each of the two collections
 MINHASHES = 2  # in a half key
-# Of all minhashes, so many agree for a pair worth comparing in a large group;
-# of similar sets, fewer do once in a million pairs.
-AGREEING = 24
 
 _SMALL_GROUP = 8  # sets under one key whose pairs are all listed at once
-_BLOCK = 2000  # sets of a large group that one task compares with as many others
+_BLOCK = 1 << 20  # shingles of a large group that one task compares with as many others
 
 _TURNS = np.random.default_rng(12).integers(0, 2**63, (2, 2 * HALVES * MINHASHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -107,33 +105,6 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], names=["key", "a", "b"])
 
 
-def _across(closest: bool):
-    """Pairs of sets in different groups whose minhashes mostly agree, between the two blocks of each cell.
-
-    ``closest`` keeps for each set of the first block only the one that agrees most.
-    """
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, blocks, sets, roots, signatures in whole_cells(batches):
-            starts = np.flatnonzero(np.diff(cells, prepend=~cells[0]))
-            for lo, hi in zip(starts, [*starts[1:], len(cells)]):
-                cut = lo + int(np.searchsorted(blocks[lo:hi], 1))
-                others = slice(lo, hi) if cut == hi else slice(cut, hi)  # a block alone is compared with itself
-                own = np.frombuffer(b"".join(signatures[lo:hi]), np.uint32).reshape(hi - lo, -1)
-                a, b = [], []
-                for i in range(lo, cut):
-                    agreeing = (own[others.start - lo :] == own[i - lo]).sum(1)
-                    agreeing[roots[others] == roots[i]] = 0
-                    near = np.flatnonzero(agreeing >= AGREEING)
-                    if closest and len(near):
-                        near = near[[np.argmax(agreeing[near])]]
-                    a.append(np.full(len(near), sets[i]))
-                    b.append(sets[others][near])
-                a, b = (np.concatenate([np.empty(0, np.int64), *c]) for c in (a, b))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    return across
-
-
 def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi in text_slices(batch.column(0)):
@@ -142,29 +113,68 @@ def _own_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, bounds)), lists], names=["set_id", "shingles"])
 
 
+def _whole_sets(named: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingles of every set in ``named``, read from the document that it names."""
+    # Rows that repeat an id may have another text, so sets are named anew and once.
+    texts = join_keys(docs.select("doc_id", "text"), named.select("doc_id").distinct(), "doc_id").select("text")
+    return stored(texts.mapInArrow(_own_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "minhash_sets")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = stored(pairs.distinct(), "minhash_pairs")
     involved = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("set_id", "doc_id"), "minhash_involved")
-    # Rows that repeat an id may have another text, so sets are named anew and once.
-    texts = join_keys(docs.select("doc_id", "text"), involved.select("doc_id").distinct(), "doc_id").select("text")
-    whole = stored(texts.mapInArrow(_own_sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "minhash_sets")
+    whole = _whole_sets(involved, docs)
     side = lambda name: whole.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     close = 100 * both >= PERCENT * (F.size("of_a") + F.size("of_b") - both)
     return pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b")
 
 
-def _open_blocks(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Large groups of sets under one key that links don't connect yet, in blocks that pair up in cells of their own."""
-    own = stored(members.join(groups, members.set_id == groups.node, "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "minhash_members")
-    size = own.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high")
-    blocks = size.select("key", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks"))
-    placed = own.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-        (F.col("block") > F.col("other")).cast("int").alias("second"), "set_id", "root")
-    return cells.join(sets.select("set_id", "minhashes"), "set_id").select("cell", "second", "set_id", "root", "minhashes")
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every seeking set of a cell, one similar set of each other component in it.
+
+    An index from shingles to the cell's sets gives the intersections with all of them at once.
+    """
+    for cells, seeking, ids, roots, shingles in whole_cells(batches):
+        found = []
+        for lo, hi in pairwise([*np.flatnonzero(np.diff(cells, prepend=~cells[0])), len(cells)]):
+            cut = lo + int(np.searchsorted(seeking[lo:hi], 1))
+            sizes = np.array([len(s) for s in shingles[lo:cut]], np.int64)
+            values = np.concatenate([np.empty(0, np.int64), *shingles[lo:cut]])
+            order = np.argsort(values)
+            values, owner = values[order], np.repeat(np.arange(cut - lo), sizes)[order]
+            for i in range(cut, hi):
+                first, last = (np.searchsorted(values, shingles[i], side) for side in ("left", "right"))
+                both = np.bincount(np.concatenate([np.empty(0, np.int64), *(owner[a:b] for a, b in zip(first, last))]), minlength=cut - lo)
+                near = np.flatnonzero((100 * both >= PERCENT * (sizes + len(shingles[i]) - both)) & (roots[lo:cut] != roots[i]))
+                near = near[np.unique(roots[lo:cut][near], return_index=True)[1]]
+                found += [(ids[i], other) for other in ids[lo:cut][near]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[], []])], names=["a", "b"])
+
+
+def _links_left(pairs: DataFrame, groups: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between components of sets that met in large groups.
+
+    Sets outside the largest component of those that met seek among all of them.
+    Both sides are dealt to blocks of bounded size, so each pair of blocks is a task's work.
+    """
+    met = stored(connected(pairs.where("key != 0").select("a", "b")).select(F.col("node").alias("set_id"), F.col("root").alias("met")), "minhash_met")
+    own = stored(met.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").join(sets.select("set_id", "doc_id", "n_shingles"), "set_id")
+                 .withColumn("root", F.coalesce("root", "set_id")), "minhash_members")
+    sizes = own.groupBy("met", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("mass"))
+    blocks = lambda mass: F.ceil(mass / _BLOCK).cast("int")
+    split = stored(sizes.groupBy("met").agg(F.max(F.struct("n", "root", "mass")).alias("largest"), F.sum("mass").alias("mass"), F.count("*").alias("roots"))
+                   .where("roots > 1").select("met", F.col("largest.root").alias("largest"), blocks(F.col("mass")).alias("blocks"),
+                                              blocks(F.col("mass") - F.col("largest.mass")).alias("seeking_blocks")), "minhash_split")
+    apart = stored(own.join(split, "met"), "minhash_apart")
+    whole = apart.join(_whole_sets(apart, docs), "set_id")
+    block = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sought = whole.withColumn("own", block("blocks")).withColumn("other", every("seeking_blocks")).withColumn("seeking", F.lit(0))
+    seeking = whole.where("root != largest").withColumn("other", block("seeking_blocks")).withColumn("own", every("blocks")).withColumn("seeking", F.lit(1))
+    cells = sought.unionByName(seeking).select(F.xxhash64("met", "own", "other").alias("cell"), "seeking", "set_id", "root", "shingles")
+    return cells.repartition("cell").sortWithinPartitions("cell", "seeking").mapInArrow(_matches, "a long, b long")
 
 
 def minhash_copies(docs: DataFrame) -> DataFrame:
@@ -180,20 +190,15 @@ def minhash_copies(docs: DataFrame) -> DataFrame:
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(_sign, SIGNED), "minhash_signatures")
     sets = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("minhashes").alias("minhashes")), "minhash_first")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("minhashes").alias("minhashes")), "minhash_first")
     keys = sets.select("set_id", "minhashes").mapInArrow(_keys, "key long, set_id long")
     pairs = stored(keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_pairs, "key long, a long, b long"), "minhash_candidates")
     links = stored(_similar(pairs.select("a", "b"), sets, docs), "minhash_links")
-    groups = connected(links)
-
-    # Large groups were compared with one set only. Where that left them apart,
-    # each set is compared with the closest one elsewhere, then with all.
-    members = stored(pairs.where("key != 0").select("key", F.explode(F.array("a", "b")).alias("set_id")).distinct(), "minhash_large")
-    for closest in (True, False):
-        rest = _open_blocks(members, groups, sets).repartition("cell").sortWithinPartitions("cell", "second")
-        more = rest.mapInArrow(_across(closest), "a long, b long")
-        links = stored(links.unionByName(_similar(more, sets, docs)), "minhash_links")
-        groups = stored(connected(links), "minhash_groups")
+    groups = stored(connected(links), "minhash_groups")
+
+    # Large groups were compared with one set only; those that this left apart are compared by an index of their shingles.
+    links = stored(links.unionByName(_links_left(pairs, groups, sets, docs)), "minhash_links")
+    groups = stored(connected(links), "minhash_groups")
 
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -55,7 +55,7 @@ def expected(rows):
     return sorted((d, len(sets[d]), find(d), find(d) == d) for d in ids)
 
 
-@pytest.mark.parametrize("small_group, block", [(8, 2000), (2, 7)])
+@pytest.mark.parametrize("small_group, block", [(8, 1 << 20), (2, 900)])
 def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, small_group, block):
     monkeypatch.setattr(job, "_SMALL_GROUP", small_group)
     monkeypatch.setattr(job, "_BLOCK", block)
