@@ -138,18 +138,21 @@ def oil_cumulative_municipalities(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- clients log
 
 def client_visits(raw: DataFrame) -> DataFrame:
-    """Valid rows of the client log with their month, trip code and client.
+    """Valid rows of the client log with their date, month, trip code and client, and whether the catalog has the client.
 
     The client is the catalog name unless it is blank or 'No', else the
     new-client name; a row needs a date, a trip code and a client.
     """
     catalog = clean_text("cliente_recurrente_catalogo")
-    client = F.when(catalog.isNull() | (F.lower(catalog) == "no"), clean_text("cliente_nuevo_no_listado")).otherwise(catalog)
+    typed_in = catalog.isNull() | (F.lower(catalog) == "no")
+    client = F.when(typed_in, clean_text("cliente_nuevo_no_listado")).otherwise(catalog)
     rows = with_dates(raw, {"_ts": "fecha"}).select(
         "entity",
+        F.to_date("_ts").alias("visit_date"),
         month_start("_ts").alias("period"),
         clean_text("codigo_jornada").alias("trip_code"),
         client.alias("client"),
+        (~typed_in).alias("from_catalog"),
     )
     return rows.filter(F.col("period").isNotNull() & F.col("trip_code").isNotNull() & F.col("client").isNotNull())
 

@@ -10,7 +10,6 @@ search and the per-program snapshot with its narratives.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -771,27 +770,6 @@ def snapshot(scored: DataFrame, valid: DataFrame, cutoff: str) -> DataFrame:
         F.coalesce("valid_periods", F.array().cast("array<string>")).alias("valid_periods"))
 
 
-def portfolio(spark: SparkSession, base: str) -> DataFrame:
-    """Every program's published indicators, canonical and with statuses filled."""
-    return fill_status(program_indicators(spark, base))
-
-
-def portfolio_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The whole cross-program job: snapshots per entity plus the comparison,
-    written as JSON documents. Returns the snapshot rows."""
-    out = run_dir(spark, "portfolio")
-    # The stacked indicator table feeds the snapshot and the comparison; it
-    # is written once so both read it instead of re-planning every program.
-    scored = publish(spark, portfolio(spark, base), [f"{out}/indicadores"])
-    valid = valid_months(scored.select("entity", "period", F.lit(True).alias("has_data")), scored, REPORT_CUTOFF)
-    snap = snapshot(scored, valid, REPORT_CUTOFF)
-    latest = apply_cutoff(scored, REPORT_CUTOFF).join(latest_valid(valid), ["entity", "period"], "inner").withColumn(
-        "bucket", bucket(F.col("status"), F.col("required")))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        list(pool.map(lambda j: publish_json(*j), [(snap, f"{out}/snapshot"), (compare(latest, valid), f"{out}/comparison")]))
-    return spark.read.json(f"{out}/snapshot")
-
-
 def indicator_table_audit(spark: SparkSession, base: str) -> DataFrame:
     """Run manifest of the unified indicator table, one row per program:
     rows, months, entities, latest month and program codes."""

@@ -271,9 +271,11 @@ PURCHASE_CELLS = ["row_id", "entity", "record_key", "anio", "mes", "recolector",
                   *PURCHASE_NUMBERS.values()]
 
 
-def type_purchases(raw: DataFrame) -> DataFrame:
-    """Typed purchase lines, one per row_id (re-landed copies collapse)."""
-    lines = raw.select(*PURCHASE_CELLS).filter(clean_text("record_key").isNotNull()).dropDuplicates(["row_id"])
+def type_purchases(raw: DataFrame, once: bool = True) -> DataFrame:
+    """Typed purchase lines, one per row_id (re-landed copies collapse) unless ``once`` is off."""
+    lines = raw.select(*PURCHASE_CELLS).filter(clean_text("record_key").isNotNull())
+    if once:
+        lines = lines.dropDuplicates(["row_id"])
     typed = with_numbers(lines, {**PURCHASE_NUMBERS, "_year": "anio"})
     mes = F.upper(trim_ws("mes"))
     from_key = F.upper(trim_ws(F.get(F.split(F.col("record_key"), r"\|"), 1)))

@@ -45,18 +45,37 @@ def publish(spark: SparkSession, df: DataFrame, paths: list[str], partition_by:
 
 
 def json_safe(c: Column, dtype: T.DataType, places: int = 6) -> Column:
-    """A column made safe for JSON: NaN and infinities become null and doubles
-    round to ``places`` decimals; timestamps are written as ISO text."""
+    """A column made safe for JSON, however deeply it is nested.
+
+    NaN and infinities become null, doubles round to ``places`` decimals, and
+    timestamps are written as ISO text. Structs, arrays and map values are
+    rebuilt only where they hold such a type; null ones stay null.
+    """
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         bad = F.isnan(c) | (c == float("inf")) | (c == float("-inf"))
         return F.when(bad, F.lit(None).cast("double")).otherwise(F.bround(c, places))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+    if isinstance(dtype, T.StructType):
+        fields = [json_safe(c.getField(f.name), f.dataType, places).alias(f.name) for f in dtype.fields]
+        return F.when(c.isNotNull(), F.struct(*fields)) if fields else c
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(c, lambda x: json_safe(x, dtype.elementType, places))
+    if isinstance(dtype, T.MapType):
+        return F.transform_values(c, lambda _, v: json_safe(v, dtype.valueType, places))
     return c
 
 
+def _json_rows(df: DataFrame) -> DataFrame:
+    return df.select(*[json_safe(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+
+
 def publish_json(df: DataFrame, path: str) -> str:
     """Write one JSON document per row, keeping null fields."""
-    cols = [json_safe(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    _json_rows(df).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return path
+
+
+def publish_documents(df: DataFrame, path: str) -> DataFrame:
+    """``publish_json``, read back with the schema that was written, so that no rows still give all columns."""
+    return df.sparkSession.read.schema(_json_rows(df).schema).json(publish_json(df, path))

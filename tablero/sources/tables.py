@@ -64,19 +64,3 @@ def scan_raw_csv(spark: SparkSession, path: str, required: bool = True, multilin
           .option("multiLine", multiline).csv(path))
     df = df.toDF(*[c.strip() for c in df.columns])
     return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
-
-
-def read_published(spark: SparkSession, registry: dict[str, tuple[str, bool]]) -> dict[str, DataFrame]:
-    """Read each registered published table (name -> (path, required)); a
-    missing optional table is left out, and each row is tagged with its table."""
-    out = {}
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm = spark.sparkContext._jvm
-    for name, (path, required) in registry.items():
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        if not p.getFileSystem(conf).exists(p):
-            if required:
-                raise FileNotFoundError(path)
-            continue
-        out[name] = spark.read.parquet(path).withColumn("dataset", F.lit(name))
-    return out
