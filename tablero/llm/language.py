@@ -90,6 +90,11 @@ def forward(runs: dict[tuple[int, int], np.ndarray], size: int, n: int, chances:
     return sums
 
 
+def words_of(text: str | None) -> list[str]:
+    """Lower-case words with a letter; signs like ² and ½ alone are none."""
+    return [w for w in _WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def parts_of(word: str) -> list[str]:
     return [word[i : i + _LONGEST_WORD] for i in range(0, len(word), _LONGEST_WORD)]
 
@@ -139,7 +144,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[tuple[str, str], int] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            for word in _WORD.findall((text or "").lower()):
+            for word in words_of(text):
                 for part in parts_of(word):
                     counts[lang, part] = counts.get((lang, part), 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()), pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
@@ -174,7 +179,7 @@ def add_language(docs: DataFrame, langs: list[str], chances: np.ndarray, vocabul
         out = []
         texts = texts.to_pylist()
         for lo in range(0, len(texts), 500):
-            words = [[p for w in found for p in (parts_of(w) if len(w) > _LONGEST_WORD else (w,))] for found in (_WORD.findall((t or "").lower()) for t in texts[lo : lo + 500])]
+            words = [[p for w in found for p in (parts_of(w) if len(w) > _LONGEST_WORD else (w,))] for found in map(words_of, texts[lo : lo + 500])]
             if len(known) > _CACHED_WORDS:
                 known.clear()
                 scores[0] = scores[0][:0]
@@ -200,5 +205,4 @@ def report_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     langs, chances = learn_languages(docs.where(~held_out(2, 4)), vocabulary)
     return add_language(docs.select("doc_id", "text"), langs, chances, vocabulary).select(
-        "row.doc_id", F.crc32(F.col("row.doc_id").cast("string")).alias("crc"), "found.*").select(
-        "doc_id", (F.col("crc") % 4 == 2).alias("held_out"), "lang_pred", "score")
+        "row.doc_id", "found.*").select("doc_id", held_out(2, 4).alias("held_out"), "lang_pred", "score")

@@ -136,7 +136,8 @@ def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
         parts, new = {}, set()
         for w in missing(words):
             stem = w.rstrip(_MARKS)
-            if stem and stem[-1] < "\u0250" and stem.isalpha():
+            # A letter whose lower case ends in a mark of its own, as that of İ does, would join the marks that follow.
+            if stem and stem[-1] < "\u0250" and stem.isalpha() and stem[-1].lower().isalpha():
                 parts[w] = (stem.lower() if stem.isascii() else stem, w[len(stem) :])
                 new.update(parts[w])
             else:

@@ -35,7 +35,7 @@ def test_predictions_on_odd_rows(spark):
     rng = random.Random(3)
     text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
     rows = [(i, text(["the", "ing", "wh"]) if i % 2 else text(["ción", "que", "ar"]), "en" if i % 2 else "es", "x") for i in range(60)]
-    odd = [(100, None, "en", "n"), (101, "12 _ %", "en", "n"), (102, "", None, "n"), (None, "thewhing", None, "en"), (103, "quearción" * 9000, None, "es")]
+    odd = [(100, None, "en", "n"), (101, "12 _ %", "en", "n"), (102, "", None, "n"), (104, "² ½ ³", "de", "n"), (None, "thewhing", None, "en"), (103, "quearción" * 9000, None, "es")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, found string")
     model = learn_languages(docs, VOCABULARY)
     found = [r for r in add_language(docs, *model, VOCABULARY).select("row.*", "found.lang_pred", "found.score").collect()]

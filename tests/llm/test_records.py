@@ -7,9 +7,11 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablero.llm.records import masked_crc32c, read_records, write_records
+from tablero.llm.records import masked_crc32c, read_records, word_encoder, write_records
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DOCS = [(4, "Hello  World's\tend", 1), (1, None, 2), (2, "", 3), (None, "no id", 4), (9, "one\x1ctwo\x85three four ΑΣ é", 5),
@@ -44,6 +46,19 @@ def test_records_hold_the_ids_of_whole_texts_in_order(spark, tmp_path):
     assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:k]) for k in range(len(rows))]
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return word_encoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.text("aEéİıßΣσǅﬁ²½1٣.,;!'’-() \u0307\u0301 \t\n") | st.text(st.characters(exclude_categories=["Cs"])), min_size=1, max_size=5))
+def test_word_by_word_ids_equal_the_library(encoders, texts):
+    ours, library = encoders
+    for text, ids in zip([*texts, "İ. aİ, İ"], ours([*texts, "İ. aİ, İ"])):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_damaged_record_is_noticed(spark, tmp_path):
     manifest = write_records(spark.createDataFrame(DOCS[:1], "doc_id long, text string, n int"), str(tmp_path / "r"), VOCABULARY)
     path = f"{manifest.where('n_records > 0').first().path}.records"
