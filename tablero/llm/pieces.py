@@ -23,7 +23,7 @@ from tablero.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 _BYTE_PENALTY = 10.0  # below the worst piece, for each character written as bytes
-_CACHED_BYTES = 32 << 20  # of encoded words, each with about 200 bytes of its own
+_CACHED_BYTES = 40 << 20  # of recent words, each with about 200 bytes of its own; as many older ones are kept
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -46,6 +46,7 @@ class PieceModel:
         if any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in usual):
             raise ValueError("the model has pieces that reach over words")
         self.words: dict[str | None, bytes] = {}
+        self.older: dict[str | None, bytes] = {}
         self.cached = 0
 
     def best(self, word: str) -> list[int]:
@@ -79,12 +80,13 @@ class PieceModel:
         words: list[str | None] = []
         for part in f" {text}".split(SPACE):
             words += [*_WORD.findall(part.replace(" ", SPACE)), None]
-        if self.cached > _CACHED_BYTES:
-            self.words.clear()
-            self.cached = 0
+        if self.cached > _CACHED_BYTES:  # forgets the words that were not seen for long
+            self.older, self.words, self.cached = self.words, {}, 0
         for word in {w for w in words if w not in self.words}:
-            ids = self.best(word) if word else [self.bytes[b] for b in SPACE.encode()]
-            self.words[word] = np.array(ids, np.int32).tobytes()
+            known = self.older.get(word)
+            if known is None:
+                known = np.array(self.best(word) if word else [self.bytes[b] for b in SPACE.encode()], np.int32).tobytes()
+            self.words[word] = known
             self.cached += 200 + len(word or "") + len(self.words[word])
         return np.frombuffer(b"".join([self.words[w] for w in words[:-1]]), np.int32)
 
