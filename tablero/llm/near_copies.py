@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import join_keys, mixed, shingle_sets, stored, whole_cells
+from tablero.llm.common import join_keys, mixed, shingle_sets, stored, text_slices, whole_cells
 from tablero.llm.graph import connected
 from tablero.sources.tables import read_table
 
@@ -26,7 +26,6 @@ PERCENT = 80  # of the union that the intersection must reach
 
 SKETCHES = "doc_id long, n_shingles long, set_id long, cells array<long>, bits binary"
 
-_ROWS = 1000  # documents sketched at a time
 _GROWTH = 1.6  # of sizes from one band to the next
 _SPARE = 0.5  # cells beyond the necessary ones, as a share; that many common cells need no comparison
 _SMALL_GROUP = 8  # sets under one cell whose pairs are all listed at once
@@ -84,7 +83,8 @@ def cell_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray, up:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(lo, _ROWS) for batch in batches for lo in range(0, len(batch), _ROWS))
+    """Parts of the batches, whose last column is the text, with few bytes each."""
+    return (batch.slice(lo, hi - lo) for batch in batches for lo, hi in text_slices(batch.columns[-1]))
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:

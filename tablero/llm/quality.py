@@ -64,7 +64,9 @@ def metadata(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> np.ndarray:
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a ridge logistic regression, the last one the intercept, by Newton's method on scaled columns."""
     mean, scale = x.mean(0), x.std(0) + 1e-6
-    rows = np.column_stack([(x - mean) / scale, np.ones(len(x))])
+    rows = np.ones((len(x), x.shape[1] + 1))  # filled in place, as the tables take most of a worker's memory
+    np.subtract(x, mean, out=rows[:, :-1])
+    rows[:, :-1] /= scale
     weights, penalty = np.zeros(rows.shape[1]), np.full(rows.shape[1], ridge)
     penalty[-1] = 1e-6
     for _ in range(12):
@@ -117,6 +119,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [(*_views(*part.columns[:3]), part.column(3).to_numpy(zero_copy_only=False)) for b in batches for part in (b.slice(lo, 1000) for lo in range(0, len(b), 1000))]
     if parts:
         *views, labels = (np.concatenate(p) for p in zip(*parts))
+        parts.clear()
     else:
         views, labels = _views(*[pa.array([], pa.string())] * 3), np.empty(0)
     yield pa.RecordBatch.from_arrays([pa.array([m.tolist() for m in co_train(tuple(views), labels)], pa.list_(pa.float64()))], names=["weights"])
