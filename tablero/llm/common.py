@@ -147,10 +147,16 @@ def held_out(part: int, parts: int):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
-def sampled(df: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` rows of a larger table, and all of a smaller one, chosen by a hash of the id."""
-    share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+def sampled(df: DataFrame, rows: int, by: str | None = None) -> DataFrame:
+    """About ``rows`` rows of a larger table, and all of a smaller one, chosen by a hash of the id.
+
+    With ``by``, a column of few distinct values, that holds for the rows of each value.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) / F.lit(float(1 << 53))
+    if by is None:
+        return df.where(place < rows / max(1, df.count()))
+    sizes = df.groupBy(by).agg(F.count("*").alias("_rows"))
+    return df.join(sizes, by).where(place < rows / F.col("_rows")).drop("_rows")
 
 
 _TURN = np.uint64(0xD6E8FEB86659FD93)

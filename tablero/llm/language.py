@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,12 +22,11 @@ from sentencepiece import SentencePieceProcessor
 from tablero.llm.common import held_out, mixed, sampled, stored
 from tablero.sources.tables import read_table
 
-TRAINING_DOCS = 20_000  # the most labelled documents to learn from
+TRAINING_DOCS = 5_000  # the most labelled documents of each language to learn from
 ROUNDS = 3
-_LONGEST_PIECE = 10  # characters
-_LONGEST_WORD = 30  # characters; longer words are scored in parts of this length
 _FLOOR = 1e-7  # least probability of a character or piece
-_CACHED_WORDS = 400_000
+_CACHED_CHARS = 4_000_000  # of words whose scores a task keeps
+_BLOCK_CHARS = 200_000  # of words scored at a time, which bounds the temporary arrays
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -40,9 +39,10 @@ class Pieces:
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         texts = {model.id_to_piece(i).strip("▁").lower() for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        texts = sorted(t for t in texts if _WORD.fullmatch(t) and len(t) <= _LONGEST_PIECE)
+        texts = sorted(t for t in texts if _WORD.fullmatch(t))
+        self.longest = max(map(len, texts))
         hashes = np.zeros(len(texts), np.uint64)
-        for k in range(_LONGEST_PIECE):
+        for k in range(self.longest):
             longer = np.array([len(t) > k for t in texts])
             hashes[longer] = self.longer(hashes[longer], np.array([ord(t[k]) for t in texts if len(t) > k], np.uint64))
         order = np.argsort(hashes)
@@ -55,24 +55,30 @@ class Pieces:
         return mixed(hashes * np.uint64(31) + chars + np.uint64(1))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(hashes), np.int32)
-        maybe = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
-        out[maybe] = np.where(self.hashes[at] == hashes[maybe], at + 2, 0)
+        out = np.zeros(hashes.shape, np.int32)
+        maybe = self.maybe[hashes >> np.uint64(44)]
+        asked = hashes[maybe]
+        at = np.minimum(np.searchsorted(self.hashes, asked), len(self.hashes) - 1)
+        out[maybe] = np.where(self.hashes[at] == asked, at + 2, 0)
         return out
 
-    def runs(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length: by start and length of a run, its piece number in each word."""
+    def runs(self, words: list[str], backward: bool = False) -> Iterator[tuple[int, np.ndarray]]:
+        """For words of one length: every start with the piece numbers of the runs from there, by length and word."""
         size = len(words[0])
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), size).astype(np.uint64)
-        out = {}
-        for start in range(size):
-            hashes = np.zeros(len(words), np.uint64)
-            for n in range(1, min(_LONGEST_PIECE, size - start) + 1):
-                hashes = self.longer(hashes, chars[:, start + n - 1])
-                found = self.numbers(hashes)
-                out[start, n] = np.maximum(found, 1) if n == 1 else found
-        return out
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), size).T.astype(np.uint64)
+        step = max(1, _BLOCK_CHARS // len(words))
+        stretches = range(0, size, step)
+        for lo in reversed(stretches) if backward else stretches:
+            hi = min(size, lo + step)
+            found = np.zeros((hi - lo, min(self.longest, size), len(words)), np.int32)
+            hashes = np.zeros((hi - lo, len(words)), np.uint64)
+            for k in range(min(self.longest, size - lo)):
+                n = min(hi, size - k) - lo
+                hashes = self.longer(hashes[:n], chars[lo + k : lo + k + n])
+                found[:n, k] = self.numbers(hashes)
+            found[:, 0] = np.maximum(found[:, 0], 1)
+            for start in range(hi - 1, lo - 1, -1) if backward else range(lo, hi):
+                yield start, found[start - lo]
 
 
 @lru_cache(maxsize=1)
@@ -80,14 +86,20 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def forward(runs: dict[tuple[int, int], np.ndarray], size: int, n: int, chances: np.ndarray) -> np.ndarray:
-    """Probability of every beginning of n words, summed over all segmentations; ``chances`` is by piece and language."""
-    sums = np.zeros((size + 1, n, chances.shape[1]))
-    sums[0] = 1
-    for (start, length), piece in sorted(runs.items()):
-        used = np.flatnonzero(piece)
-        sums[start + length, used] += sums[start, used] * chances[piece[used]]
-    return sums
+def forward(pieces: Pieces, words: list[str], chance: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """Log-probability of the first 1, 2, ... characters of words of one length, summed over all segmentations.
+
+    ``chance`` gives the probability of pieces by number, 0 for number 0. Sums
+    are kept relative to the beginning before them, so words of any length keep their precision.
+    """
+    log, ahead = 0.0, None
+    for _, found in pieces.runs(words):
+        own = chance(found)
+        if ahead is not None:
+            own[:-1] += ahead[1:] / ahead[0]
+        ahead = own
+        log = log + np.log(ahead[0])
+        yield log
 
 
 def words_of(text: str | None) -> list[str]:
@@ -95,45 +107,57 @@ def words_of(text: str | None) -> list[str]:
     return [w for w in _WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
-def parts_of(word: str) -> list[str]:
-    return [word[i : i + _LONGEST_WORD] for i in range(0, len(word), _LONGEST_WORD)]
-
-
 def _by_length(words: list[str]) -> Iterator[list[int]]:
     sizes = np.array([len(w) for w in words])
     for size in np.unique(sizes):
-        for block in np.array_split(np.flatnonzero(sizes == size), max(1, int((sizes == size).sum()) // 50_000)):
+        own = np.flatnonzero(sizes == size)
+        for block in np.array_split(own, -(-len(own) * size // _BLOCK_CHARS) if size < _BLOCK_CHARS else len(own)):
             yield block.tolist()
 
 
 def word_scores(words: list[str], chances: np.ndarray, pieces: Pieces) -> np.ndarray:
-    """Log-probability of each word, of at most ``_LONGEST_WORD`` characters, in each language."""
+    """Log-probability of each word in each language; ``chances`` is by piece and language, 0 for piece 0."""
     out = np.zeros((len(words), chances.shape[1]))
     for block in _by_length(words):
-        own = [words[i] for i in block]
-        out[block] = np.log(forward(pieces.runs(own), len(own[0]), len(own), chances)[-1])
+        for log in forward(pieces, [words[i] for i in block], chances.__getitem__):
+            pass
+        out[block] = log
     return out
 
 
+def expected_uses(words: list[str], times: np.ndarray, lang: np.ndarray, chances: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """How often counted words use each piece, by piece and language, over all their segmentations."""
+    uses = np.zeros(chances.shape)
+    for block in _by_length(words):
+        own, langs = [words[i] for i in block], lang[block]
+        chance = lambda found: chances[found, langs]
+        logs = np.stack([np.zeros(len(own)), *forward(pieces, own, chance)])
+        ending = np.zeros(logs.shape)  # how often a piece starts at each place, or the word ends there
+        ending[-1] = times[block]
+        for start, found in pieces.runs(own, backward=True):
+            after = slice(start + 1, start + 1 + len(found))
+            found = found[: len(logs) - start - 1]
+            share = ending[after] * chance(found) * np.exp(logs[start] - logs[after])
+            np.add.at(uses, (found, np.broadcast_to(langs, found.shape)), share)
+            ending[start] = share.sum(0)
+    return uses
+
+
+def _even(pieces: int, langs: int) -> np.ndarray:
+    chances = np.full((pieces, langs), 1 / pieces)
+    chances[0] = 0
+    return chances
+
+
 def _expected(path: str, langs: list[str], chances: np.ndarray | None):
     """Expected uses of each piece in counted words of each language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
-        own = chances if chances is not None else np.full((pieces.size, len(langs)), 1 / pieces.size)
-        uses = np.zeros((pieces.size, len(langs)))
+        own = chances if chances is not None else _even(pieces.size, len(langs))
+        uses = np.zeros(own.shape)
         for batch in batches:
             of_lang, words, times = (c.to_pylist() for c in batch.columns)
-            of_lang, times = np.array([langs.index(x) for x in of_lang], int), np.array(times, float)
-            for block in _by_length(words):
-                runs, lang = pieces.runs([words[i] for i in block]), of_lang[block]
-                size, rows = len(words[block[0]]), np.arange(len(block))
-                before = forward(runs, size, len(block), own)[:, rows, lang]
-                after = np.zeros_like(before)
-                after[size] = times[block] / before[size]
-                for (start, length), piece in sorted(runs.items(), reverse=True):
-                    chance = np.where(piece > 0, own[piece, lang], 0)
-                    np.add.at(uses, (piece, lang), before[start] * chance * after[start + length])
-                    after[start] += chance * after[start + length]
+            uses += expected_uses(words, np.array(times, float), np.array([langs.index(x) for x in of_lang], int), own, pieces)
         piece, lang = np.nonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(lang, pa.int32()), pa.array(uses[piece, lang])], names=["piece", "lang", "n"])
 
@@ -145,14 +169,16 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], int] = {}
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
             for word in words_of(text):
-                for part in parts_of(word):
-                    counts[lang, part] = counts.get((lang, part), 0) + 1
+                counts[lang, word] = counts.get((lang, word), 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()), pa.array(counts.values(), pa.int64())], names=["lang", "word", "n"])
 
 
 def learn_languages(docs: DataFrame, vocabulary: str, most: int = TRAINING_DOCS) -> tuple[list[str], np.ndarray]:
-    """Language names and the probability of each piece in each, from ``text`` and non-null ``lang``."""
-    labelled = sampled(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), most)
+    """Language names and the probability of each piece in each, from ``text`` and non-null ``lang``.
+
+    About ``most`` documents of each language are read, so a rare one is learned as well as a common one.
+    """
+    labelled = sampled(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), most, "lang")
     words = stored(labelled.select("lang", "text").mapInArrow(_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language_words")
     langs = [r.lang for r in words.select("lang").distinct().orderBy("lang").collect()]
     chances = None
@@ -161,6 +187,7 @@ def learn_languages(docs: DataFrame, vocabulary: str, most: int = TRAINING_DOCS)
         chances = np.zeros((_pieces(vocabulary).size, len(langs)))
         chances[uses["piece"].to_numpy(), uses["lang"].to_numpy()] = uses["n"].to_numpy()
         chances = np.maximum(chances / chances.sum(0), _FLOOR)
+        chances[0] = 0
     return langs, chances if langs else np.zeros((1, 0))
 
 
@@ -168,24 +195,25 @@ def add_language(docs: DataFrame, langs: list[str], chances: np.ndarray, vocabul
     """``row`` (the document as a struct) and ``found``: its likeliest language and that one's share of the probability.
 
     Texts that are null or have no letter get ``und`` with score 0, as does
-    every text when no language was learned.
+    every text when no language was learned. Of equally likely languages the first by name is taken.
     """
     model = docs.sparkSession.sparkContext.broadcast(chances)
     known: dict[str, int] = {}
-    scores = [np.zeros((0, len(langs)))]
+    scores, held = [np.zeros((0, len(langs)))], [0]
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         out = []
         texts = texts.to_pylist()
         for lo in range(0, len(texts), 500):
-            words = [[p for w in found for p in (parts_of(w) if len(w) > _LONGEST_WORD else (w,))] for found in map(words_of, texts[lo : lo + 500])]
-            if len(known) > _CACHED_WORDS:
+            words = [words_of(text) for text in texts[lo : lo + 500]]
+            if held[0] > _CACHED_CHARS:
                 known.clear()
-                scores[0] = scores[0][:0]
+                scores[0], held[0] = scores[0][:0], 0
             new = list({w for own in words for w in own if w not in known}) if langs else []
             known.update(zip(new, range(len(known), len(known) + len(new))))
             if new:
+                held[0] += sum(map(len, new))
                 scores[0] = np.concatenate([scores[0], word_scores(new, model.value, _pieces(vocabulary))])
             for own in words:
                 if not own or not langs:
