@@ -1,8 +1,8 @@
 """Quality of documents from two views that teach each other.
 
 One classifier sees a document's content, the other its metadata and layout.
-Over some rounds each adds the unlabelled documents it is most sure of to the
-other's training rows. Both are then calibrated on labelled rows that neither
+Over some rounds each scores all unlabelled documents and gives those it is
+most sure of to the other as training rows. Both are then calibrated on labelled rows that neither
 learned from, and combined into one score for every document.
 """
 
@@ -15,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import NOT_ALPHANUMERIC, hashed_words, sampled, stored, text_bytes
+from tablero.llm.common import NOT_ALPHANUMERIC, hashed_words, join_keys, sampled, stored, text_bytes, text_slices
 from tablero.sources.tables import read_table
 
 LABELLED_DOCS = 12_000  # the most labelled documents to learn from
-UNLABELLED_DOCS = 12_000  # the most documents to take pseudo-labels from
+PSEUDO_DOCS = 2_000  # the most documents that one view labels for the other in a round
 ROUNDS = 3
 THRESHOLD = 0.5  # least score of a document worth keeping
 
 _TRIGRAMS = 256  # slots for hashed byte trigrams
 _NAMES = 16  # slots for hashed sources, and as many for languages
-_TAKEN = 0.05  # share of the unlabelled rows that a view labels in a round
+_TAKEN = 0.05  # share of all unlabelled documents that a view labels in the first round; each round adds as much
 _CHECKED = 0.25  # share of the labelled rows kept for calibration
 
 
@@ -83,9 +83,12 @@ def logit(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(x @ weights[:-1] + weights[-1], -30, 30)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
-    """Weights of both views and of their combination; a label is 1, 0 or, where there is none, -1."""
-    known, pool = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
+def fit_views(features: np.ndarray, labels: np.ndarray, learner: np.ndarray) -> list[np.ndarray]:
+    """Weights of both views and of their combination.
+
+    ``learner`` is the view that a pseudo-label is for, 0 or 1, or -1 for true labels, which both learn from.
+    """
+    views, known = (features[:, : _TRIGRAMS + 1], features[:, _TRIGRAMS + 1 :]), np.flatnonzero(learner < 0)
     if len(np.unique(labels[known])) < 2:  # nothing to tell apart
         one = 30.0 if not len(known) or labels[known[0]] else -30.0
         return [np.zeros(v.shape[1] + 1) for v in views] + [np.array([0, 0, one])]
@@ -93,20 +96,10 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     checked, known = np.split(order, [int(len(order) * _CHECKED)])
     if len(np.unique(labels[checked])) < 2 or len(np.unique(labels[known])) < 2:  # too few rows to set some aside
         checked = known = order
-    own = [(known, labels[known].astype(float)) for _ in views]
-    good = labels[known].mean()
-    for k in range(rounds + 1):
-        models = [fit_logistic(view[rows], y) for view, (rows, y) in zip(views, own)]
-        if k == rounds or not len(pool):
-            break
-        taken = []
-        for view, model, other in zip(views, models, (1, 0)):
-            ranked = pool[np.argsort(logit(view[pool], model))]
-            n = len(pool) * _TAKEN
-            bad, fine = ranked[: int(n * (1 - good))], ranked[len(ranked) - int(n * good) :]
-            own[other] = (np.concatenate([own[other][0], bad, fine]), np.concatenate([own[other][1], np.zeros(len(bad)), np.ones(len(fine))]))
-            taken += [bad, fine]
-        pool = np.setdiff1d(pool, np.concatenate(taken))
+    models = []
+    for k, view in enumerate(views):
+        rows = np.concatenate([known, np.flatnonzero(learner == k)])
+        models.append(fit_logistic(view[rows], labels[rows].astype(float)))
     logits = np.stack([logit(view[checked], model) for view, model in zip(views, models)], 1)
     return [*models, fit_logistic(logits, labels[checked].astype(float))]
 
@@ -115,28 +108,79 @@ def _views(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> tuple[np.ndar
     return content(texts), metadata(langs, sources, texts)
 
 
+def _features(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> pa.Array:
+    """Both views of each document side by side, as 32-bit floats."""
+    out = []
+    for lo, hi in text_slices(texts):
+        out += [row.tobytes() for row in np.hstack(_views(*(c.slice(lo, hi - lo) for c in (langs, sources, texts)))).astype(np.float32)]
+    return pa.array(out, pa.binary())
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(len(features), -1)
+
+
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [(*_views(*part.columns[:3]), part.column(3).to_numpy(zero_copy_only=False)) for b in batches for part in (b.slice(lo, 1000) for lo in range(0, len(b), 1000))]
+    parts = [(_matrix(b.column(0)), *(c.to_numpy() for c in b.columns[1:])) for b in batches if len(b)]
     if parts:
-        *views, labels = (np.concatenate(p) for p in zip(*parts))
+        rows = [np.concatenate(p) for p in zip(*parts)]
         parts.clear()
-    else:
-        views, labels = _views(*[pa.array([], pa.string())] * 3), np.empty(0)
-    yield pa.RecordBatch.from_arrays([pa.array([m.tolist() for m in co_train(tuple(views), labels)], pa.list_(pa.float64()))], names=["weights"])
+        yield pa.RecordBatch.from_arrays([pa.array([m.tolist() for m in fit_views(*rows)], pa.list_(pa.float64()))], names=["weights"])
+
+
+def _judged(features: DataFrame, model: list[np.ndarray]) -> DataFrame:
+    """``doc_id`` and each view's own logit, ``view0`` and ``view1``."""
+    @F.arrow_udf("struct<view0: double, view1: double>")
+    def judge(rows: pa.Array) -> pa.Array:
+        found = _matrix(rows) if len(rows) else np.empty((0, len(model[0]) + len(model[1]) - 2), np.float32)
+        own = logit(found[:, : _TRIGRAMS + 1], model[0]), logit(found[:, _TRIGRAMS + 1 :], model[1])
+        return pa.StructArray.from_arrays([pa.array(x) for x in own], ["view0", "view1"])
+
+    return features.select("doc_id", judge.asNondeterministic()("features").alias("own")).select("doc_id", "own.*")
+
+
+def surest(judged: DataFrame, share: float, good: float) -> list[DataFrame]:
+    """Per view, the ``share`` of all documents that it is most sure of: ``doc_id``, ``label`` and ``learner``, the other view.
+
+    ``good`` is the share of good documents among the labelled ones, which the labels given keep to.
+    """
+    ends = [share * (1 - good), 1 - share * good]
+    cuts = judged.agg(*(F.percentile_approx(view, ends, 100_000) for view in ("view0", "view1"))).first()
+    out = []
+    for view, cut, other in zip(("view0", "view1"), cuts, (1, 0)):
+        low, high = cut or (0.0, 0.0)  # none without documents
+        label = F.when(F.col(view) >= high, 1).when(F.col(view) <= low, 0)
+        out.append(judged.select("doc_id", label.alias("label"), F.lit(other).alias("learner")).where("label is not null"))
+    return out
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> list[np.ndarray]:
-    """Both views' weights and their combination, learned from non-null ``quality`` labels and unlabelled documents.
+    """Both views' weights and their combination, learned from non-null ``quality`` labels and all unlabelled documents.
 
-    One task learns from at most about ``LABELLED_DOCS`` and
-    ``UNLABELLED_DOCS`` rows. Without labels of both kinds every document is kept.
+    In each round both views judge every unlabelled document. One task then
+    fits them on at most about ``LABELLED_DOCS`` true labels and
+    ``PSEUDO_DOCS`` labels from each view. Without labels of both kinds every
+    document is kept, or none if all are labelled poor. Rows without an id are not learned from.
     """
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    ids = stored(docs.select("doc_id").distinct().join(known, "doc_id", "left"), "quality_labels")
-    chosen = sampled(ids.where("_quality is not null"), LABELLED_DOCS).unionByName(sampled(ids.where("_quality is null"), UNLABELLED_DOCS))
-    rows = docs.select("doc_id", "lang", "source", "text").join(F.broadcast(chosen), "doc_id")
-    found = rows.select("lang", "source", "text", F.coalesce("_quality", F.lit(-1)).alias("_quality")).repartition(1)
-    return [np.array(r.weights) for r in found.mapInArrow(_fit, "weights array<double>").collect()]
+    features = stored(docs.where("doc_id is not null").select("doc_id", F.arrow_udf(_features, "binary").asNondeterministic()("lang", "source", "text").alias("features")), "quality_features")
+    known = stored(labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")), "quality_labels")
+    labelled = features.select("doc_id").distinct().join(known, "doc_id").withColumn("learner", F.lit(-1))
+    chosen = stored(sampled(labelled, LABELLED_DOCS), "quality_rows")
+    good = chosen.agg(F.avg("label")).first()[0]
+
+    def fit(rows: DataFrame) -> list[np.ndarray]:
+        found = features.join(F.broadcast(rows), "doc_id").repartition(1).sortWithinPartitions("doc_id", "learner", "features")
+        weights = [np.array(r.weights) for r in found.select("features", "label", "learner").mapInArrow(_fit, "weights array<double>").collect()]
+        return weights or fit_views(np.hstack(_views(*[pa.array([], pa.string())] * 3)), np.empty(0), np.empty(0))
+
+    model = fit(chosen)
+    for k in range(ROUNDS if good not in (None, 0, 1) else 0):
+        judged = stored(join_keys(_judged(features, model), known, "doc_id", "left_anti"), "quality_judged")
+        rows = chosen
+        for given in surest(judged, _TAKEN * (k + 1), good):
+            rows = rows.unionByName(sampled(given, PSEUDO_DOCS))
+        model = fit(rows)
+    return model
 
 
 def add_quality(docs: DataFrame, model: list[np.ndarray]) -> DataFrame:
@@ -149,8 +193,8 @@ def add_quality(docs: DataFrame, model: list[np.ndarray]) -> DataFrame:
     @F.arrow_udf("struct<score: double, content_score: double, metadata_score: double>")
     def score(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> pa.Array:
         out = []
-        for lo in range(0, len(texts), 1000):
-            views = _views(*(c.slice(lo, 1000) for c in (langs, sources, texts)))
+        for lo, hi in text_slices(texts):
+            views = _views(*(c.slice(lo, hi - lo) for c in (langs, sources, texts)))
             logits = np.stack([logit(v, m) for v, m in zip(views, sent.value)], 1)
             out.append(1 / (1 + np.exp(-np.column_stack([logit(logits, sent.value[2]), logits]))))
         columns = np.concatenate([np.empty((0, 3)), *out]).T
@@ -160,7 +204,10 @@ def add_quality(docs: DataFrame, model: list[np.ndarray]) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that score below ``THRESHOLD``, all columns kept."""
+    """``docs`` without those that score below ``THRESHOLD``, all columns kept.
+
+    Null and empty texts are scored like others; an empty table stays empty.
+    """
     return add_quality(docs, learn_quality(docs, labels)).where(F.col("found.score") >= THRESHOLD).select("row.*")
 
 
