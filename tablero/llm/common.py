@@ -150,13 +150,14 @@ def held_out(part: int, parts: int):
 def sampled(df: DataFrame, rows: int, by: str | None = None) -> DataFrame:
     """About ``rows`` rows of a larger table, and all of a smaller one, chosen by a hash of the id.
 
-    With ``by``, a column of few distinct values, that holds for the rows of each value.
+    With ``by``, that holds for the rows of each value. It must be a column of few distinct values, like
+    languages: their sizes are sent to all tasks, so that no text moves.
     """
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) / F.lit(float(1 << 53))
     if by is None:
         return df.where(place < rows / max(1, df.count()))
     sizes = df.groupBy(by).agg(F.count("*").alias("_rows"))
-    return df.join(sizes, by).where(place < rows / F.col("_rows")).drop("_rows")
+    return df.join(F.broadcast(sizes), by).where(place < rows / F.col("_rows")).drop("_rows")
 
 
 _TURN = np.uint64(0xD6E8FEB86659FD93)
