@@ -30,7 +30,7 @@ from tablero.functions.flags import DATA_FLAG_TOKENS
 from tablero.operators import scoring
 from tablero.session import run_dir
 from tablero.sources.publish import publish, write_many, write_table
-from tablero.sources.tables import read_table
+from tablero.sources.tables import landed_once, read_table
 
 # Roll-up rule per territory-report column.
 MEAN_COLUMNS = ["mujeres_activas", "mujeres_actividades", "mujeres_comercializacion",
@@ -275,7 +275,7 @@ def type_purchases(raw: DataFrame, once: bool = True) -> DataFrame:
     """Typed purchase lines, one per row_id (re-landed copies collapse) unless ``once`` is off."""
     lines = raw.select(*PURCHASE_CELLS).filter(clean_text("record_key").isNotNull())
     if once:
-        lines = lines.dropDuplicates(["row_id"])
+        lines = landed_once(lines)
     typed = with_numbers(lines, {**PURCHASE_NUMBERS, "_year": "anio"})
     mes = F.upper(trim_ws("mes"))
     from_key = F.upper(trim_ws(F.get(F.split(F.col("record_key"), r"\|"), 1)))
@@ -372,8 +372,7 @@ def top_dimensions(spark: SparkSession, base: str) -> DataFrame:
 
 def number_audit(raw: DataFrame) -> DataFrame:
     """Per distinct row_id, the number columns whose non-blank cell failed."""
-    lines = raw.dropDuplicates(["row_id"])
-    return with_rejected(lines, list(PURCHASE_NUMBERS.values())).select("row_id", "rejected")
+    return with_rejected(landed_once(raw), list(PURCHASE_NUMBERS.values())).select("row_id", "rejected")
 
 
 def locale_number_audit(spark: SparkSession, base: str) -> DataFrame:

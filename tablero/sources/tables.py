@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablero.session import run_dir
+
 # Landing columns every raw table carries.
 LANDING_COLUMNS = ["row_id", "entity", "row_idx", "loaded_at"]
 
@@ -40,6 +42,24 @@ def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def landed_once(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """One row per ``row_id``, for logs whose rows are sometimes landed again under their old id.
+
+    Such rows are few. The ids alone are counted first and the repeated ones
+    written as a list, so that only their rows are shuffled and all others pass
+    straight through. A list of more than ``most`` ids is too long to send to
+    every task; then all rows are shuffled by id.
+    """
+    path = run_dir(df.sparkSession, "landed_twice")
+    df.groupBy("row_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("row_id").alias("_again")).write.parquet(path)
+    again = df.sparkSession.read.parquet(path)
+    if again.count() > most:
+        return df.dropDuplicates(["row_id"])
+    repeated = F.col("row_id").eqNullSafe(F.col("_again"))
+    return df.join(F.broadcast(again), repeated, "left_anti").unionByName(
+        df.join(F.broadcast(again), repeated, "left_semi").dropDuplicates(["row_id"]))
+
+
 def sheet_columns(df: DataFrame) -> list[str]:
     """Columns that came from the sheet itself (all but the landing ones)."""
     return [c for c in df.columns if c not in LANDING_COLUMNS]

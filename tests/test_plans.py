@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablero.plans import casework, landing, oil, portfolio, recycling, school
+from tablero.sources.tables import landed_once, read_table
 
 
 def _plan(df) -> str:
@@ -39,3 +40,14 @@ def test_rollup_is_one_aggregate(spark, small):
     formatted = recycling.territory_zone_rollup(spark, small)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "Expand" in formatted  # both levels from one grouping-sets aggregate
+
+
+def test_only_purchases_landed_twice_are_shuffled(spark, odd):
+    raw = read_table(spark, odd, "recycling_purchases")
+    once = landed_once(raw)
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") == 1 and plan.count("Aggregate") == 1
+    assert plan.index("Aggregate") > plan.index("Join LeftAnti")  # the aggregate stands over the repeated rows alone
+    want = sorted(map(str, raw.dropDuplicates(["row_id"]).select("row_id").collect()))
+    assert sorted(map(str, once.select("row_id").collect())) == want and len(want) < raw.count()
+    assert sorted(map(str, landed_once(raw, most=0).select("row_id").collect())) == want
