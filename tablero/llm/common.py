@@ -19,7 +19,7 @@ BROADCAST_ROWS = 2_000_000
 # Marks the bytes that part words: blank and the control characters tab to return.
 BLANKS = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
-_BLOCK = 1 << 21  # bytes hashed at a time, which bounds the temporary arrays
+_BLOCK = 1 << 18  # bytes hashed at a time, which bounds the temporary arrays (eight bytes for each)
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LETTERS[65:91] = _LETTERS[97:123]  # A-Z count as a-z
@@ -61,6 +61,9 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield rest
 
 
+SMALL_SLICE = 1 << 19  # bytes of text at a time where much is made of every byte
+
+
 def text_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Row ranges with at most about ``size`` bytes of text each, so that what is made of them stays small.
 

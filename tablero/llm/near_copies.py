@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import join_keys, mixed, shingle_sets, stored, text_slices, whole_cells
+from tablero.llm.common import SMALL_SLICE, join_keys, mixed, shingle_sets, stored, text_slices, whole_cells
 from tablero.llm.graph import connected
 from tablero.sources.tables import read_table
 
@@ -82,9 +82,9 @@ def cell_keys(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray, up:
     return keys[order][taken], owner[taken]
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches, whose last column is the text, with few bytes each."""
-    return (batch.slice(lo, hi - lo) for batch in batches for lo, hi in text_slices(batch.columns[-1]))
+def _slices(batches: Iterator[pa.RecordBatch], size: int = SMALL_SLICE) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches, whose last column is the text, with at most about ``size`` bytes of it each."""
+    return (batch.slice(lo, hi - lo) for batch in batches for lo, hi in text_slices(batch.columns[-1], size))
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -108,8 +108,8 @@ def _folded(sketches: list[bytes]) -> np.ndarray:
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several documents of a batch share, with their count."""
-    for part in _slices(batches):
+    """Shingles that several documents of a slice share, with their count; larger slices find more of them."""
+    for part in _slices(batches, 4 * SMALL_SLICE):
         values, counts = np.unique(shingle_sets(part.column(0), WORDS)[0], return_counts=True)
         several = counts > 2
         yield pa.RecordBatch.from_arrays([pa.array(values[several].view(np.int64)), pa.array(counts[several])], names=["shingle", "n"])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import NOT_ALPHANUMERIC, hashed_words, join_keys, sampled, stored, text_bytes, text_slices
+from tablero.llm.common import NOT_ALPHANUMERIC, SMALL_SLICE, hashed_words, join_keys, sampled, stored, text_bytes, text_slices
 from tablero.sources.tables import read_table
 
 LABELLED_DOCS = 12_000  # the most labelled documents to learn from
@@ -111,7 +111,7 @@ def _views(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> tuple[np.ndar
 def _features(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> pa.Array:
     """Both views of each document side by side, as 32-bit floats."""
     out = []
-    for lo, hi in text_slices(texts):
+    for lo, hi in text_slices(texts, SMALL_SLICE):
         out += [row.tobytes() for row in np.hstack(_views(*(c.slice(lo, hi - lo) for c in (langs, sources, texts)))).astype(np.float32)]
     return pa.array(out, pa.binary())
 
@@ -193,7 +193,7 @@ def add_quality(docs: DataFrame, model: list[np.ndarray]) -> DataFrame:
     @F.arrow_udf("struct<score: double, content_score: double, metadata_score: double>")
     def score(langs: pa.Array, sources: pa.Array, texts: pa.Array) -> pa.Array:
         out = []
-        for lo, hi in text_slices(texts):
+        for lo, hi in text_slices(texts, SMALL_SLICE):
             views = _views(*(c.slice(lo, hi - lo) for c in (langs, sources, texts)))
             logits = np.stack([logit(v, m) for v, m in zip(views, sent.value)], 1)
             out.append(1 / (1 + np.exp(-np.column_stack([logit(logits, sent.value[2]), logits]))))
