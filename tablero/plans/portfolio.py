@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablero.functions import clean_text, fold, make_period, period_key, search_form, trim_ws
 from tablero.operators import scoring
 from tablero.operators.conform import audit_tables
+from tablero.operators.joins import shuffled_join
 from tablero.plans import casework, oil, recycling, reforest, school
 from tablero.session import run_dir
 from tablero.sources.publish import publish, publish_json
@@ -616,7 +617,7 @@ def match_texts(texts: DataFrame, indicators: DataFrame) -> DataFrame:
     names = indicators.select("indicator_id", fold(F.coalesce("label", F.lit(""))).alias("label")).distinct()
     ind_words = names.select("*", F.explode(F.split(F.concat_ws(" ", "label", fold(F.col("indicator_id"))), blank)).alias("word"))
     found = ind_words.join(terms_in_words(per_text, ind_words), "word").select("term", "indicator_id", "label").distinct()
-    scored = per_text.join(found, "term").groupBy("row_id", "indicator_id", "label").agg((F.sum("n") * 2).cast("int").alias("score"))
+    scored = shuffled_join(per_text, found, "term").groupBy("row_id", "indicator_id", "label").agg((F.sum("n") * 2).cast("int").alias("score"))
     best = scored.groupBy("row_id").agg(F.min(F.struct((-F.col("score")).alias("k"), "indicator_id", "score")).alias("b"))
     return best.select("row_id", "b.indicator_id", "b.score")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tablero.plans import casework, landing, oil, portfolio, recycling, school
@@ -51,3 +53,7 @@ def test_only_purchases_landed_twice_are_shuffled(spark, odd):
     want = sorted(map(str, raw.dropDuplicates(["row_id"]).select("row_id").collect()))
     assert sorted(map(str, once.select("row_id").collect())) == want and len(want) < raw.count()
     assert sorted(map(str, landed_once(raw, most=0).select("row_id").collect())) == want
+
+
+def test_terms_of_all_texts_are_never_broadcast(spark, small):
+    assert re.search(r"SortMergeJoin \[term#\d+\], \[term#", _plan(portfolio.match_indicators(spark, small)))
