@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions import clean_collapsed, make_period
+from tablero.operators.joins import shuffled_join
 from tablero.plans import casework, oil, portfolio, recycling, reforest, school
 from tablero.session import run_dir
 from tablero.sources.publish import publish_documents
@@ -95,7 +96,7 @@ def latest_briefings(sheets: DataFrame, months: DataFrame, notes: DataFrame) ->
     wanted = sheets.select("program", "entity", "latest_period", F.to_date(F.concat("latest_period", F.lit("-01"))).alias("period"))
     row = months.join(wanted, ["entity", "period"], "left_semi").groupBy("entity").agg(
         F.min_by(F.struct("place", "headlines", "totals"), F.struct("place")).alias("row"))
-    found = wanted.join(row, "entity", "left").withColumn("row_id", F.col("row.place.row_id")).join(notes, ["entity", "row_id"], "left")
+    found = shuffled_join(wanted.join(row, "entity", "left").withColumn("row_id", F.col("row.place.row_id")), notes, ["entity", "row_id"], "left")
     empty = lambda c, of, kind: F.coalesce(F.col(of), F.array().cast(kind)).alias(c)
     return found.select("program", "entity", "latest_period", empty("headlines", "row.headlines", FIGURES), empty("notes", "notes", "array<string>"),
                         empty("totals", "row.totals", FIGURES))

@@ -134,7 +134,7 @@ def fact_sheets(indicators: DataFrame, cutoff: str = REPORT_CUTOFF) -> DataFrame
         return F.sort_array(F.collect_list(F.when(F.col("bucket") == name, F.col("indicator_id"))))
 
     known = F.col("indicator_id").isNotNull()
-    latest = rows.join(months, ["entity", "period"]).groupBy("entity", "first_period", "period", "periods").agg(
+    latest = shuffled_join(rows, months, ["entity", "period"]).groupBy("entity", "first_period", "period", "periods").agg(
         ids("alert").alias("alerts"), ids("positive").alias("positives"), ids("neutral").alias("neutral"),
         F.sort_array(F.collect_list(F.when(known, F.struct("indicator_id", "value")))).alias("figures"))
     return latest.select(program_of(F.col("entity")).alias("program"), "entity", "first_period", period_key("period").alias("latest_period"),

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tablero.plans import casework, landing, oil, portfolio, recycling, school
+from tablero.plans import briefings, casework, landing, oil, portfolio, recycling, school
 from tablero.sources.tables import landed_once, read_table
 
 
@@ -57,3 +57,19 @@ def test_only_purchases_landed_twice_are_shuffled(spark, odd):
 
 def test_terms_of_all_texts_are_never_broadcast(spark, small):
     assert re.search(r"SortMergeJoin \[term#\d+\], \[term#", _plan(portfolio.match_indicators(spark, small)))
+
+
+def _stored_indicators(spark, path):
+    spark.range(3).selectExpr(
+        "'edu' AS program", "concat('edu-', id) AS entity", "'i1' AS indicator_id", "DATE'2026-01-01' AS period", "1D AS value", "1D AS cumulative",
+        "2D AS expected", "0.5D AS pct_expected", "0.5D AS pct_year", "true AS required", "'red' AS status", "'one' AS name").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_indicator_rows_and_notes_are_never_broadcast(spark, small, tmp_path):
+    sheets = portfolio.fact_sheets(_stored_indicators(spark, f"{tmp_path}/indicators"))
+    assert re.search(r"SortMergeJoin \[entity#\d+, period#\d+\]", _plan(sheets))
+    months = briefings.month_facts(school.typed_close(spark, small), briefings.HEADLINES["edu"])
+    plan = _plan(briefings.latest_briefings(sheets, months, briefings.written_notes(spark, small)))
+    assert re.search(r"SortMergeJoin \[entity#\d+, row_id#\d+L\]", plan)
+    assert sheets.count() == 3
