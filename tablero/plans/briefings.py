@@ -150,7 +150,7 @@ def portfolio_snapshot(spark: SparkSession, base: str) -> DataFrame:
     scored = portfolio.fill_status(portfolio.program_indicators(spark, base))
     docs = entity_snapshots(scored, program_months(spark, base, purchases=True), written_notes(spark, base), portfolio.REPORT_CUTOFF)
     valid = portfolio.valid_months(scored.select("entity", "period", F.lit(True).alias("has_data")), scored, portfolio.REPORT_CUTOFF)
-    latest = scored.join(portfolio.latest_valid(valid), ["entity", "period"]).withColumn("bucket", portfolio.bucket(F.col("status"), F.col("required")))
+    latest = shuffled_join(scored, portfolio.latest_valid(valid), ["entity", "period"]).withColumn("bucket", portfolio.bucket(F.col("status"), F.col("required")))
     with ThreadPoolExecutor(max_workers=2) as pool:
         jobs = [(docs, f"{out}/snapshot"), (portfolio.compare(latest, valid), f"{out}/comparison")]
         return list(pool.map(lambda job: publish_documents(*job), jobs))[0]
