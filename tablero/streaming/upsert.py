@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.plans.oil import monthly_collection, type_trips
+from tablero.streaming.files import read_files
 
 MONTHLY_COLUMNS = ["entity", "period", "valid_rows", "trip_codes", "municipalities", "properties", "oil_liters",
                    "water_liters", "any_trip"]
@@ -74,11 +75,13 @@ def merge_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 
 def upsert_monthly_collection(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                              files_per_trigger: int = 1) -> DataFrame:
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Process every trip file now in ``folder`` and return the current
-    monthly table. Calling again with the same checkpoint resumes."""
-    schema = spark.read.parquet(folder).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    monthly table. Calling again with the same checkpoint resumes.
+
+    Each micro-batch reads the touched months again from all landed trips, so
+    all files make one batch unless ``files_per_trigger`` limits it."""
+    stream = read_files(spark, folder, files_per_trigger)
     q = (stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, target))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

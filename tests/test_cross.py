@@ -184,3 +184,12 @@ def test_first_seen_counts_match_brute_force(spark, odd):
         total = int(((first.entity == ent) & (first.period <= per)).sum())
         assert got[(ent, per, "pirdes")] == (new, total)
     assert len([k for k in got if k[2] == "pirdes"]) == len(months)
+
+
+def test_streams_take_all_waiting_files_in_one_batch(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/oil_trips.parquet").repartition(3).write.parquet(f"{tmp_path}/in")
+    assert len(spark.read.parquet(f"{tmp_path}/in").inputFiles()) == 3
+    land_raw_logs(spark, {"oil_trips": f"{tmp_path}/in"}, f"{tmp_path}/landed", f"{tmp_path}/landing")
+    upsert_monthly_collection(spark, f"{tmp_path}/in", f"{tmp_path}/monthly", f"{tmp_path}/upsert")
+    assert sorted(p.name for p in tmp_path.glob("upsert/commits/[0-9]*")) == ["0"]
+    assert len(list(tmp_path.glob("landing/offsets/[0-9]*"))) <= 2  # the second one only lets the state settle
