@@ -81,7 +81,7 @@ def test_snapshot_document(spark, tmp_path):
 
 def test_nested_values_are_safe_for_json(spark, tmp_path):
     nan, inf = float("nan"), float("inf")
-    row = spark.range(1).select(
+    row = spark.range(0, 1, 1, 1).select(  # one partition, so one file
         F.lit(nan).alias("top"), F.array(F.lit(1.23456789), F.lit(inf)).alias("list"), F.create_map(F.lit("k"), F.lit(-inf)).alias("map"),
         F.array(F.struct(F.lit(nan).alias("x"), F.lit("2026-02-03 04:05:06").cast("timestamp_ntz").alias("at"))).alias("deep"),
         F.lit(None).cast("struct<x:double>").alias("none"))
