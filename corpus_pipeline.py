@@ -11,32 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablero.llm import decontaminate, exact_copies, near_copies, pieces, quality
-from tablero.llm.common import stored
+from tablero.llm.common import in_small_batches, stored
 from tablero.sources.tables import read_table
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the documents that the quality classifier accepts."""
+    in_small_batches(spark)
     return quality.drop_poor(docs, read_table(spark, base, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
+    in_small_batches(spark)
     return exact_copies.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps one document of each group of near-equal texts."""
+    in_small_batches(spark)
     return near_copies.drop_near_copies(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the documents without benchmark passages."""
+    in_small_batches(spark)
     return decontaminate.drop_contaminated(docs, read_table(spark, base, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Adds the piece ids of every text."""
+    in_small_batches(spark)
     return pieces.add_piece_ids(docs)
 
 

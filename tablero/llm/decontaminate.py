@@ -7,6 +7,7 @@ offsets of the original text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import stored, text_bytes, word_spans
+from tablero.llm.common import SMALL_SLICE, stored, text_bytes, text_slices, word_spans
 from tablero.sources.tables import read_table
 
 WINDOW = 13  # words
@@ -103,14 +104,16 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
                       "spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))})
 
     @F.arrow_udf(f"struct<{FOUND}>")
-    def find(texts: pa.Array) -> pa.Array:
-        texts = [t or "" for t in texts.to_pylist()]
-        hits = [[] for _ in texts]
-        for block in blocks:
-            found = _automaton(block)
-            for text, own in zip(texts, hits):
-                own.extend(_hits(_padded(text)[0], found))
-        return pa.array(map(_summary, texts, hits), kind)
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            hits = [[] for _ in range(len(batch))]
+            for block in blocks:
+                found = _automaton(block)
+                for text, own in zip(batch, hits):
+                    own.extend(_hits(_padded(text.as_py() or "")[0], found))
+            for lo, hi in text_slices(batch, SMALL_SLICE):
+                texts = [t or "" for t in batch.slice(lo, hi - lo).to_pylist()]
+                yield pa.array(map(_summary, texts, hits[lo:hi]), kind)
 
     return docs.select(F.struct("*").alias("row"), find.asNondeterministic()(F.col("text")).alias("found"))
 
