@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -19,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tablero.llm.common import SMALL_SLICE, text_slices
 from tablero.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 _BYTE_PENALTY = 10.0  # below the worst piece, for each character written as bytes
-_CACHED_BYTES = 40 << 20  # of recent words, each with about 200 bytes of its own; as many older ones are kept
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_CACHED_BYTES = 20 << 20  # of recent words, each with about 200 bytes of its own; as many older ones are kept
+_DECODED_ROWS = 200  # at a time
+_WORD = re.compile(" *[^ ]+| +")
 
 
 class PieceModel:
@@ -38,19 +43,26 @@ class PieceModel:
         self.text = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in usual} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.automaton = ahocorasick.Automaton()
         for i in usual:
-            piece = model.id_to_piece(i)
+            piece = model.id_to_piece(i).replace(SPACE, " ")
             self.automaton.add_word(piece, (len(piece), model.get_score(i), i))
         self.automaton.make_automaton()
+        self.characters = {p for p in self.automaton if len(p) == 1}
         self.fallback = min(model.get_score(i) for i in usual) - _BYTE_PENALTY
         # Pieces hold spaces only in front, so words are encoded one by one.
         if any(SPACE in model.id_to_piece(i).lstrip(SPACE) for i in usual):
             raise ValueError("the model has pieces that reach over words")
+        self.forget()
+
+    def forget(self) -> None:
+        """Frees the memory of the words encoded so far."""
         self.words: dict[str | None, bytes] = {}
         self.older: dict[str | None, bytes] = {}
         self.cached = 0
 
     def best(self, word: str) -> list[int]:
         """Ids of the segmentation with the highest summed score; of equal ones, that with the longest last piece."""
+        if self.characters.issuperset(word):
+            return self._best_of_pieces(word)
         scores, backs = [0.0], [(0, 0)]
         found = self.automaton.iter(word)
         end, value = next(found, (len(word), None))
@@ -70,6 +82,22 @@ class PieceModel:
             at -= size
         return ids[::-1]
 
+    def _best_of_pieces(self, word: str) -> list[int]:
+        """``best`` of a word whose characters are all pieces themselves, so that none is ever written as bytes."""
+        scores = [-inf] * len(word) + [0.0]  # up to each character; the last one is that before the first
+        backs: list[tuple] = [()] * len(word)
+        for end, value in self.automaton.iter(word):
+            score = scores[end - value[0]] + value[1]
+            if score > scores[end]:
+                scores[end] = score
+                backs[end] = value
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            size, _, piece = backs[at]
+            ids.append(piece)
+            at -= size
+        return ids[::-1]
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, with a space put before it as the model expects.
 
@@ -79,13 +107,13 @@ class PieceModel:
             return np.empty(0, np.int32)
         words: list[str | None] = []
         for part in f" {text}".split(SPACE):
-            words += [*_WORD.findall(part.replace(" ", SPACE)), None]
+            words += [*_WORD.findall(part), None]
         if self.cached > _CACHED_BYTES:  # forgets the words that were not seen for long
             self.older, self.words, self.cached = self.words, {}, 0
         for word in {w for w in words if w not in self.words}:
             known = self.older.get(word)
             if known is None:
-                known = np.array(self.best(word) if word else [self.bytes[b] for b in SPACE.encode()], np.int32).tobytes()
+                known = array("i", self.best(word) if word else [self.bytes[b] for b in SPACE.encode()]).tobytes()
             self.words[word] = known
             self.cached += 200 + len(word or "") + len(self.words[word])
         return np.frombuffer(b"".join([self.words[w] for w in words[:-1]]), np.int32)
@@ -107,12 +135,16 @@ def default_model() -> str:
 def piece_ids(model: str, text: str = "text") -> Column:
     """Piece ids of each whole text; none for a null or empty one."""
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, bounds = bytearray(), [0]
-        for text in texts:
-            ids += _model(model).encode(text.as_py() or "").data
-            bounds.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _model(model)
+        try:
+            for texts in batches:
+                for lo, hi in text_slices(texts, SMALL_SLICE):
+                    ids = [pieces.encode(text or "") for text in texts.slice(lo, hi - lo).to_pylist()]
+                    bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+        finally:
+            pieces.forget()  # Spark keeps the process for later tasks, which may need the memory
 
     return encode.asNondeterministic()(F.col(text))
 
@@ -120,8 +152,11 @@ def piece_ids(model: str, text: str = "text") -> Column:
 def piece_text(model: str, ids: str = "ids") -> Column:
     """The text that each list of piece ids was made from; null for null."""
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array((_model(model).decode(own.values.to_pylist()) if own.is_valid else None for own in lists), pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for lo in range(0, len(lists), _DECODED_ROWS):
+                part = lists.slice(lo, _DECODED_ROWS)
+                yield pa.array([_model(model).decode(own) if own is not None else None for own in part.to_pylist()], pa.string())
 
     return decode.asNondeterministic()(F.col(ids))
 

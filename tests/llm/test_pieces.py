@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tablero.llm.pieces import PieceModel, add_piece_ids, default_model, piece_text
+from tablero.llm.pieces import PieceModel, _model, add_piece_ids, default_model, piece_text
 
 TEXTS = ["Hello  world", "étionment the nation's 語 x\n y", " leading and trailing ", "▁sign ▁▁ it self", "   ", "a" * 50, "tab\tand\x00null 😀", ""]
 
@@ -30,6 +32,27 @@ def test_best_segmentation_equals_the_library(model, data_dir):
         assert sum(scores[i] for i in ours) == sum(scores[i] for i in theirs) and len(ours) == len(theirs)
 
 
+def test_words_of_known_characters_take_the_short_way(model):
+    """Both ways give the same ids; without ``characters`` every word takes the long one."""
+    words = [" the", "nation", " unbelievably", "  entstellung", " x" + "ab" * 40, "été"]
+    short = [model._best_of_pieces(w) for w in words]
+    assert all(model.characters.issuperset(w) for w in words)
+    known, model.characters = model.characters, set()
+    try:
+        assert [model.best(w) for w in words] == short
+    finally:
+        model.characters = known
+
+
+def test_a_task_frees_its_words(spark):
+    """Python processes outlive their tasks, so what they keep is missing in later ones."""
+    held = F.arrow_udf(lambda texts: pa.array([len(_model(default_model()).words)] * len(texts), pa.int64()), "long").asNondeterministic()
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(50)], "doc_id long, text string").coalesce(1)
+    for _ in range(3):
+        add_piece_ids(docs).write.format("noop").mode("overwrite").save()
+        assert {r.n for r in docs.select(held("text").alias("n")).collect()} == {0}
+
+
 @settings(deadline=None)
 @given(st.text(st.characters(exclude_categories=["Cs"])) | st.sampled_from(TEXTS))
 def test_round_trip(model, text):
