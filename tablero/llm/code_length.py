@@ -20,13 +20,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablero.llm.common import BLANKS, hashed_words, held_out, mixed, stored, text_bytes, whole_cells
+from tablero.llm.common import BLANKS, hashed_words, held_out, mixed, stored, stored_batches, text_bytes, whole_cells
+from tablero.session import run_dir
 from tablero.sources.tables import read_table
 
 DEPTH = 5  # bytes of context, at most 7
 COMMON_WORDS = 20_000  # by which a text chooses its tree
 FREQUENT_WORDS = 500_000  # word counts sent to every executor; the others are joined
-FREQUENT_WINDOWS = 2_000_000  # window costs sent to every executor; the others are joined
+FREQUENT_WINDOWS = 2_000_000  # window costs that every executor reads; the others are joined
 
 _TOP = 3  # contexts of fewer bytes are weighed in one place, longer ones where their last so many bytes are
 _END = 10  # the byte that ends every text
@@ -138,27 +139,79 @@ def share_out(levels: list[Level], told: np.ndarray, left: np.ndarray) -> tuple[
     return told, left
 
 
-def _columns(cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return cells[1].view(np.uint64), cells[2].view(np.uint64), cells[3].astype(float)
+def _at(depth: int):
+    """The place where the windows of a tree meet that share their last ``depth`` bytes of context."""
+    return F.xxhash64("tree", F.shiftright("window", 8).bitwiseAND((1 << 8 * depth) - 1)).alias("cell")
 
 
-def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The evidence of the long contexts, by the node above them."""
-    for cells in whole_cells(batches):
-        tree, window, n = _columns(cells)
-        level = weigh(tree, window, n, range(_TOP, DEPTH + 1))[0]
-        yield pa.RecordBatch.from_arrays([pa.array(_nodes(tree, window, _TOP - 1)[level.first].view(np.int64)), pa.array(level.evidence)], names=["node", "evidence"])
+def _cells(windows: DataFrame, depth: int, deeper: DataFrame | None = None) -> DataFrame:
+    """Counted windows by place, with the evidence handed up to their lowest nodes."""
+    rows = windows.select(_at(depth), F.lit(False).alias("is_node"), "tree", "window", F.col("n").cast("double").alias("amount"))
+    if deeper is not None:
+        rows = rows.unionByName(deeper.select("cell", F.lit(True).alias("is_node"), F.lit(0).cast("long").alias("tree"), F.col("node").alias("window"), F.col("evidence").alias("amount")))
+    return rows.repartition("cell").sortWithinPartitions("cell")
 
 
-def _costs(top: Broadcast):
-    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """Tree, window and count of the windows in some places, and the evidence below their lowest nodes, in the order of these."""
+    is_node, tree, window, amount = cells[1].astype(bool), cells[2].view(np.uint64), cells[3].view(np.uint64), cells[4]
+    deeper = amount[is_node][np.argsort(window[is_node])] if is_node.any() else None
+    return tree[~is_node], window[~is_node], amount[~is_node], deeper
+
+
+def _evidence(depths: range):
+    """Weighs places; gives the evidence of their uppermost nodes, by the node above them."""
+    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_cells(batches):
+            tree, window, n, deeper = _parts(cells)
+            level = weigh(tree, window, n, depths, deeper)[0]
+            first = level.first % len(tree)
+            above = _nodes(tree, window, depths[0] - 1)[level.first]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (tree[first].view(np.int64), window[first].view(np.int64), above.view(np.int64), level.evidence)],
+                                             names=["tree", "window", "node", "evidence"])
+
+    return evidence
+
+
+def _hand_up(cells: DataFrame, depths: range, to: int) -> DataFrame:
+    """The summed evidence below each node above ``depths``, at the place of ``to`` bytes where that node is weighed."""
+    found = cells.mapInArrow(_evidence(depths), "tree long, window long, node long, evidence double")
+    return found.groupBy(_at(to), "node").agg(F.sum("evidence").alias("evidence"))
+
+
+def _hand_down(top: Broadcast, depths: range):
+    """What all levels down to the last of ``depths`` tell about each of its nodes."""
+    def hand_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, told, left = top.value
         for cells in whole_cells(batches):
-            tree, window, n = _columns(cells)
+            tree, window, n, deeper = _parts(cells)
+            above = np.searchsorted(nodes, _nodes(tree, window, depths[0] - 1))
+            levels = weigh(tree, window, n, depths, deeper)
+            told_here, left_here = share_out(levels, told[above], left[above])
+            last = levels[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(last.nodes.view(np.int64)), pa.array(told_here[last.first]), pa.array(left_here[last.first])], names=["node", "told", "left"])
+
+    return hand_down
+
+
+@lru_cache(maxsize=1)
+def _handed_down(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes in a stored table, in order, with what is told about them."""
+    parts = [[c.to_numpy() for c in batch.columns] for batch in stored_batches(folder, ["node", "told", "left"])]
+    nodes, told, left = (np.concatenate(c) for c in zip(*parts))
+    order = np.argsort(nodes.view(np.uint64))
+    return nodes.view(np.uint64)[order], told[order], left[order]
+
+
+def _costs(folder: str):
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_cells(batches):
+            nodes, told, left = _handed_down(folder)
+            tree, window, n, _ = _parts(cells)
             above = np.searchsorted(nodes, _nodes(tree, window, _TOP - 1))
             one = share_out(weigh(tree, window, n, range(_TOP, DEPTH + 1)), told[above], left[above])[0]
             cost = -np.log10(np.where(_bits(window), one, 1 - one)).reshape(8, -1).sum(0)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, cells[1:]), pa.array(cost)], names=["tree", "window", "n", "cost"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (tree.view(np.int64), window.view(np.int64), n.astype(np.int64), cost)], names=["tree", "window", "n", "cost"])
 
     return costs
 
@@ -166,25 +219,37 @@ def _costs(top: Broadcast):
 def window_costs(windows: DataFrame) -> DataFrame:
     """``windows`` (``tree``, ``window``, ``n``) with ``cost``, minus the log10 probability of the byte after its context.
 
-    Windows counted 0 times get their cost, too, and change no other's.
+    Windows counted 0 times get their cost, too, and change no other's. Long
+    contexts are weighed where their last three bytes meet, those of one and
+    two bytes where their last byte does, and only the single bytes of each
+    tree on the driver. What these tell is then handed down the same way.
     """
-    cell = F.xxhash64("tree", F.shiftright("window", 8).bitwiseAND((1 << 8 * _TOP) - 1)).alias("cell")
-    cells = windows.select(cell, "tree", "window", "n").repartition("cell").sortWithinPartitions("cell")
-    deeper = cells.mapInArrow(_evidence, "node long, evidence double").groupBy("node").agg(F.sum("evidence").alias("evidence")).toArrow()
-    short = windows.groupBy("tree", F.col("window").bitwiseAND((1 << 8 * _TOP) - 1).alias("window")).agg(F.sum("n").alias("n")).toArrow()
+    spark = windows.sparkSession
+    shorter = lambda df, size: df.groupBy("tree", F.col("window").bitwiseAND((1 << 8 * size) - 1).alias("window")).agg(F.sum("n").alias("n"))
+    short = stored(shorter(windows, _TOP), "short_windows")
+    long_cells, upper = _cells(windows, _TOP), range(1, _TOP)
+    short_cells = _cells(short, 1, stored(_hand_up(long_cells, range(_TOP, DEPTH + 1), 1), "long_evidence"))
+
+    deeper, single = _hand_up(short_cells, upper, 0).toArrow(), shorter(short, 1).toArrow()
     order = np.argsort(deeper["node"].to_numpy().view(np.uint64))
-    tree, window, n = _columns([None, *(short[c].to_numpy() for c in ("tree", "window", "n"))])
-    levels = weigh(tree, window, n, range(_TOP), deeper["evidence"].to_numpy()[order])
+    tree, window, n = (single[c].to_numpy() for c in ("tree", "window", "n"))
+    levels = weigh(tree.view(np.uint64), window.view(np.uint64), n.astype(float), range(1), deeper["evidence"].to_numpy()[order])
     told, left = share_out(levels, np.zeros(8 * len(n)), np.ones(8 * len(n)))
-    top = windows.sparkSession.sparkContext.broadcast((levels[-1].nodes, told[levels[-1].first], left[levels[-1].first]))
-    return cells.mapInArrow(_costs(top), "tree long, window long, n long, cost double")
+    top = spark.sparkContext.broadcast((levels[-1].nodes, told[levels[-1].first], left[levels[-1].first]))
+
+    folder = run_dir(spark, "handed_down")
+    short_cells.mapInArrow(_hand_down(top, upper), "node long, told double, left double").write.parquet(folder)
+    return long_cells.mapInArrow(_costs(folder), "tree long, window long, n long, cost double")
 
 
 class Costs:
     """Costs by window and tree, in a hash table with a few places for each; what finds no place is unknown."""
 
-    def __init__(self, keys: np.ndarray, costs: np.ndarray):
+    def __init__(self):
         self.keys, self.costs = np.zeros(1 << _SLOT_BITS, np.uint64), np.zeros(1 << _SLOT_BITS, np.float32)
+
+    def add(self, keys: np.ndarray, costs: np.ndarray) -> None:
+        """Takes in keys that are not there yet."""
         for probe in range(_PROBES):
             slots = self.slots(keys, probe)
             free = np.flatnonzero(self.costs[slots] == 0)
@@ -239,8 +304,20 @@ def learn_chooser(words: DataFrame, texts: dict[int, int]) -> Chooser:
 
 
 @lru_cache(maxsize=1)
-def _sent(model: Broadcast) -> tuple[Costs, Chooser, np.ndarray, np.ndarray]:
-    return model.value
+def _frequent_costs(folder: str) -> Costs:
+    """The stored costs of frequent windows, taken in piece by piece."""
+    known = Costs()
+    for batch in stored_batches(folder, ["tree", "window", "cost"]):
+        tree, window, cost = (c.to_numpy() for c in batch.columns)
+        known.add(mixed(window.view(np.uint64)) ^ tree.view(np.uint64), cost)
+    return known
+
+
+def least_count(windows: DataFrame, rows: int) -> int:
+    """The least ``n`` such that at most ``rows`` windows are counted as often or more."""
+    sizes = windows.groupBy("n").agg(F.count("*").alias("windows")).toArrow().sort_by([("n", "descending")])
+    fit = int((np.cumsum(sizes["windows"].to_numpy()) <= rows).sum())
+    return sizes["n"][fit - 1].as_py() if fit else np.iinfo(np.int64).max
 
 
 SCORED = "doc_id long, row long, tree long, n_tokens long, n_known long, base_score double, score double, rare array<long>, rare_windows array<long>"
@@ -251,9 +328,10 @@ def _lists(keys: np.ndarray, rare: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[bounds].astype(np.int32)), pa.array(keys[rare].view(np.int64)))
 
 
-def _score(model: Broadcast, ends: int, total: float):
+def _score(folder: str, model: Broadcast, ends: int, total: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs, chooser, frequent, times = _sent(model)
+        costs = _frequent_costs(folder)
+        chooser, frequent, times = model.value
         end_base = np.log10(ends + 0.5) - total
         for part in _slices(batches):
             hashes, bounds = hashed_words(part.column(2))
@@ -294,12 +372,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, distinct = n_words + ends, distinct + (ends > 0)
     total = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     frequent = words.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).select("hash", "n").toArrow().sort_by("hash")
-    costs = window_costs(windows).orderBy(F.desc("n"), "tree", "window").limit(FREQUENT_WINDOWS).toArrow()
-    known = Costs(mixed(costs["window"].to_numpy().view(np.uint64)) ^ costs["tree"].to_numpy().view(np.uint64), costs["cost"].to_numpy())
-    model = docs.sparkSession.sparkContext.broadcast((known, learn_chooser(by_tree, texts), frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
+    folder = run_dir(docs.sparkSession, "frequent_windows")
+    window_costs(windows).where(F.col("n") >= least_count(windows, FREQUENT_WINDOWS)).select("tree", "window", "cost").write.parquet(folder)
+    model = docs.sparkSession.sparkContext.broadcast((learn_chooser(by_tree, texts), frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    scored = stored(rows.mapInArrow(_score(model, ends, total), SCORED), "scored_texts")
+    scored = stored(rows.mapInArrow(_score(folder, model, ends, total), SCORED), "scored_texts")
     rare = (scored.select("row", F.explode("rare").alias("hash")).join(words, "hash", "left").groupBy("row")
             .agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - total).alias("more_base")))
     unknown = stored(scored.select("row", "tree", F.explode("rare_windows").alias("window")).groupBy("row", "tree", "window").agg(F.count("*").alias("times")), "rare_windows")

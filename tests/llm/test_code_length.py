@@ -65,6 +65,15 @@ def test_costs_equal_the_recursive_definition(spark, monkeypatch, frequent):
     assert [found[i] for i in range(len(asked))] == pytest.approx([recursive_cost(spelled(t), counts) for t in asked], abs=1e-3)
 
 
+def test_windows_stay_off_the_driver(spark, monkeypatch):
+    letters = np.random.default_rng(1).integers(97, 123, (40, 1000), dtype=np.uint8)
+    docs = spark.createDataFrame([(i, row.tobytes().decode(), "a") for i, row in enumerate(letters)], "doc_id long, text string, lang string")
+    fetched, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: fetched.append(to_arrow(df)) or fetched[-1])
+    assert job.score_texts(docs, docs).count() == len(letters)
+    assert max(t.num_rows for t in fetched) < 1000  # of about 40,000 different windows
+
+
 def test_word_order_counts(spark):
     docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(["red fox runs"] * 20 + ["runs red fox"])], "doc_id long, text string, lang string")
     found = {r.doc_id: r.score for r in job.score_texts(docs, docs.where("doc_id < 20")).collect()}
