@@ -33,6 +33,7 @@ MANIFEST = "part int, path string, n_records long, n_tokens long"
 RECORDS = "doc_id long, start long, n_tokens long, ids_crc32 long, path string, offset long"
 
 _CACHED_WORDS = 400_000  # about 80 MB, kept twice
+_TOGETHER = 1 << 20  # characters of text whose words are looked up together
 _READ_BYTES = 16 << 20
 _CRC_BLOCK = 512
 # White space on which both Python and the tokenizer part words; the ASCII
@@ -147,14 +148,19 @@ def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
             recent[w] = recent[stem] + recent[marks]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
+        """Looks up the words of many texts together, so that those they share count once."""
         nonlocal recent, older
-        out = []
-        for text in texts:
-            words = _WORD.findall(text) if _ONLY_PYTHON.search(text) else text.split()
+        out, lo = [], 0
+        while lo < len(texts):
+            split, size = [], 0
+            while lo < len(texts) and size < _TOGETHER:
+                text = texts[lo]
+                split.append(_WORD.findall(text) if _ONLY_PYTHON.search(text) else text.split())
+                lo, size = lo + 1, size + len(text)
             if len(recent) > _CACHED_WORDS:
                 recent, older = {}, recent
-            look_up(set(words))
-            out.append(np.frombuffer(b"".join(map(recent.__getitem__, words)), np.uint32))
+            look_up(set().union(*split))
+            out += [np.frombuffer(b"".join(map(recent.__getitem__, words)), np.uint32) for words in split]
         return out
 
     return encode

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tablero.llm import records as job
 from tablero.llm.records import masked_crc32c, read_records, word_encoder, write_records
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -59,6 +60,26 @@ def test_word_by_word_ids_equal_the_library(encoders, texts):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_many_texts_are_looked_up_together(monkeypatch):
+    calls = []
+
+    class Counted:
+        def __init__(self, path):
+            self.own, self.encode = Tokenizer.from_file(path), Tokenizer.from_file(path).encode
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self.own.encode_batch_fast(texts, **options)
+
+        from_file = classmethod(lambda cls, path: cls(path))
+
+    monkeypatch.setattr(job, "Tokenizer", Counted)
+    texts = [f"word{chr(97 + i % 26)} and {chr(97 + i // 26) * 3}, too" for i in range(300)]
+    ids = word_encoder.__wrapped__(VOCABULARY)(texts)
+    assert [i.tolist() for i in ids] == [e.ids for e in Tokenizer.from_file(VOCABULARY).encode_batch(texts, add_special_tokens=False)]
+    assert len(calls) < 10
+
+
 def test_damaged_record_is_noticed(spark, tmp_path):
     manifest = write_records(spark.createDataFrame(DOCS[:1], "doc_id long, text string, n int"), str(tmp_path / "r"), VOCABULARY)
     path = f"{manifest.where('n_records > 0').first().path}.records"
