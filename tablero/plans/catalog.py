@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablero.functions import make_period
 from tablero.plans import casework, oil, recycling, reforest, school
 from tablero.session import run_dir
+from tablero.sources.publish import publish
 from tablero.sources.releases import Dataset, read_release, release
 
 _SCORED = ("entity string, period date, indicator_id string, value double, cumulative double, target_year double, expected double, "
@@ -74,15 +75,31 @@ def catalog(tables: dict[str, DataFrame], registry: dict[str, Dataset]) -> DataF
 
 
 def program_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The rows of every table that the programs publish."""
+    """The rows of every table that the programs publish.
+
+    Several tables of a program are made of the same logs. These are typed a
+    single time and written, and all such tables start from what was written.
+    """
+    out = run_dir(spark, "program_tables")
+    details = casework.stored_details(spark, base, out)
+    spine = casework.month_spine(details)
+    wide = publish(spark, oil.monthly_wide(spark, base), [f"{out}/oil_months"])
+    rolled = publish(spark, recycling.rollup_reports(recycling.typed_reports(spark, base)), [f"{out}/territory_levels"])
+    shared = {
+        "recycling_zone_month": recycling.zone_months(rolled),
+        "recycling_indicators": recycling.indicator_rows(recycling.total_level(rolled)),
+        "oil_soap_monthly_wide": wide.select(*oil.WIDE_COLUMNS),
+        "oil_soap_indicators": oil.indicator_rows(wide),
+        "muni_monthly_totals": casework.monthly_totals(details, spine),
+        "muni_quality_matrix": casework.quality_matrix(details, spine),
+        "municipal_indicators": casework.indicator_rows(details, spine),
+    }
     jobs = [
-        recycling.recycling_zone_month, recycling.purchases_material_summary, recycling.recycling_indicators,
-        oil.oil_soap_monthly_wide, oil.oil_soap_indicators,
+        recycling.purchases_material_summary,
         school.school_close_typed, school.school_close_report, school.school_publication_metadata,
-        casework.muni_monthly_totals, casework.muni_quality_matrix, casework.municipal_indicators,
         reforest.reforest_close_conformed, reforest.reforest_kpis_conformed, reforest.reforest_publication_metadata,
     ]
-    return {job.__name__: job(spark, base) for job in jobs}
+    return shared | {job.__name__: job(spark, base) for job in jobs}
 
 
 def publish_all_programs(spark: SparkSession, base: str) -> DataFrame:

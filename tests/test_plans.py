@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tablero.plans import briefings, casework, landing, oil, portfolio, recycling, school
+from tablero.functions import with_dates
+from tablero.plans import briefings, casework, catalog, landing, oil, portfolio, recycling, school
 from tablero.sources.tables import landed_once, read_table
 
 
@@ -73,3 +74,18 @@ def test_indicator_rows_and_notes_are_never_broadcast(spark, small, tmp_path):
     plan = _plan(briefings.latest_briefings(sheets, months, briefings.written_notes(spark, small)))
     assert re.search(r"SortMergeJoin \[entity#\d+, row_id#\d+L\]", plan)
     assert sheets.count() == 3
+
+
+def test_filter_on_dates_does_not_parse_them_again(spark):
+    dated = with_dates(spark.createDataFrame([("15/02/2021",), ("none",)], "cell string"), {"ts": "cell"})
+    known = dated.filter("ts is not null and month(ts) = 2")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert known.count() == 1
+
+
+def test_published_tables_share_their_typed_logs(spark, small, monkeypatch):
+    calls = []
+    for module, name in ((casework, "details"), (oil, "type_trips"), (recycling, "type_reports")):
+        monkeypatch.setattr(module, name, lambda *args, _own=getattr(module, name), _name=name: calls.append(_name) or _own(*args))
+    catalog.program_tables(spark, small)
+    assert sorted(calls) == ["details", "type_reports", "type_trips"]
