@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -44,6 +45,30 @@ def test_words_of_known_characters_take_the_short_way(model):
         model.characters = known
 
 
+def test_new_words_of_many_texts_are_segmented_together(monkeypatch):
+    own = PieceModel(default_model())
+    calls, together = [], own.together.best
+    monkeypatch.setattr(own.together, "best", lambda words: calls.append(len(words)) or together(words))
+    monkeypatch.setattr(own, "best", lambda word: pytest.fail(f"{word!r} was segmented on its own"))
+    ids = own.encode_all([f"word{i} and others.\nNext {i}" for i in range(300)])
+    assert [own.decode(i.tolist()) for i in ids] == [f"word{i} and others.\nNext {i}" for i in range(300)]
+    assert len(calls) == 1 and calls[0] > 300
+
+
+@settings(deadline=None)
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]), min_size=1) | st.text("then io.é²▁\n😀", min_size=1), min_size=1))
+def test_words_segmented_together_get_the_ids_of_each(model, words):
+    assert [np.frombuffer(i, np.int32).tolist() for i in model.together.best([w.encode() for w in words])] == [model.best(w) for w in words]
+
+
+def test_lists_decoded_together(model):
+    lists = pa.array([None, *(model.encode(t).tolist() for t in TEXTS), None, []], pa.list_(pa.int32()))
+    assert model.decode_all(lists).to_pylist() == [None, *TEXTS, None, ""]
+    assert model.decode_all(lists.slice(2, 3)).to_pylist() == TEXTS[1:4]
+    with pytest.raises(ValueError):
+        model.decode_all(pa.array([[1]], pa.list_(pa.int32())))
+
+
 def test_a_task_frees_its_words(spark):
     """Python processes outlive their tasks, so what they keep is missing in later ones."""
     held = F.arrow_udf(lambda texts: pa.array([len(_model(default_model()).words)] * len(texts), pa.int64()), "long").asNondeterministic()
