@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tablero.llm.common import stored
 from tablero.session import run_dir
@@ -40,6 +40,7 @@ _CRC_BLOCK = 512
 # separators 1C to 1F part them in Python only.
 _ONLY_PYTHON = re.compile("[\x1c-\x1f]")
 _WORD = re.compile("[^ \t-\r]+")
+_BEYOND_LATIN = "\u0250"
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 
 
@@ -109,20 +110,26 @@ def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     tokenizer = Tokenizer.from_file(path)
     between = tokenizer.encode("0", add_special_tokens=False).ids[0]
+    # For small Latin letters the steps before the merges change nothing but bytes into their signs.
+    plain = Tokenizer.from_file(path)
+    plain.normalizer = normalizers.Sequence([])
+    plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     recent: dict[str, bytes] = {}
     older: dict[str, bytes] = {}
 
     def encode_new(words: list[str]) -> None:
-        """Words of letters share one call, parted by a digit; the others are encoded one by one."""
-        letters = [w for w in words if w.isalpha()]
-        others = [w for w in words if not w.isalpha()]
-        for lo in range(0, len(letters), 200):
-            own = letters[lo : lo + 200]
-            ids = np.array(tokenizer.encode_batch_fast([" 0 ".join([*own, ""])], add_special_tokens=False)[0].ids, np.uint32)
-            raw, at = ids.tobytes(), 0
-            for w, end in zip(own, (np.flatnonzero(ids == between) * 4).tolist(), strict=True):
-                recent[w] = raw[at:end]
-                at = end + 4
+        """Words of letters share calls, parted by a digit; the others are encoded one by one."""
+        latin, letters, others = [], [], []
+        for w in words:
+            (others if not w.isalpha() else latin if w.islower() and (w.isascii() or max(w) < _BEYOND_LATIN) else letters).append(w)
+        for encoder, group in ((plain, latin), (tokenizer, letters)):
+            for lo in range(0, len(group), 200):
+                own = group[lo : lo + 200]
+                ids = np.array(encoder.encode_batch_fast([" 0 ".join([*own, ""])], add_special_tokens=False)[0].ids, np.uint32)
+                raw, at = ids.tobytes(), 0
+                for w, end in zip(own, (np.flatnonzero(ids == between) * 4).tolist(), strict=True):
+                    recent[w] = raw[at:end]
+                    at = end + 4
         for w, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             recent[w] = np.array(e.ids, np.uint32).tobytes()
 
@@ -134,16 +141,19 @@ def word_encoder(path: str) -> Callable[[list[str]], list[np.ndarray]]:
 
     def look_up(words: set[str]) -> None:
         """Makes every word of ``words`` a recent one."""
-        parts, new = {}, set()
+        parts, new, shared = {}, [], set()
         for w in missing(words):
+            if w.isalpha() and w.islower():
+                new.append(w)
+                continue
             stem = w.rstrip(_MARKS)
             # A letter whose lower case ends in a mark of its own, as that of İ does, would join the marks that follow.
-            if stem and stem[-1] < "\u0250" and stem.isalpha() and stem[-1].lower().isalpha():
-                parts[w] = (stem.lower() if stem.isascii() else stem, w[len(stem) :])
-                new.update(parts[w])
+            if stem and stem[-1] < _BEYOND_LATIN and stem.isalpha() and stem[-1].lower().isalpha():
+                parts[w] = (stem.lower() if stem.isascii() or max(stem) < _BEYOND_LATIN and stem.lower().isalpha() else stem, w[len(stem) :])
+                shared.update(parts[w])
             else:
-                new.add(w)
-        encode_new(missing(new))
+                new.append(w)
+        encode_new(new + missing(shared.difference(new)))
         for w, (stem, marks) in parts.items():
             recent[w] = recent[stem] + recent[marks]
 

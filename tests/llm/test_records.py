@@ -60,6 +60,25 @@ def test_word_by_word_ids_equal_the_library(encoders, texts):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_spellings_of_a_latin_word_are_encoded_once(monkeypatch):
+    given = []
+
+    class Noted:
+        def __init__(self, path):
+            self.own, self.encode = Tokenizer.from_file(path), Tokenizer.from_file(path).encode
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(w for t in texts for w in t.split() if w.isalpha())
+            return self.own.encode_batch_fast(texts, **options)
+
+        from_file = classmethod(lambda cls, path: cls(path))
+
+    monkeypatch.setattr(job, "Tokenizer", Noted)
+    text = "Étude, étude ÉTUDE. Word word"
+    assert word_encoder.__wrapped__(VOCABULARY)([text])[0].tolist() == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+    assert sorted(given) == ["word", "étude"]
+
+
 def test_words_of_many_texts_are_looked_up_together(monkeypatch):
     calls = []
 
