@@ -29,7 +29,7 @@ from tablero.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 _BYTE_PENALTY = 10.0  # below the worst piece, for each character written as bytes
-_CACHED_BYTES = 20 << 20  # of recent words, each with about 200 bytes of its own; as many older ones are kept
+_CACHED_BYTES = 14 << 20  # of recent words, each with about 200 bytes of its own; as many older ones are kept
 _DECODED_ROWS = 200  # at a time
 _DECODED_IDS = 1 << 16  # at a time, which bounds the temporary arrays
 _LONG = 64  # bytes of a word that is segmented on its own
