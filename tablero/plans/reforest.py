@@ -109,12 +109,9 @@ def conform_kpis(raw: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
         "_value": "valor_mes", "_cum": "valor_acumulado", "target_year": "meta_anual",
         "_pct_year": "pct_meta_anual", "_order": "orden_indicador", "_month_order": "mes_orden",
     })
+    month = F.coalesce(F.nullif(F.bround("_month_order", 0).try_cast("int"), F.lit(0)), month_from_name_es("mes"))
     key = trim_ws("periodo_clave")
-    from_key = F.when((F.length(key) >= 7) & (F.instr(key, "-") > 0), period_from_key(key))
-    mo = F.bround("_month_order", 0).try_cast("int")
-    month = F.coalesce(F.when(mo != 0, mo), month_from_name_es("mes"))
-    period = F.when(key.isNotNull() & (F.length(key) >= 7) & (F.instr(key, "-") > 0), from_key).otherwise(
-        make_period(F.lit(default_year), month))
+    period = F.when((F.length(key) >= 7) & key.contains("-"), period_from_key("periodo_clave")).otherwise(make_period(F.lit(default_year), month))
     rows = typed.select(
         "entity", "row_idx",
         F.upper(trim_ws("subindicador_id")).alias("indicator_id"),

@@ -113,6 +113,13 @@ def test_period_from_key(spark):
     assert got == [dt.date(2025, 3, 1), None, None, None, dt.date(2025, 3, 1)]
 
 
+def test_odd_period_keys(spark):
+    keys = {"\u00a02025-03 ": dt.date(2025, 3, 1), "2025\n-04": dt.date(2025, 4, 1), "2025-5\n1": dt.date(2025, 5, 1), "02025-6": dt.date(2025, 6, 1),
+            "2025-1-3": None, "-2025-03": None, "2025-13": None, "2025--3": None, "20x5-03": None, "99999999999-01": None, None: None}
+    df = _one_col(spark, [*keys]).select("i", period_from_key("c").alias("p"))
+    assert [r.p for r in df.orderBy("i").collect()] == [*keys.values()]
+
+
 def test_no_python_udf_in_parsing(spark):
     df = with_dates(with_numbers(_one_col(spark, ["1"]), {"n": "c"}), {"d": "c"})
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tablero.functions import with_dates
-from tablero.plans import briefings, casework, catalog, landing, oil, portfolio, recycling, school
+from tablero.plans import briefings, casework, catalog, landing, oil, portfolio, recycling, reforest, school
 from tablero.sources.tables import landed_once, read_table
 
 
@@ -83,6 +83,12 @@ def test_filter_on_dates_does_not_parse_them_again(spark):
     assert known.count() == 1
 
 
+def test_month_and_status_cells_are_trimmed_few_times(spark, small):
+    plan = reforest.kpi_rows(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    trims = {c: len(re.findall(rf"regexp_replace\({c}#", plan)) for c in ["periodo_clave", "semaforo"]}
+    assert trims["periodo_clave"] <= 24 and trims["semaforo"] == 1  # the month is read for two branches, each with its filter
+
+
 def test_published_tables_share_their_typed_logs(spark, small, monkeypatch):
     calls = []
     for module, name in ((casework, "details"), (oil, "type_trips"), (recycling, "type_reports")):
