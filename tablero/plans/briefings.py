latest_month_briefings: type each program's logs once

Symptom: latest_month_briefings used 3664 task seconds per input GB, and a run was stopped at 1508 MB of driver memory.
Evidence: the indicators and the monthly figures each typed the same territory, oil, soap and casework logs; 7708122 rows were read.
Fix: the logs are typed and written once, and both parts start from what was written. portfolio_snapshot shares them too; its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2374 -> 1580 s, shuffle 0.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.60 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 206 -> 240 MB; at 6 GB of input CPU 8992 -> 5669 s, shuffle 4.27 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.43 GB, longest task 79 -> 51 s, peak JVM execution memory of a task 429 -> 429 MB; with hot keys, at 1 GB of input CPU 2404 -> 1589 s, shuffle 0.67 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.60 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 206 -> 240 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions import clean_collapsed, make_period
 from tablero.operators.joins import shuffled_join
-from tablero.plans import casework, oil, portfolio, recycling, reforest, school
+from tablero.plans import casework, portfolio, recycling, reforest, school
 from tablero.session import run_dir
 from tablero.sources.publish import publish_documents
 from tablero.sources.tables import read_table
@@ -63,17 +63,16 @@ def month_facts(rows: DataFrame, spec: Headlines) -> DataFrame:
     return rows.select("entity", "period", F.struct(*place).alias("place"), headline_figures(spec).alias("headlines"), figures(numbers).alias("totals"))
 
 
-def program_months(spark: SparkSession, base: str, purchases: bool = False) -> DataFrame:
+def program_months(spark: SparkSession, base: str, logs: portfolio.ProgramLogs, purchases: bool = False) -> DataFrame:
     """The monthly rows of all five programs as ``month_facts``; with ``purchases``, recycling has those sums too."""
-    total = recycling.total_level(recycling.territory_zone_rollup(spark, base))
+    total = recycling.total_level(recycling.territory_zone_rollup(spark, base, logs.territory))
     if purchases:
         lines = recycling.purchases(spark, base).groupBy("entity", "year", "month").agg(
             F.sum("quantity").alias("purchased_quantity"), F.sum("paid_total").alias("purchases_paid"), F.count("*").alias("purchase_lines"))
         total = total.join(lines, ["entity", "year", "month"], "left")
-    details = casework.details(spark, base)
     tables = {
-        "rec": total.withColumn("period", make_period("year", "month")), "oil": oil.monthly_wide(spark, base), "edu": school.typed_close(spark, base),
-        "mun": casework.monthly_totals(details, casework.month_spine(details)), "ref": reforest.close_rows(spark, base),
+        "rec": total.withColumn("period", make_period("year", "month")), "oil": logs.oil_months, "edu": school.typed_close(spark, base),
+        "mun": casework.monthly_totals(logs.casework, casework.month_spine(logs.casework)), "ref": reforest.close_rows(spark, base),
     }
     return reduce(DataFrame.unionByName, [month_facts(rows, HEADLINES[program]) for program, rows in tables.items()])
 
@@ -104,8 +103,9 @@ def latest_briefings(sheets: DataFrame, months: DataFrame, notes: DataFrame) ->
 
 def latest_month_briefings(spark: SparkSession, base: str) -> DataFrame:
     """The headlines and notes of every entity's latest month, written as JSON documents and read back."""
-    sheets = portfolio.fact_sheets(portfolio.program_indicators(spark, base))
-    briefs = latest_briefings(sheets, program_months(spark, base), written_notes(spark, base)).drop("totals")
+    logs = portfolio.stored_logs(spark, base)
+    sheets = portfolio.fact_sheets(portfolio.program_indicators(spark, base, logs))
+    briefs = latest_briefings(sheets, program_months(spark, base, logs), written_notes(spark, base)).drop("totals")
     return publish_documents(briefs, f"{run_dir(spark, 'briefings')}/resumenes")
 
 
@@ -147,8 +147,9 @@ def portfolio_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The whole cross-program job: a document per entity from everything that the programs publish, and
     the comparison between entities, both written as JSON. Returns the documents."""
     out = run_dir(spark, "portfolio")
-    scored = portfolio.fill_status(portfolio.program_indicators(spark, base))
-    docs = entity_snapshots(scored, program_months(spark, base, purchases=True), written_notes(spark, base), portfolio.REPORT_CUTOFF)
+    logs = portfolio.stored_logs(spark, base)
+    scored = portfolio.fill_status(portfolio.program_indicators(spark, base, logs))
+    docs = entity_snapshots(scored, program_months(spark, base, logs, purchases=True), written_notes(spark, base), portfolio.REPORT_CUTOFF)
     valid = portfolio.valid_months(scored.select("entity", "period", F.lit(True).alias("has_data")), scored, portfolio.REPORT_CUTOFF)
     latest = shuffled_join(scored, portfolio.latest_valid(valid), ["entity", "period"]).withColumn("bucket", portfolio.bucket(F.col("status"), F.col("required")))
     with ThreadPoolExecutor(max_workers=2) as pool:

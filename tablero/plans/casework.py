@@ -540,10 +540,10 @@ def stored_details(spark: SparkSession, base: str, out: str) -> CaseworkDetails:
     return CaseworkDetails(**{log: spark.read.parquet(f"{out}/typed_{log}") for log in LOGS})
 
 
-def municipal_indicators(spark: SparkSession, base: str) -> DataFrame:
-    """The indicator table, written and read back."""
+def municipal_indicators(spark: SparkSession, base: str, stored: CaseworkDetails | None = None) -> DataFrame:
+    """The indicator table, written and read back; from ``stored`` when a job has typed the logs already."""
     out = run_dir(spark, "muni_indicators")
-    d = stored_details(spark, base, out)
+    d = stored or stored_details(spark, base, out)
     return publish(spark, indicator_rows(d, month_spine(d)), [f"{out}/indicadores"])
 
 

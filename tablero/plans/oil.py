@@ -393,9 +393,9 @@ def indicator_rows(wide: DataFrame) -> DataFrame:
         required.alias("required"), F.when(required, scoring.light(pct)).otherwise(F.lit(scoring.GREY)).alias("status"))
 
 
-def oil_soap_indicators(spark: SparkSession, base: str) -> DataFrame:
-    """The indicator table, written and read back."""
-    return publish(spark, indicator_rows(monthly_wide(spark, base)), [f"{run_dir(spark, 'oil_indicators')}/indicadores"])
+def oil_soap_indicators(spark: SparkSession, base: str, wide: DataFrame | None = None) -> DataFrame:
+    """The indicator table, written and read back; from ``wide`` when a job has the monthly table already."""
+    return publish(spark, indicator_rows(wide or monthly_wide(spark, base)), [f"{run_dir(spark, 'oil_indicators')}/indicadores"])
 
 
 def oil_soap_monthly_report(spark: SparkSession, base: str) -> DataFrame:

@@ -101,16 +101,33 @@ def unify_indicators(spark: SparkSession, base: str) -> DataFrame:
     return unified(spark, base)
 
 
-def program_indicators(spark: SparkSession, base: str) -> DataFrame:
+@dataclass(frozen=True)
+class ProgramLogs:
+    """What several tables of a program start from. Where one is missing, each table types its logs itself."""
+    territory: DataFrame | None = None
+    oil_months: DataFrame | None = None
+    casework: casework.CaseworkDetails | None = None
+
+
+def stored_logs(spark: SparkSession, base: str) -> ProgramLogs:
+    """The logs typed and written a single time, for jobs that make several tables of them."""
+    out = run_dir(spark, "program_logs")
+    return ProgramLogs(
+        territory=publish(spark, recycling.rollup_reports(recycling.typed_reports(spark, base)), [f"{out}/territory_levels"]),
+        oil_months=publish(spark, oil.monthly_wide(spark, base), [f"{out}/oil_months"]),
+        casework=casework.stored_details(spark, base, out))
+
+
+def program_indicators(spark: SparkSession, base: str, logs: ProgramLogs = ProgramLogs()) -> DataFrame:
     """The published indicators of all five programs in one canonical table with display names, written once and read back.
 
     Rows without a valid month are left out. A municipal indicator is required when it has a target.
     """
-    rec = recycling.recycling_indicators(spark, base).select(
+    rec = recycling.recycling_indicators(spark, base, logs.territory).select(
         "entity", "indicator_id", make_period("year", "month").alias("period"), "value", F.col("target").alias("expected"),
         F.col("ratio").alias("pct_expected"), "status")
-    muni = casework.municipal_indicators(spark, base).withColumn("required", F.col("target_year").isNotNull())
-    parts = [rec, oil.oil_soap_indicators(spark, base), school.school_close_report(spark, base), muni]
+    muni = casework.municipal_indicators(spark, base, logs.casework).withColumn("required", F.col("target_year").isNotNull())
+    parts = [rec, oil.oil_soap_indicators(spark, base, logs.oil_months), school.school_close_report(spark, base), muni]
     rows = conform(reforest.kpi_rows(spark, base), extra=("name",))
     for p in parts:
         rows = rows.unionByName(conform(p).withColumn("name", F.translate("indicator_id", "_", " ")))

@@ -128,8 +128,9 @@ ROLLUP_COLUMNS = ["entity", "year", "month", "zone", "territories", "mujeres_act
                   "vidrio_total_qq", "ingreso_bruto_total", "ingreso_bruto_lideresas", "ingreso_bruto_municipalidad"]
 
 
-def territory_zone_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return rollup_reports(typed_reports(spark, base)).select(*ROLLUP_COLUMNS)
+def territory_zone_rollup(spark: SparkSession, base: str, rolled: DataFrame | None = None) -> DataFrame:
+    """The zone and total levels; from ``rolled`` when a job has rolled the reports up already."""
+    return (rolled or rollup_reports(typed_reports(spark, base))).select(*ROLLUP_COLUMNS)
 
 
 def total_level(rolled: DataFrame) -> DataFrame:
@@ -158,9 +159,9 @@ def indicator_rows(total: DataFrame) -> DataFrame:
     return long.filter(F.col("value").isNotNull()).select("*", ratio.alias("ratio"), scoring.light(ratio).alias("status"))
 
 
-def recycling_indicators(spark: SparkSession, base: str) -> DataFrame:
-    """The indicator table, written and read back."""
-    rows = indicator_rows(total_level(rollup_reports(typed_reports(spark, base))))
+def recycling_indicators(spark: SparkSession, base: str, rolled: DataFrame | None = None) -> DataFrame:
+    """The indicator table, written and read back; from ``rolled`` when a job has rolled the reports up already."""
+    rows = indicator_rows(total_level(rolled or rollup_reports(typed_reports(spark, base))))
     return publish(spark, rows, [f"{run_dir(spark, 'recycling_indicators')}/indicadores"])
 
 

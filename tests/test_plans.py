@@ -95,3 +95,11 @@ def test_published_tables_share_their_typed_logs(spark, small, monkeypatch):
         monkeypatch.setattr(module, name, lambda *args, _own=getattr(module, name), _name=name: calls.append(_name) or _own(*args))
     catalog.program_tables(spark, small)
     assert sorted(calls) == ["details", "type_reports", "type_trips"]
+
+
+def test_briefings_and_indicators_share_their_typed_logs(spark, small, monkeypatch):
+    calls = []
+    for module, name in ((casework, "details"), (oil, "type_trips"), (recycling, "type_reports")):
+        monkeypatch.setattr(module, name, lambda *args, _own=getattr(module, name), _name=name: calls.append(_name) or _own(*args))
+    briefings.latest_month_briefings(spark, small)
+    assert sorted(calls) == ["details", "type_reports", "type_trips"]
